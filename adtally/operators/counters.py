@@ -16,13 +16,15 @@ from adtally.schema import (
     ALL_ADS_TABLE, APK_TABLE, COUNTER_KEY, DIMENSIONS, EVENT_CODES, GS_TABLE, LINK_TABLE, MEASURES,
 )
 
-# Which rows each counter table receives. Rules overlap: one row may go to several tables.
-ROUTES = {
-    ALL_ADS_TABLE: F.lit(True),
-    APK_TABLE: F.col("ad_type") == "apk",
-    LINK_TABLE: F.col("ad_type") == "link",
-    GS_TABLE: F.col("data_source") == "gs",
-}
+
+def default_routes() -> dict:
+    """Which rows each counter table receives. Rules overlap: one row may go to several tables."""
+    return {
+        ALL_ADS_TABLE: F.lit(True),
+        APK_TABLE: F.col("ad_type") == "apk",
+        LINK_TABLE: F.col("ad_type") == "link",
+        GS_TABLE: F.col("data_source") == "gs",
+    }
 
 
 def daily_event_count(events: DataFrame, dims=DIMENSIONS) -> DataFrame:
@@ -68,7 +70,7 @@ def fresh_days(rows: DataFrame, as_of: str) -> DataFrame:
 
 def route(rows: DataFrame, routes: dict | None = None) -> DataFrame:
     """Each row once per counter table whose rule it meets, with the table in ``target``."""
-    routes = routes or ROUTES
+    routes = routes or default_routes()
     targets = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in routes.items()]))
     return rows.select(F.explode(targets).alias("target"), *rows.columns)
 

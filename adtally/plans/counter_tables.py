@@ -79,7 +79,7 @@ def gs_counters(spark: SparkSession, data_dir: str, as_of: str = AS_OF, starting
 def routed_counters(spark: SparkSession, data_dir: str, as_of: str = AS_OF, starting_offset: int | None = None,
                     root: str | None = None) -> DataFrame:
     """One pass over the log feeding all four counter tables, each row to every table whose rule it meets."""
-    return _live(spark, data_dir, "routed_counters", COUNTER_TABLES, routes=C.ROUTES, as_of=as_of,
+    return _live(spark, data_dir, "routed_counters", COUNTER_TABLES, routes=C.default_routes(), as_of=as_of,
                  starting_offset=starting_offset, root=root, with_names=True)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import day_window_label
 from adtally.operators.counters import (
-    ROUTES, code_total, counter_events, route, table_by_ad_type,
+    code_total, default_routes, counter_events, route, table_by_ad_type,
 )
 from adtally.operators.events import timed_events
 from adtally.schema import DIMENSIONS, EVENT_CODES, MEASURES
@@ -53,7 +53,8 @@ def counter_publisher(tables: dict, as_of: str | None = None, routes: dict | Non
     to every table whose rule in ``routes`` they meet, or, with ``by_ad_type``, to the table named
     after their ad type. A failed write fails the batch, which then runs again on restart.
     """
-    routes = routes or {name: ROUTES[name] for name in tables if name in ROUTES}
+    if routes is None:
+        routes = {name: rule for name, rule in default_routes().items() if name in tables}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         fresh = _fresh(batch, as_of)
