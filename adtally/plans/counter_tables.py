@@ -23,34 +23,29 @@ from adtally.streaming.counters import running_totals, start_counters, watermark
 AS_OF = "2024-03-30"
 
 
-def counter_tables(spark: SparkSession, data_dir: str, targets, root: str) -> dict:
-    """Keyed counter tables below ``root``, first filled with the current rows of each target."""
-    current = table(spark, data_dir, COUNTER_ROWS)
-    tables = {}
-    for name in targets:
-        keyed = KeyedTable(spark, f"{root}/{name}", COUNTER_KEY, MEASURES)
-        if not keyed.exists():
-            keyed.create(current.where(F.col("target") == name))
-        tables[name] = keyed
-    return tables
-
-
-def read_counter_tables(tables: dict, with_names: bool) -> DataFrame:
-    frames = [with_target(t.read(), name) if with_names else t.read() for name, t in tables.items()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def counter_tables(spark: SparkSession, data_dir: str, targets, root: str) -> KeyedTable:
+    """The counter tables below ``root`` as one keyed dataset, first filled with the current rows of ``targets``."""
+    keyed = KeyedTable(spark, f"{root}/counter_tables", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"))
+    if not keyed.exists():
+        current = table(spark, data_dir, COUNTER_ROWS)
+        keyed.create(current.where(F.col("target").isin(*targets)))
+    return keyed
+
+
+def read_counter_tables(keyed: KeyedTable, targets, with_names: bool) -> DataFrame:
+    rows = keyed.read().where(F.col("target").isin(*targets))
+    return rows if with_names else rows.drop("target")
 
 
 def _live(spark, data_dir, job, targets, rule=None, routes=None, by_ad_type=False, as_of=AS_OF,
           starting_offset=None, root=None, with_names=False):
     root = root or work_dir(spark, job)
-    tables = counter_tables(spark, data_dir, targets, root)
+    keyed = counter_tables(spark, data_dir, targets, root)
     totals = running_totals(log_stream(spark, data_dir, starting_offset), rule)
-    query = start_counters(totals, tables, f"{root}/_checkpoint", as_of, routes, by_ad_type, AVAILABLE_NOW)
+    routes = routes or {name: F.lit(True) for name in targets}
+    query = start_counters(totals, keyed, f"{root}/_checkpoint", as_of, routes, by_ad_type, AVAILABLE_NOW)
     run_to_end(query)
-    return read_counter_tables(tables, with_names)
+    return read_counter_tables(keyed, targets, with_names)
 
 
 def ad_counters(spark: SparkSession, data_dir: str, as_of: str = AS_OF, starting_offset: int | None = None,
@@ -88,12 +83,12 @@ def watermarked_counters(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     """Opt-in live all-ads counters with bounded state: a two-day event-time watermark, and a guard
     that rejects events dated after the day following ``as_of``."""
     root = root or work_dir(spark, "watermarked_counters")
-    tables = counter_tables(spark, data_dir, (ALL_ADS_TABLE,), root)
+    keyed = counter_tables(spark, data_dir, (ALL_ADS_TABLE,), root)
     totals = watermarked_totals(log_stream(spark, data_dir), as_of, delay)
-    query = start_counters(totals, tables, f"{root}/_checkpoint", as_of, {ALL_ADS_TABLE: F.lit(True)},
+    query = start_counters(totals, keyed, f"{root}/_checkpoint", as_of, {ALL_ADS_TABLE: F.lit(True)},
                            False, AVAILABLE_NOW)
     run_to_end(query)
-    return read_counter_tables(tables, False)
+    return read_counter_tables(keyed, (ALL_ADS_TABLE,), False)
 
 
 def counter_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +113,9 @@ def counter_backfill(spark: SparkSession, data_dir: str, from_day: str = BACKFIL
                      root: str | None = None) -> DataFrame:
     """Recount a day range from the archive and set the totals in the all-ads table; safe to run again."""
     root = root or work_dir(spark, "counter_backfill")
-    tables = counter_tables(spark, data_dir, (ALL_ADS_TABLE,), root)
-    tables[ALL_ADS_TABLE].merge(recount(spark, data_dir, from_day, to_day))
-    return tables[ALL_ADS_TABLE].read()
+    keyed = counter_tables(spark, data_dir, (ALL_ADS_TABLE,), root)
+    keyed.merge(with_target(recount(spark, data_dir, from_day, to_day), ALL_ADS_TABLE))
+    return read_counter_tables(keyed, (ALL_ADS_TABLE,), False)
 
 
 DRIFT_FROM = "2024-01-01"

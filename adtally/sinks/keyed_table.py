@@ -1,14 +1,16 @@
-"""Keyed tables stored as Parquet partitioned by day, updated by merges that set measures.
+"""Keyed tables stored as partitioned Parquet, updated by merges that set measures.
 
 A merge sets each measure its update carries, inserts new keys with the other measures null and
 keeps every other row and value. Setting totals instead of adding them makes a replayed batch
-harmless. Only the days an update touches are read and rewritten.
+harmless. Only the partitions an update touches are read and rewritten.
+
+Several tables can share one dataset by leading the partition columns with a table name: the four
+counter tables live below ``target=<table>/pt=<day>/``, so one merge job serves them all and each
+``target=`` folder reads on its own as a day-partitioned table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,21 +20,21 @@ from adtally.sinks import files
 
 
 class KeyedTable:
-    """A Parquet table with non-null string keys and nullable bigint measures, partitioned by ``partition``.
+    """A Parquet table with non-null string keys and nullable bigint measures.
 
-    One writer at a time: a day is rewritten through a staging folder, and readers may briefly miss
-    a day while it is replaced.
+    ``partition`` names the partition column or columns, all part of the key. One writer at a
+    time; readers that list a partition while its files are swapped may briefly miss it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key, measures, partition: str = "pt", files_per_day: int = 1):
-        if partition not in key:
-            raise ValueError("the partition column must be part of the key")
+    def __init__(self, spark: SparkSession, path: str, key, measures, partition="pt", files_per_partition: int = 1):
+        self.partitions = (partition,) if isinstance(partition, str) else tuple(partition)
+        if not set(self.partitions) <= set(key):
+            raise ValueError("partition columns must be part of the key")
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = tuple(key)
         self.measures = tuple(measures)
-        self.partition = partition
-        self.files_per_day = files_per_day
+        self.files_per_partition = files_per_partition
         self.schema = T.StructType(
             [T.StructField(k, T.StringType()) for k in self.key]
             + [T.StructField(m, T.LongType()) for m in self.measures]
@@ -51,35 +53,42 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
-        days_key = F.col(self.partition)
-        if self.files_per_day > 1:
-            salt = F.abs(F.xxhash64(*self.key)) % self.files_per_day
-            rows = rows.repartition(days_key, salt)
-        else:
-            rows = rows.repartition(days_key)
-        (rows.select(*self.columns).write.mode(mode)
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        parts = [F.col(c) for c in self.partitions]
+        if self.files_per_partition > 1:
+            parts.append(F.abs(F.xxhash64(*self.key)) % self.files_per_partition)
+        (rows.select(*self.columns).repartition(*parts).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition).parquet(path))
+         .partitionBy(*self.partitions).parquet(self.path))
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first contents; the folder must not exist yet."""
-        self._write(rows.select(*self.columns), self.path, "errorifexists")
+        self._write(rows.select(*self.columns), "errorifexists")
+
+    def _folder(self, values) -> str:
+        return self.path + "".join(f"/{c}={v}" for c, v in zip(self.partitions, values))
 
     def merge(self, updates: DataFrame) -> None:
-        """Set the measures the update rows carry; see the module notes for the rules."""
-        updates = updates.select(*self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures])
-        # The touched days: one value per day, so this stays small whatever the data size.
-        days = [r[0] for r in updates.select(self.partition).distinct().collect()]
-        if not days:
-            return
-        if not self.exists():
-            self.create(updates)
-            return
-        current = self.read().where(F.col(self.partition).isin(days))
-        merged = set_measures(current, updates, self.key, self.measures)
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        self._write(merged, staging, "errorifexists")
-        staged = self.spark.read.schema(self.schema).parquet(staging)
-        self._write(staged, self.path, "overwrite")
-        files.remove_own(self.spark, staging)
+        """Set the measures the update rows carry; see the module notes for the rules.
+
+        Only the folders of the touched partitions are read. They are rewritten by a dynamic
+        partition overwrite, which swaps a partition's files in only after every task has read them.
+        """
+        updates = updates.select(*self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures]).persist()
+        try:
+            # The touched partitions: one row per table and day, small whatever the data size.
+            touched = [tuple(r) for r in updates.select(*self.partitions).distinct().collect()]
+            if not touched:
+                return
+            if not self.exists():
+                self.create(updates)
+                return
+            folders = [f for f in map(self._folder, touched) if files.exists(self.spark, f)]
+            if folders:
+                current = (self.spark.read.schema(self.schema).option("basePath", self.path)
+                           .parquet(*folders).select(*self.columns))
+            else:
+                current = self.spark.createDataFrame([], self.schema)
+            self._write(set_measures(current, updates, self.key, self.measures), "overwrite")
+        finally:
+            updates.unpersist()

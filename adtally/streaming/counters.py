@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import day_window_label
 from adtally.operators.counters import (
-    code_total, default_routes, counter_events, route, table_by_ad_type,
+    code_total, counter_events, route, table_by_ad_type,
 )
 from adtally.operators.events import timed_events
 from adtally.schema import DIMENSIONS, EVENT_CODES, MEASURES
@@ -46,40 +46,33 @@ def _fresh(rows: DataFrame, as_of: str | None) -> DataFrame:
     return rows.where(F.to_date("pt") >= start)
 
 
-def counter_publisher(tables: dict, as_of: str | None = None, routes: dict | None = None, by_ad_type: bool = False):
-    """A foreachBatch function that publishes fresh totals into keyed tables by name.
+def counter_publisher(table, as_of: str | None = None, routes: dict | None = None, by_ad_type: bool = False):
+    """A foreachBatch function that publishes fresh totals into the counter tables of one keyed dataset.
 
-    ``as_of`` fixes the freshness day; by default it is the current UTC day of each batch. Rows go
-    to every table whose rule in ``routes`` they meet, or, with ``by_ad_type``, to the table named
-    after their ad type. A failed write fails the batch, which then runs again on restart.
+    ``table`` is keyed by ``target`` and the counter key. ``as_of`` fixes the freshness day; by
+    default it is the current UTC day of each batch. Rows go to every table whose rule in ``routes``
+    they meet, or, with ``by_ad_type``, to the table named after their ad type. One merge serves all
+    tables. A failed write fails the batch, which then runs again on restart.
     """
-    if routes is None:
-        routes = {name: rule for name, rule in default_routes().items() if name in tables}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         fresh = _fresh(batch, as_of)
-        targeted = table_by_ad_type(fresh) if by_ad_type else route(fresh, routes)
-        targeted = targeted.persist()
-        try:
-            for name, table in tables.items():
-                table.merge(targeted.where(F.col("target") == name).drop("target"))
-        finally:
-            targeted.unpersist()
+        table.merge(table_by_ad_type(fresh) if by_ad_type else route(fresh, routes))
 
     return publish
 
 
 def start_counters(
     totals: DataFrame,
-    tables: dict,
+    table,
     checkpoint: str,
     as_of: str | None = None,
     routes: dict | None = None,
     by_ad_type: bool = False,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start publishing running totals into counter tables; ``trigger`` as for ``DataStreamWriter.trigger``."""
+    """Start publishing running totals into the counter tables; ``trigger`` as for ``DataStreamWriter.trigger``."""
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(counter_publisher(tables, as_of, routes, by_ad_type)))
+              .foreachBatch(counter_publisher(table, as_of, routes, by_ad_type)))
     return writer.trigger(**(trigger or {"processingTime": "15 seconds"})).start()

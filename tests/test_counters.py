@@ -17,6 +17,7 @@ from adtally.operators import users as U
 from adtally.plans import counter_tables as P
 from adtally.plans.common import run_to_end
 from adtally.schema import COUNTER_KEY, LOG_SCHEMA, MEASURES
+from adtally.sinks import files
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.sources.log import stream_log_files
 from adtally.streaming.counters import running_totals, start_counters
@@ -65,14 +66,19 @@ def write_log_files(spark, df, folder, pieces):
     return paths
 
 
-def tables_at(spark, root, names):
-    return {n: KeyedTable(spark, f"{root}/{n}", COUNTER_KEY, MEASURES) for n in names}
+def counter_dataset(spark, root):
+    return KeyedTable(spark, f"{root}/counters", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"))
 
 
 def table_dict(df):
     return {tuple(r[c] for c in COUNTER_KEY): tuple(r[m] for m in MEASURES) for r in df.collect()}
 
 
+def per_target(df):
+    return {t: table_dict(df.where(F.col("target") == t)) for t in
+            ("data_cp_mid_count", "data_apk_mid_count", "data_link_mid_count", "data_gs_mid_count")}
+
+
 def test_set_not_add_merge(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", ("k", "pt"), ("a", "b"))
     table.create(spark.createDataFrame([("x", "d", 1, 7)], "k string, pt string, a bigint, b bigint"))
@@ -93,10 +99,11 @@ def test_merge_keeps_quotes_and_other_days(spark, scratch):
 def test_golden_messages_routed(spark, scratch):
     src = f"{scratch}/log"
     write_log_files(spark, golden_log(spark), src, 1)
-    tables = tables_at(spark, scratch, default_routes())
+    dataset = counter_dataset(spark, scratch)
     totals = running_totals(stream_log_files(spark, f"{src}/*"))
-    run_to_end(start_counters(totals, tables, f"{scratch}/ck", "2024-01-03", trigger={"availableNow": True}))
-    got = {name: table_dict(t.read()) for name, t in tables.items()}
+    run_to_end(start_counters(totals, dataset, f"{scratch}/ck", "2024-01-03", default_routes(),
+                              trigger={"availableNow": True}))
+    got = per_target(dataset.read())
 
     def key(pt, app, ad_type, source):
         return ("L1", app, "p1", "a1", ad_type, source, pt)
@@ -185,15 +192,16 @@ def test_stream_resumes_without_loss_or_double_count(spark, scratch):
     folder = data_dir("sf0.01")
     log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(folder, "adlog_messages.parquet"))
     staged = write_log_files(spark, log, f"{scratch}/staged", 4)
-    tables = tables_at(spark, scratch, ("data_cp_mid_count",))
-    tables["data_cp_mid_count"].create(
+    dataset = counter_dataset(spark, scratch)
+    dataset.create(
         spark.read.parquet(os.path.join(folder, "counter_rows.parquet")).where(F.col("target") == "data_cp_mid_count"))
     landing = f"{scratch}/landing"
-    from adtally.sinks import files
+    routes = {"data_cp_mid_count": F.lit(True)}
 
     def run():
         totals = running_totals(stream_log_files(spark, f"{landing}/*", files_per_trigger=1))
-        run_to_end(start_counters(totals, tables, f"{scratch}/ck", "2024-03-30", trigger={"availableNow": True}))
+        run_to_end(start_counters(totals, dataset, f"{scratch}/ck", "2024-03-30", routes,
+                                  trigger={"availableNow": True}))
 
     files.rename(spark, staged[0], f"{landing}/piece-000")
     files.rename(spark, staged[1], f"{landing}/piece-001")
@@ -201,10 +209,10 @@ def test_stream_resumes_without_loss_or_double_count(spark, scratch):
     files.rename(spark, staged[2], f"{landing}/piece-002")
     files.rename(spark, staged[3], f"{landing}/piece-003")
     run()
-    first = table_dict(tables["data_cp_mid_count"].read())
+    first = table_dict(dataset.read())
     assert first == expected_table(folder, "data_cp_mid_count", lambda f: True)
     run()
-    assert table_dict(tables["data_cp_mid_count"].read()) == first
+    assert table_dict(dataset.read()) == first
 
 
 class FailingTable(KeyedTable):
@@ -215,9 +223,9 @@ class FailingTable(KeyedTable):
 def test_sink_error_fails_the_batch(spark, scratch):
     src = f"{scratch}/log"
     write_log_files(spark, golden_log(spark), src, 1)
-    table = FailingTable(spark, f"{scratch}/t", COUNTER_KEY, MEASURES)
+    table = FailingTable(spark, f"{scratch}/t", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"))
     totals = running_totals(stream_log_files(spark, f"{src}/*"))
-    query = start_counters(totals, {"data_cp_mid_count": table}, f"{scratch}/ck", "2024-01-03",
+    query = start_counters(totals, table, f"{scratch}/ck", "2024-01-03", {"data_cp_mid_count": F.lit(True)},
                            trigger={"availableNow": True})
     with pytest.raises(Exception):
         run_to_end(query)
