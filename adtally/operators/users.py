@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.labels import default_app
+from adtally.functions.sketches import DEFAULT_LG_K, distinct_estimate
 from adtally.functions.times import shift_day
 
 
@@ -216,12 +217,10 @@ def multi_app(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_by_app(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per app and archived day (HyperLogLog++, relative error ``rsd``)."""
+def approx_active_by_app(rows: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Estimated distinct devices per app and archived day, from HyperLogLog sketches."""
     dated = rows.where(F.col("pt").isNotNull())
-    return dated.groupBy("app_id", "pt").agg(
-        F.approx_count_distinct("imei", rsd).cast("double").alias("active_devices_est"),
-    )
+    return dated.groupBy("app_id", "pt").agg(distinct_estimate(F.col("imei"), lg_k).alias("active_devices_est"))
 
 
 def report_violations(app_report: DataFrame, day_report_rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.sketches import distinct_estimate
 from adtally.operators import counters as C
 from adtally.operators import diagnostics as Q
 from adtally.operators.events import counter_view, timed_events, typed_fields, unreadable_messages
@@ -57,10 +58,10 @@ def top_devices_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return top_k(per_device, "pt", "events", "imei", k)
 
 
-def approx_ad_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices reached per ad and day (HyperLogLog++)."""
+def approx_ad_reach(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct devices reached per ad and day, from HyperLogLog sketches."""
     events = _counter_events(spark, data_dir)
-    return events.groupBy("ad_id", "pt").agg(F.approx_count_distinct("imei", rsd).cast("double").alias("reach_est"))
+    return events.groupBy("ad_id", "pt").agg(distinct_estimate(F.col("imei"), lg_k).alias("reach_est"))
 
 
 def stale_late_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,9 +117,9 @@ def archive_day_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.archive_day_sizes(archive_batch(spark, data_dir, ("imei", "pt")))
 
 
-def approx_active_users_by_app(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_active_users_by_app(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct devices per app and day over the whole archive."""
-    return U.approx_active_by_app(U.user_rows(archive_batch(spark, data_dir, USER_COLUMNS)), rsd)
+    return U.approx_active_by_app(U.user_rows(archive_batch(spark, data_dir, USER_COLUMNS)), lg_k)
 
 
 def user_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:

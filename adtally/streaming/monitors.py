@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.labels import default_app
 from adtally.functions.payload import decode_strings
+from adtally.functions.sketches import DEFAULT_LG_K, distinct_estimate
 from adtally.functions.times import day_window_label, plain_time
 from adtally.operators.events import timed_events
 
@@ -54,11 +55,14 @@ def start_zone_counts(counts: DataFrame, checkpoint: str, capture: str | None =
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
 
-def live_devices(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct devices per app and event day, as a running aggregate of a (streaming) log."""
+def live_devices(log: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Estimated distinct devices per app and event day, as a running aggregate of a (streaming) log.
+
+    The state holds one sketch per app and day; estimates are rounded to whole devices.
+    """
     events = timed_events(log, ("imei", "app_id", "server_time"))
     return events.groupBy(default_app(F.col("app_id")).alias("app_id"), "pt").agg(
-        F.approx_count_distinct("imei", rsd).cast("bigint").alias("active_devices_est"),
+        F.round(distinct_estimate(F.col("imei"), lg_k)).cast("bigint").alias("active_devices_est"),
     )
 
 
