@@ -31,33 +31,34 @@ def _closes_object(text: Column) -> Column:
 
 
 def parse_payload(value: Column, schema: T.StructType) -> Column:
-    """Parse the payload into ``schema`` plus a flag ``_ok`` for a well-formed JSON object.
+    """A one-element array holding the payload parsed into ``schema`` and whether it closes its object.
 
-    The result is a struct; read it once with :func:`payload_fields` so that the JSON text is
-    parsed a single time per message.
+    Expand it with ``inline``: a generator is evaluated once per row, and the optimizer never
+    pushes a filter on its output below it, so the JSON text is parsed exactly once per message
+    however many fields and predicates read it.
     """
     text = payload_text(value)
     with_reject = T.StructType(list(schema.fields) + [T.StructField(_REJECTED, T.StringType())])
     parsed = F.from_json(text, with_reject, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REJECTED})
-    ok = parsed.isNotNull() & parsed[_REJECTED].isNull() & _closes_object(text)
-    return F.struct(parsed.alias("fields"), F.coalesce(ok, F.lit(False)).alias("ok"))
+    return F.array(F.struct(parsed.alias("_json"), _closes_object(text).alias("_closed")))
 
 
-def payload_fields(parsed: Column, names) -> list[Column]:
-    """The named fields of a parsed payload, all null unless the payload was one JSON object."""
-    ok = parsed["ok"]
-    return [F.when(ok, parsed["fields"][name]).alias(name) for name in names]
+def _well_formed() -> Column:
+    json = F.col("_json")
+    return F.coalesce(json.isNotNull() & json[_REJECTED].isNull() & F.col("_closed"), F.lit(False))
 
 
 def decode_strings(df, names, value_col: str = "value", keep=(), flag: str | None = None):
     """Project ``keep`` columns and the named payload fields, decoded as strings.
 
-    With ``flag`` set, a boolean column of that name tells whether the payload was one JSON object.
+    Fields are null unless the payload is one JSON object. With ``flag`` set, a boolean column of
+    that name tells whether it is.
     """
-    parsed = df.select(*keep, parse_payload(F.col(value_col), string_struct(names)).alias("_p"))
-    cols = [F.col(c) for c in keep] + payload_fields(F.col("_p"), names)
+    parsed = df.select(*keep, F.inline(parse_payload(F.col(value_col), string_struct(names))))
+    ok = _well_formed()
+    cols = [F.col(c) for c in keep] + [F.when(ok, F.col("_json")[name]).alias(name) for name in names]
     if flag:
-        cols.append(F.col("_p.ok").alias(flag))
+        cols.append(ok.alias(flag))
     return parsed.select(*cols)
 
 

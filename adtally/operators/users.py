@@ -7,6 +7,7 @@ no history and on no day.
 
 Set differences are computed as first-seen days: a device (and app) is new on day D exactly when its
 earliest day is D. One scan with a map-side ``min`` replaces the anti join of day against history.
+Days are aggregated as dates, whose fixed-width buffers let Spark hash-aggregate instead of sorting.
 """
 
 from __future__ import annotations
@@ -19,6 +20,14 @@ from adtally.functions.sketches import DEFAULT_LG_K, distinct_estimate
 from adtally.functions.times import shift_day
 
 
+def _day(col: str = "pt"):
+    return F.col(col).try_cast("date")
+
+
+def _text(col):
+    return F.date_format(col, "yyyy-MM-dd")
+
+
 def user_rows(archive: DataFrame) -> DataFrame:
     """The three columns the user reports read, with a missing app as app ``0``."""
     return archive.select("imei", default_app(F.col("app_id")).alias("app_id"), "pt")
@@ -27,20 +36,20 @@ def user_rows(archive: DataFrame) -> DataFrame:
 def _pairs_through(rows: DataFrame, day: str) -> DataFrame:
     """First and last day of every (app, device) pair seen on or before ``day``; a null device is one pair."""
     return rows.where(F.col("pt") <= F.lit(day)).groupBy("app_id", "imei").agg(
-        F.min("pt").alias("first_pt"), F.max("pt").alias("last_pt"),
+        F.min(_day()).alias("first_day"), F.max(_day()).alias("last_day"),
     )
 
 
 def new_device_pairs(rows: DataFrame, day: str) -> DataFrame:
     """Distinct (device, app) pairs on ``day`` never seen before; a null device matches a null device."""
     pairs = _pairs_through(rows, day)
-    return pairs.where(F.col("first_pt") == F.lit(day)).select("imei", "app_id")
+    return pairs.where(F.col("first_day") == F.lit(day).cast("date")).select("imei", "app_id")
 
 
 def new_devices(rows: DataFrame, day: str) -> DataFrame:
     """Distinct devices on ``day`` never seen before in any app, a null device included."""
-    firsts = rows.where(F.col("pt") <= F.lit(day)).groupBy("imei").agg(F.min("pt").alias("first_pt"))
-    return firsts.where(F.col("first_pt") == F.lit(day)).select("imei")
+    firsts = rows.where(F.col("pt") <= F.lit(day)).groupBy("imei").agg(F.min(_day()).alias("first_day"))
+    return firsts.where(F.col("first_day") == F.lit(day).cast("date")).select("imei")
 
 
 def app_day_report(rows: DataFrame, day: str) -> DataFrame:
@@ -49,8 +58,9 @@ def app_day_report(rows: DataFrame, day: str) -> DataFrame:
     Every app with rows on the day gets a row. ``new_user_count`` is null for an app without a new
     pair and 0 when its only new pair has a null device.
     """
-    pairs = _pairs_through(rows, day).where(F.col("last_pt") == F.lit(day))
-    is_new = F.col("first_pt") == F.lit(day)
+    on_day = F.lit(day).cast("date")
+    pairs = _pairs_through(rows, day).where(F.col("last_day") == on_day)
+    is_new = F.col("first_day") == on_day
     per_app = pairs.groupBy("app_id").agg(
         F.count(F.when(is_new, F.col("imei"))).alias("_new"),
         F.max(is_new).alias("_has_new"),
@@ -80,12 +90,13 @@ def active_users_by_app(rows: DataFrame, day: str) -> DataFrame:
 
 def day_report(rows: DataFrame, day: str) -> DataFrame:
     """One row: devices new on ``day`` in any app, and devices active on it; 0 when there are none."""
+    on_day = F.lit(day).cast("date")
     firsts = rows.where(F.col("pt") <= F.lit(day)).groupBy("imei").agg(
-        F.min("pt").alias("first_pt"), F.max("pt").alias("last_pt"),
+        F.min(_day()).alias("first_day"), F.max(_day()).alias("last_day"),
     )
     return firsts.agg(
-        F.count(F.when(F.col("first_pt") == F.lit(day), F.col("imei"))).alias("new_user_count"),
-        F.count(F.when(F.col("last_pt") == F.lit(day), F.col("imei"))).alias("active_user_count"),
+        F.count(F.when(F.col("first_day") == on_day, F.col("imei"))).alias("new_user_count"),
+        F.count(F.when(F.col("last_day") == on_day, F.col("imei"))).alias("active_user_count"),
     ).select("new_user_count", "active_user_count", F.lit(day).alias("pt"))
 
 
@@ -138,11 +149,13 @@ def day_history(rows: DataFrame) -> DataFrame:
 def first_seen(rows: DataFrame) -> DataFrame:
     """First day, last day and active days of every (device, app) pair with a device and a day."""
     dated = rows.where(F.col("imei").isNotNull() & F.col("pt").isNotNull())
-    return dated.groupBy("imei", "app_id").agg(
-        F.min("pt").alias("first_pt"),
-        F.max("pt").alias("last_pt"),
+    summary = dated.groupBy("imei", "app_id").agg(
+        F.min(_day()).alias("_first"),
+        F.max(_day()).alias("_last"),
         F.count_distinct("pt").alias("active_days"),
     )
+    return summary.select("imei", "app_id", _text("_first").alias("first_pt"), _text("_last").alias("last_pt"),
+                          "active_days")
 
 
 def extend_first_seen(table: DataFrame, later_rows: DataFrame) -> DataFrame:
