@@ -22,13 +22,25 @@ def start_archive_stream(rows: DataFrame, out: str, checkpoint: str, trigger: di
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(out)
 
 
-def backfill_archive(rows: DataFrame, out: str) -> None:
+def day_spread(rows: DataFrame, files_per_day: int) -> DataFrame:
+    """Rows grouped into ``files_per_day`` tasks per day, so a busy day is written by many tasks.
+
+    The spread is a hash of the whole row, not a random number, so a retried task sends every row
+    to the same place again and nothing is lost or written twice.
+    """
+    if files_per_day <= 1:
+        return rows.repartition(F.col("pt"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_day))
+    return rows.repartition(F.col("pt"), salt)
+
+
+def backfill_archive(rows: DataFrame, out: str, files_per_day: int = 8) -> None:
     """Batch-write archive rows into a folder of their own, replacing only the days written.
 
     Run it again and the same days are rewritten with the same rows. Keep it apart from the
     streaming archive, whose readers see only files its commit log lists.
     """
-    (rows.repartition(F.col("pt")).write.mode("overwrite")
+    (day_spread(rows, files_per_day).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(out))
 
 
@@ -44,9 +56,7 @@ def compact_days(spark: SparkSession, archive: str, days, files_per_day: int = 1
     staging = f"{archive}/_compact_{run}"
     days = list(days)
     rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).where(F.col("pt").isin(days))
-    salt = F.floor(F.rand(seed=17) * files_per_day) if files_per_day > 1 else F.lit(0)
-    (rows.repartition(F.col("pt"), salt).write.mode("errorifexists")
-     .partitionBy("pt").parquet(staging))
+    day_spread(rows, files_per_day).write.mode("errorifexists").partitionBy("pt").parquet(staging)
     retired = f"{archive}/_retired_{run}"
     for day in days:
         new_part = f"{staging}/pt={day}"
