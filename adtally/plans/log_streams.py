@@ -7,12 +7,13 @@ run with a processing-time trigger instead, the same code serves the live log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.functions.times import use_utc
 from adtally.operators.events import archive_rows
 from adtally.plans.common import AVAILABLE_NOW, log_batch, log_stream, run_to_end
 from adtally.session import work_dir
-from adtally.sinks.archive import backfill_archive, compact_days, start_archive_stream
+from adtally.sinks.archive import backfill_archive, compact_days, compact_table_days, start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.sources.archive import read_archive
 from adtally.streaming.monitors import (
@@ -39,13 +40,20 @@ def archive_backfill(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def compact_archive(spark: SparkSession, archive: str, days, files_per_day: int = 1) -> DataFrame:
-    """Rewrite the given days of a partitioned archive into fewer files; returns those days' rows."""
+    """Rewrite the given days of a partitioned archive folder into fewer files; returns those days' rows."""
     use_utc(spark)
     compact_days(spark, archive, days, files_per_day)
     rows = read_archive(spark, archive)
     return rows.where(rows["pt"].isin(list(days)))
 
 
+def compact_archive_table(spark: SparkSession, table: str, days, new_root: str, files_per_day: int = 1) -> DataFrame:
+    """Rewrite the given days of an archive table into fewer files, each day switched atomically."""
+    use_utc(spark)
+    compact_table_days(spark, table, days, new_root, files_per_day)
+    return spark.table(table).where(F.col("pt").isin(list(days)))
+
+
 def preview_events(spark: SparkSession, data_dir: str, rows_per_batch: int | None = 20,
                    capture: str | None = None) -> DataFrame:
     """Print decoded messages as they arrive; the printed batches are also kept at ``capture``."""

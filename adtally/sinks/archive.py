@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,3 +69,36 @@ def compact_days(spark: SparkSession, archive: str, days, files_per_day: int = 1
         files.rename(spark, new_part, old_part)
     files.remove_own(spark, staging)
     files.remove_own(spark, retired)
+
+
+_DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+
+def compact_table_days(spark: SparkSession, table: str, days, new_root: str, files_per_day: int = 1) -> None:
+    """Compact days of an archive registered as a partitioned table, switching each day atomically.
+
+    Each day is written complete below ``new_root``; then the table's partition for that day is
+    pointed at the new folder, a single catalog change. Readers that go through the table see the
+    old files or the new ones, never both and never none. The old files stay in place for readers
+    already holding them.
+    """
+    days = list(days)
+    for day in days:
+        if not _DAY.fullmatch(day):
+            raise ValueError(f"not a yyyy-MM-dd day: {day!r}")
+    target = f"{new_root.rstrip('/')}/_compacted_{uuid.uuid4().hex}"
+    rows = spark.table(table).where(F.col("pt").isin(days))
+    day_spread(rows, files_per_day).write.mode("errorifexists").partitionBy("pt").parquet(target)
+    quoted = ".".join(f"`{part}`" for part in table.split("."))
+    for day in days:
+        folder = f"{target}/pt={day}"
+        if files.exists(spark, folder):
+            spark.sql(f"ALTER TABLE {quoted} PARTITION (pt = '{day}') SET LOCATION '{folder}'")
+
+
+def register_archive(spark: SparkSession, table: str, location: str) -> None:
+    """Register a day-partitioned archive folder as an external table and load its partitions."""
+    columns = ", ".join(f"`{f.name}` STRING" for f in ARCHIVE_SCHEMA.fields)
+    quoted = ".".join(f"`{part}`" for part in table.split("."))
+    spark.sql(f"CREATE TABLE {quoted} ({columns}) USING parquet PARTITIONED BY (pt) LOCATION '{location}'")
+    spark.sql(f"MSCK REPAIR TABLE {quoted}")

@@ -139,3 +139,19 @@ def test_compaction_keeps_rows_and_shrinks_files(spark, scratch, sample):
     assert len(files) == 1
     untouched = read_archive(spark, out).where(F.col("pt") == "2024-01-15").count()
     assert untouched == rows.where(F.col("pt") == "2024-01-15").count()
+
+
+def test_table_compaction_switches_days_in_the_catalog(spark, scratch, sample):
+    from adtally.sinks.archive import register_archive
+
+    out = f"{scratch}/archive"
+    rows = read_archive(spark, os.path.join(sample, "adlog_archive.parquet"))
+    rows.repartition(6).write.partitionBy("pt").parquet(out)
+    table = "archive_" + os.path.basename(scratch).replace("-", "_")
+    register_archive(spark, table, out)
+    days = ["2024-02-01", "2024-02-02"]
+    before = collections.Counter(map(tuple, spark.table(table).where(F.col("pt").isin(days)).collect()))
+    after = S.compact_archive_table(spark, table, days, f"{scratch}/compacted")
+    assert collections.Counter(map(tuple, after.collect())) == before
+    assert spark.table(table).count() == rows.count()
+    assert spark.table(table).inputFiles().__len__() < spark.read.parquet(out).inputFiles().__len__()
