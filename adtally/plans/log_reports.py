@@ -16,6 +16,7 @@ from adtally.operators.events import counter_view, timed_events, typed_fields, u
 from adtally.operators.ranking import top_k
 from adtally.plans.common import log_batch
 from adtally.schema import ARCHIVE_FIELDS, DIMENSIONS
+from adtally.session import work_dir
 
 
 def _counter_events(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
@@ -74,8 +75,10 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return counter_view(log_batch(spark, data_dir))
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Write unreadable messages, with offset and raw bytes, to ``out`` and return them."""
+def quarantine_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write messages whose payload is not one JSON object, with offset, partition, arrival time and
+    raw bytes, to ``out`` for inspection and replay, and return them."""
+    out = out or f"{work_dir(spark, 'quarantine')}/unreadable"
     unreadable_messages(log_batch(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
