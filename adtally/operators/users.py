@@ -146,9 +146,9 @@ def day_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_seen(rows: DataFrame) -> DataFrame:
-    """First day, last day and active days of every (device, app) pair with a device and a day."""
-    dated = rows.where(F.col("imei").isNotNull() & F.col("pt").isNotNull())
+def pair_history(rows: DataFrame) -> DataFrame:
+    """First day, last day and active days of every (device, app) pair with a day; a null device is one pair."""
+    dated = rows.where(F.col("pt").isNotNull())
     summary = dated.groupBy("imei", "app_id").agg(
         F.min(_day()).alias("_first"),
         F.max(_day()).alias("_last"),
@@ -158,23 +158,57 @@ def first_seen(rows: DataFrame) -> DataFrame:
                           "active_days")
 
 
-def extend_first_seen(table: DataFrame, later_rows: DataFrame) -> DataFrame:
-    """The first-seen table extended by rows of days after every day it already holds.
+def first_seen(rows: DataFrame) -> DataFrame:
+    """First day, last day and active days of every (device, app) pair with a device and a day."""
+    return pair_history(rows.where(F.col("imei").isNotNull()))
+
+
+def _pair_match(left: str, right: str):
+    """Equal app and equal device between two aliased sides, a null device matching a null device."""
+    return (F.col(f"{left}.app_id") == F.col(f"{right}.app_id")) & F.col(f"{left}.imei").eqNullSafe(F.col(f"{right}.imei"))
+
+
+def extend_first_seen(table: DataFrame, later_rows: DataFrame, keep_null_devices: bool = False) -> DataFrame:
+    """A first-seen table or pair history extended by rows of days after every day it already holds.
 
-    Only the new rows are read: earliest days stay, latest days and active-day counts move on.
+    Only the new rows are read: earliest days stay, latest days and active-day counts move on. With
+    ``keep_null_devices`` the null device is kept as a pair of its own, as the report history needs.
     """
-    new = first_seen(later_rows)
-    old = table.select(
-        "imei", "app_id",
-        F.col("first_pt").alias("_f0"), F.col("last_pt").alias("_l0"), F.col("active_days").alias("_d0"),
-    )
-    joined = old.join(new, on=["imei", "app_id"], how="full_outer")
+    old = table.alias("o")
+    new = (pair_history(later_rows) if keep_null_devices else first_seen(later_rows)).alias("n")
+    joined = old.join(new, _pair_match("o", "n"), how="full_outer")
     return joined.select(
-        "imei", "app_id",
-        F.coalesce("_f0", "first_pt").alias("first_pt"),
-        F.coalesce("last_pt", "_l0").alias("last_pt"),
-        (F.coalesce("_d0", F.lit(0)) + F.coalesce("active_days", F.lit(0))).cast("bigint").alias("active_days"),
+        F.coalesce("o.imei", "n.imei").alias("imei"),
+        F.coalesce("o.app_id", "n.app_id").alias("app_id"),
+        F.coalesce("o.first_pt", "n.first_pt").alias("first_pt"),
+        F.coalesce("n.last_pt", "o.last_pt").alias("last_pt"),
+        (F.coalesce("o.active_days", F.lit(0)) + F.coalesce("n.active_days", F.lit(0))).cast("bigint")
+        .alias("active_days"),
+    )
+
+
+def reports_from_history(history: DataFrame, rows: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
+    """The per-app and overall reports of ``day`` from the pair history of earlier days and the day's rows.
+
+    Only the report day's rows and one row per known pair are read, instead of every earlier row;
+    the results equal :func:`app_day_report` and :func:`day_report`.
+    """
+    today = rows.where(F.col("pt") == F.lit(day)).select("app_id", "imei").distinct().alias("t")
+    known = history.select("app_id", "imei").alias("k")
+    new_pairs = today.join(known, _pair_match("t", "k"), how="left_anti")
+    active = today.groupBy("app_id").agg(F.count("imei").alias("active_user_count"))
+    new = new_pairs.groupBy("app_id").agg(F.count("imei").alias("new_user_count"))
+    apps = active.join(new, on="app_id", how="left").select(
+        "app_id", "new_user_count", "active_user_count", F.lit(day).alias("pt"),
     )
+    devices = today.where(F.col("imei").isNotNull()).select("imei").distinct()
+    seen = history.where(F.col("imei").isNotNull()).select("imei").distinct().withColumn("_seen", F.lit(True))
+    marked = devices.join(seen, on="imei", how="left")
+    overall = marked.agg(
+        F.count(F.when(F.col("_seen").isNull(), F.col("imei"))).alias("new_user_count"),
+        F.count("imei").alias("active_user_count"),
+    ).select("new_user_count", "active_user_count", F.lit(day).alias("pt"))
+    return apps, overall
 
 
 def rolling_active(rows: DataFrame, days: int = 7) -> DataFrame:

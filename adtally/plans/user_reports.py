@@ -6,6 +6,8 @@ written, not even a zero row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from adtally.plans.common import (
 )
 from adtally.schema import APP_REPORT_KEY, DAY_REPORT_KEY, REPORT_MEASURES
 from adtally.session import work_dir
+from adtally.sinks import files
 from adtally.sinks.archive import start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.sources.archive import read_archive
@@ -193,3 +196,29 @@ def user_reports_with_log(spark: SparkSession, data_dir: str, day: str = LOG_REP
         "new_user_count", "active_user_count",
     )
     return apps.unionByName(overall)
+
+
+def incremental_user_reports(spark: SparkSession, data_dir: str, day: str = REPORT_DAY,
+                             root: str | None = None) -> DataFrame:
+    """The day's per-app and overall reports from a kept pair history, which the day then extends.
+
+    The history holds one row per (device, app) pair with its first and last day, versioned by the
+    last day it covers below ``root``. A missing history is built once from the archive before
+    ``day``; afterwards each day reads only its own archive partition and the history, never the
+    earlier rows. Results equal the daily reports read from the whole archive.
+    """
+    root = root or work_dir(spark, "pair_history")
+    rows = _rows(spark, data_dir)
+    if rows is None:
+        return empty(spark, "scope string, app_id string, pt string, new_user_count bigint, active_user_count bigint")
+    before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
+    history_path = f"{root}/through={before}"
+    if not files.exists(spark, history_path):
+        U.pair_history(rows.where(F.col("pt") < F.lit(day))).write.parquet(history_path)
+    history = spark.read.parquet(history_path)
+    apps, overall = U.reports_from_history(history, rows, day)
+    U.extend_first_seen(history, rows.where(F.col("pt") == F.lit(day)), keep_null_devices=True).write.mode("overwrite").parquet(
+        f"{root}/through={day}")
+    return apps.select(F.lit("app").alias("scope"), "app_id", "pt", "new_user_count", "active_user_count").unionByName(
+        overall.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("app_id"), "pt",
+                       "new_user_count", "active_user_count"))

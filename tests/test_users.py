@@ -113,3 +113,19 @@ def test_approx_active_by_app_within_tolerance(spark, folder, rows):
     assert got.keys() == exact.keys()
     for key, devices in exact.items():
         assert abs(got[key] - len(devices)) <= 0.05 * len(devices)
+
+
+def test_incremental_reports_equal_full_scans(spark, scratch, folder, rows):
+    first_day, second_day = "2024-02-14", "2024-02-15"
+    for day in (first_day, second_day):
+        got = {(r["scope"], r["app_id"]): (r["new_user_count"], r["active_user_count"])
+               for r in P.incremental_user_reports(spark, folder, day, root=scratch).collect()}
+        want = {("app", r["app_id"]): (r["new_user_count"], r["active_user_count"])
+                for r in U.app_day_report(rows, day).collect()}
+        overall = U.day_report(rows, day).collect()[0]
+        want[("all", None)] = (overall["new_user_count"], overall["active_user_count"])
+        assert got == want
+    # The second day extended the history written by the first instead of rebuilding it.
+    extended = spark.read.parquet(f"{scratch}/through={second_day}")
+    full = U.pair_history(rows.where(F.col("pt") <= second_day))
+    assert sorted(map(tuple, extended.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
