@@ -35,13 +35,17 @@ def day_spread(rows: DataFrame, files_per_day: int) -> DataFrame:
     return rows.repartition(F.col("pt"), salt)
 
 
-def backfill_archive(rows: DataFrame, out: str, files_per_day: int = 8) -> None:
+def backfill_archive(rows: DataFrame, out: str, files_per_day: int | None = None) -> None:
     """Batch-write archive rows into a folder of their own, replacing only the days written.
 
-    Run it again and the same days are rewritten with the same rows. Keep it apart from the
-    streaming archive, whose readers see only files its commit log lists.
+    By default each input task writes the days it holds, with no shuffle: the log arrives in time
+    order, so a task holds few days, and late stragglers are left to compaction. ``files_per_day``
+    instead shuffles the rows into that many files per day. Run it again and the same days are
+    rewritten with the same rows. Keep it apart from the streaming archive, whose readers see only
+    files its commit log lists.
     """
-    (day_spread(rows, files_per_day).write.mode("overwrite")
+    spread = rows if files_per_day is None else day_spread(rows, files_per_day)
+    (spread.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(out))
 
 

@@ -155,3 +155,36 @@ def test_table_compaction_switches_days_in_the_catalog(spark, scratch, sample):
     assert collections.Counter(map(tuple, after.collect())) == before
     assert spark.table(table).count() == rows.count()
     assert spark.table(table).inputFiles().__len__() < spark.read.parquet(out).inputFiles().__len__()
+
+
+def test_live_devices_resume_across_restarts(spark, scratch, sample):
+    from adtally.sinks.keyed_table import KeyedTable
+    from adtally.streaming.monitors import live_devices, start_live_devices
+
+    messages = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(sample, "adlog_messages.parquet"))
+    ordered = messages.orderBy("msg_offset").collect()
+    half = len(ordered) // 2
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(ordered[:half], LOG_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
+    table = KeyedTable(spark, f"{scratch}/estimates", ("app_id", "pt"), ("active_devices_est",))
+
+    def run():
+        query = start_live_devices(live_devices(stream_log_files(spark, f"{landing}/*")), table, f"{scratch}/ck", NOW)
+        run_to_end(query)
+
+    run()
+    spark.createDataFrame(ordered[half:], LOG_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
+    run()
+    resumed = {(r["app_id"], r["pt"]): r["active_devices_est"] for r in table.read().collect()}
+    once = {(r["app_id"], r["pt"]): int(r["active_devices_est"]) for r in S.live_active_devices(spark, sample).collect()}
+    assert resumed == once
+
+
+def test_watermarked_counters_reject_far_future_days(spark, sample):
+    from adtally.plans import counter_tables as C
+
+    got = C.watermarked_counters(spark, sample)
+    assert got.where(F.col("pt") > "2024-03-31").count() == 0
+    plain = {tuple(r[:7]): tuple(r[7:]) for r in C.ad_counters(spark, sample).where(F.col("pt") <= "2024-03-31").collect()}
+    guarded = {tuple(r[:7]): tuple(r[7:]) for r in got.collect()}
+    assert guarded == plain
