@@ -27,7 +27,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_log(spark, table_path(data_dir, LOG))
+    return read_log(spark, table_path(data_dir, LOG), spark.sparkContext.defaultParallelism)
 
 
 def log_stream(spark: SparkSession, data_dir: str, starting_offset: int | None = None,
