@@ -33,11 +33,13 @@ def stream_log_files(
     file_pattern: str | None = None,
     starting_offset: int | None = None,
     files_per_trigger: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """The log as a stream of Parquet files landing in ``folder``.
 
     ``file_pattern`` keeps only matching file names; ``starting_offset`` skips messages before that
-    log position; ``files_per_trigger`` bounds the files taken per micro-batch.
+    log position; ``files_per_trigger`` bounds the files taken per micro-batch; ``spread`` shares
+    each micro-batch over that many tasks before decoding, for logs landing in few large files.
     """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if file_pattern:
@@ -47,6 +49,8 @@ def stream_log_files(
     stream = reader.parquet(folder)
     if starting_offset is not None:
         stream = stream.where(F.col("msg_offset") >= F.lit(starting_offset))
+    if spread:
+        stream = stream.repartition(spread)
     return stream
 
 
