@@ -54,7 +54,7 @@ def compact_archive_table(spark: SparkSession, table: str, days, new_root: str,
     return spark.table(table).where(F.col("pt").isin(list(days)))
 
 
-def preview_events(spark: SparkSession, data_dir: str, rows_per_batch: int | None = 20,
+def preview_events(spark: SparkSession, data_dir: str, rows_per_batch: int = 20,
                    capture: str | None = None) -> DataFrame:
     """Print decoded messages as they arrive; the printed batches are also kept at ``capture``."""
     root = work_dir(spark, "preview_events")

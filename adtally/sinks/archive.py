@@ -55,6 +55,8 @@ def compact_days(spark: SparkSession, archive: str, days, files_per_day: int = 1
     Each day is first written complete into a staging folder; then its old folder is moved aside
     and the new one moved in, both single folder renames, so a day is replaced as a whole and never
     holds old and new files together. A reader that lists the day between the two renames misses it.
+    The old files are kept below ``_retired_<run>`` in the archive folder, for their owner to remove
+    once no reader holds them; readers skip folders whose names start with an underscore.
     """
     archive = archive.rstrip("/")
     run = uuid.uuid4().hex
@@ -72,7 +74,6 @@ def compact_days(spark: SparkSession, archive: str, days, files_per_day: int = 1
             files.rename(spark, old_part, f"{retired}/pt={day}")
         files.rename(spark, new_part, old_part)
     files.remove_own(spark, staging)
-    files.remove_own(spark, retired)
 
 
 _DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")

@@ -13,22 +13,23 @@ from adtally.functions.times import day_window_label, plain_time
 from adtally.operators.events import timed_events
 
 
-def printer(rows_per_batch: int | None = 20, truncate: bool = True, capture: str | None = None, mode: str = "append"):
-    """A foreachBatch function that prints each batch, and with ``capture`` also writes it as Parquet.
+def printer(rows_per_batch: int = 20, truncate: bool = True, capture: str | None = None, mode: str = "append"):
+    """A foreachBatch function that prints up to ``rows_per_batch`` rows of each batch, and with
+    ``capture`` also writes the whole batch as Parquet from the executors.
 
-    ``rows_per_batch=None`` prints every row. In complete mode the capture holds the latest full table.
+    Only the printed rows reach the driver. In complete mode the capture holds the latest full table.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch: {batch_id}")
-        batch.show(n=rows_per_batch if rows_per_batch is not None else batch.count(), truncate=truncate)
+        batch.show(n=rows_per_batch, truncate=truncate)
         if capture:
             batch.write.mode("append" if mode == "append" else "overwrite").parquet(capture)
 
     return show
 
 
-def start_preview(rows: DataFrame, checkpoint: str, rows_per_batch: int | None = 20,
+def start_preview(rows: DataFrame, checkpoint: str, rows_per_batch: int = 20,
                   capture: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Print new decoded rows of each batch; nothing is deduplicated or filtered."""
     writer = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
