@@ -15,7 +15,7 @@ from adtally.plans.common import AVAILABLE_NOW, COUNTER_ROWS, archive_batch, log
 from adtally.schema import (
     ALL_ADS_TABLE, APK_TABLE, COUNTER_KEY, COUNTER_TABLES, DIMENSIONS, GS_TABLE, LINK_TABLE, MEASURES,
 )
-from adtally.session import work_dir
+from adtally.session import catalog_name, work_dir
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.streaming.counters import running_totals, start_counters, watermarked_totals
 
@@ -24,8 +24,13 @@ AS_OF = "2024-03-30"
 
 
 def counter_tables(spark: SparkSession, data_dir: str, targets, root: str) -> KeyedTable:
-    """The counter tables below ``root`` as one keyed dataset, first filled with the current rows of ``targets``."""
-    keyed = KeyedTable(spark, f"{root}/counter_tables", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"))
+    """The counter tables below ``root`` as one keyed dataset, first filled with the current rows of ``targets``.
+
+    The dataset is registered in the catalog under a name made from ``root``, so every merge
+    switches whole partitions.
+    """
+    keyed = KeyedTable(spark, f"{root}/counter_tables", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"),
+                       table=catalog_name("counters", root))
     if not keyed.exists():
         current = table(spark, data_dir, COUNTER_ROWS)
         keyed.create(current.where(F.col("target").isin(*targets)))

@@ -18,7 +18,7 @@ from adtally.plans.common import (
     APP_REPORT, AVAILABLE_NOW, DAY_REPORT, archive_batch, archive_if_exists, empty, log_stream, run_to_end, table,
 )
 from adtally.schema import APP_REPORT_KEY, DAY_REPORT_KEY, REPORT_MEASURES
-from adtally.session import work_dir
+from adtally.session import catalog_name, work_dir
 from adtally.sinks import files
 from adtally.sinks.archive import start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
@@ -133,8 +133,10 @@ def user_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
     """The per-app and the overall report tables below ``root``."""
     return (
-        KeyedTable(spark, f"{root}/{APP_REPORT}", APP_REPORT_KEY, REPORT_MEASURES),
-        KeyedTable(spark, f"{root}/{DAY_REPORT}", DAY_REPORT_KEY, REPORT_MEASURES),
+        KeyedTable(spark, f"{root}/{APP_REPORT}", APP_REPORT_KEY, REPORT_MEASURES,
+                   table=catalog_name(APP_REPORT, root)),
+        KeyedTable(spark, f"{root}/{DAY_REPORT}", DAY_REPORT_KEY, REPORT_MEASURES,
+                   table=catalog_name(DAY_REPORT, root)),
     )
 
 

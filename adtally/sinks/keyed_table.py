@@ -7,10 +7,17 @@ harmless. Only the partitions an update touches are read and rewritten.
 Several tables can share one dataset by leading the partition columns with a table name: the four
 counter tables live below ``target=<table>/pt=<day>/``, so one merge job serves them all and each
 ``target=`` folder reads on its own as a day-partitioned table.
+
+Registered under a catalog name, a table commits each merged partition by writing it to a new
+folder and pointing the partition there, one catalog change per partition: readers through the
+table see a partition's old rows or its new ones, and a job that dies half-way leaves every
+partition whole, so running the batch again completes it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +29,17 @@ from adtally.sinks import files
 class KeyedTable:
     """A Parquet table with non-null string keys and nullable bigint measures.
 
-    ``partition`` names the partition column or columns, all part of the key. One writer at a
-    time; readers that list a partition while its files are swapped may briefly miss it.
+    ``partition`` names the partition column or columns, all part of the key; their values name
+    folders, so they should be plain texts such as table names and days. One writer at a time.
+    Without ``table``, partitions are replaced in place and readers listing the folder while a
+    partition's files are swapped may briefly miss it. With ``table``, the table is registered in
+    the catalog under that name and must be read through it: merges switch partition locations.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key, measures, partition="pt", files_per_partition: int = 1):
+    def __init__(self, spark: SparkSession, path: str, key, measures, partition="pt", files_per_partition: int = 1,
+                 table: str | None = None):
         self.partitions = (partition,) if isinstance(partition, str) else tuple(partition)
+        self.table = table
         if not set(self.partitions) <= set(key):
             raise ValueError("partition columns must be part of the key")
         self.spark = spark
@@ -45,25 +57,41 @@ class KeyedTable:
         return list(self.key) + list(self.measures)
 
     def exists(self) -> bool:
+        if self.table:
+            return self.spark.catalog.tableExists(self.table)
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The table's rows, in key-then-measures column order."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
+        if self.table:
+            return self.spark.table(self._quoted()).select(*self.columns)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, path: str | None = None) -> None:
         parts = [F.col(c) for c in self.partitions]
         if self.files_per_partition > 1:
             parts.append(F.abs(F.xxhash64(*self.key)) % self.files_per_partition)
         (rows.select(*self.columns).repartition(*parts).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partitions).parquet(self.path))
+         .partitionBy(*self.partitions).parquet(path or self.path))
+
+    def _quoted(self) -> str:
+        return ".".join(f"`{part}`" for part in self.table.split("."))
+
+    def _spec(self, values) -> str:
+        return ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(self.partitions, values))
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first contents; the folder must not exist yet."""
         self._write(rows.select(*self.columns), "errorifexists")
+        if self.table:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            parts = ", ".join(f"`{c}`" for c in self.partitions)
+            self.spark.sql(f"CREATE TABLE {self._quoted()} ({columns}) USING parquet "
+                           f"PARTITIONED BY ({parts}) LOCATION {_literal(self.path)}")
+            self.spark.sql(f"MSCK REPAIR TABLE {self._quoted()}")
 
     def _folder(self, values) -> str:
         return self.path + "".join(f"/{c}={v}" for c, v in zip(self.partitions, values))
@@ -71,8 +99,9 @@ class KeyedTable:
     def merge(self, updates: DataFrame) -> None:
         """Set the measures the update rows carry; see the module notes for the rules.
 
-        Only the folders of the touched partitions are read. They are rewritten by a dynamic
-        partition overwrite, which swaps a partition's files in only after every task has read them.
+        Only the touched partitions are read. Without a catalog name they are rewritten by a dynamic
+        partition overwrite, which swaps a partition's files in only after every task has read them;
+        with one, each is written to a new folder and switched in the catalog.
         """
         updates = updates.select(*self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures]).persist()
         try:
@@ -83,6 +112,9 @@ class KeyedTable:
             if not self.exists():
                 self.create(updates)
                 return
+            if self.table:
+                self._merge_in_catalog(updates, touched)
+                return
             folders = [f for f in map(self._folder, touched) if files.exists(self.spark, f)]
             if folders:
                 current = (self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -92,3 +124,27 @@ class KeyedTable:
             self._write(set_measures(current, updates, self.key, self.measures), "overwrite")
         finally:
             updates.unpersist()
+
+    def _merge_in_catalog(self, updates: DataFrame, touched) -> None:
+        """Write the merged partitions to a new folder, then point each partition at its new files."""
+        wanted = None
+        for values in touched:
+            match = None
+            for c, v in zip(self.partitions, values):
+                cond = F.col(c) == F.lit(v)
+                match = cond if match is None else match & cond
+            wanted = match if wanted is None else wanted | match
+        current = self.read().where(wanted)
+        version = f"{self.path}/_v{uuid.uuid4().hex}"
+        self._write(set_measures(current, updates, self.key, self.measures), "errorifexists", version)
+        for values in touched:
+            folder = version + "".join(f"/{c}={v}" for c, v in zip(self.partitions, values))
+            spec = self._spec(values)
+            self.spark.sql(f"ALTER TABLE {self._quoted()} ADD IF NOT EXISTS PARTITION ({spec}) "
+                           f"LOCATION {_literal(folder)}")
+            self.spark.sql(f"ALTER TABLE {self._quoted()} PARTITION ({spec}) SET LOCATION {_literal(folder)}")
+
+
+def _literal(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -229,3 +229,18 @@ def test_sink_error_fails_the_batch(spark, scratch):
                            trigger={"availableNow": True})
     with pytest.raises(Exception):
         run_to_end(query)
+
+
+def test_catalog_merge_switches_whole_partitions(spark, scratch):
+    name = "keyed_" + os.path.basename(scratch).replace("-", "_")
+    table = KeyedTable(spark, f"{scratch}/t", ("k", "pt"), ("a", "b"), table=name)
+    table.create(spark.createDataFrame([("x", "d1", 1, 7), ("z", "d2", 3, 3)], "k string, pt string, a bigint, b bigint"))
+    update = spark.createDataFrame([("x", "d1", 5), ("y", "d1", 2), ("w", "d3", 9)], "k string, pt string, a bigint")
+    update = update.withColumn("b", F.lit(None).cast("bigint"))
+    for _ in range(2):
+        table.merge(update)
+        assert sorted(map(tuple, table.read().collect())) == [
+            ("w", "d3", 9, None), ("x", "d1", 5, 7), ("y", "d1", 2, None), ("z", "d2", 3, 3)]
+    # The first contents stay in place; the catalog points the changed days at new folders.
+    first = spark.read.parquet(f"{scratch}/t").where(F.col("pt") == "d1").collect()
+    assert sorted(map(tuple, first)) == [("x", 1, 7, "d1")]

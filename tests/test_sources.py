@@ -42,6 +42,7 @@ def test_stream_starts_at_the_chosen_offset(spark, scratch):
 
 
 def test_kafka_options():
+    # Made-up broker addresses and topic for the test.
     options = kafka_options("b1:9092,b2:9092", "ad_events", '{"ad_events":{"0":42}}', True, {"maxOffsetsPerTrigger": 1000})
     assert options == {
         "kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "ad_events",
