@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adtally.functions.times import use_utc
 from adtally.operators.events import archive_rows
 from adtally.plans.common import AVAILABLE_NOW, log_batch, log_stream, run_to_end
-from adtally.session import work_dir
+from adtally.session import catalog_name, work_dir
 from adtally.sinks.archive import backfill_archive, compact_days, compact_table_days, start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.sources.archive import read_archive
@@ -76,7 +76,8 @@ def zone_daily_counts(spark: SparkSession, data_dir: str, capture: str | None =
 def live_active_devices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live estimated distinct devices per app and day, set in a keyed table batch by batch."""
     root = root or work_dir(spark, "live_active_devices")
-    estimates = KeyedTable(spark, f"{root}/estimates", ("app_id", "pt"), ("active_devices_est",))
+    estimates = KeyedTable(spark, f"{root}/estimates", ("app_id", "pt"), ("active_devices_est",),
+                           table=catalog_name("live_devices", root))
     run_to_end(start_live_devices(live_devices(log_stream(spark, data_dir)), estimates, f"{root}/_checkpoint",
                                   AVAILABLE_NOW))
     est = estimates.read()
