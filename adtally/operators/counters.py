@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.labels import counted, known_event, null_label
-from adtally.functions.times import shift_day
 from adtally.schema import (
     ALL_ADS_TABLE, APK_TABLE, COUNTER_KEY, DIMENSIONS, EVENT_CODES, GS_TABLE, LINK_TABLE, MEASURES,
 )
@@ -63,9 +62,13 @@ def wide_counts(events: DataFrame, key=COUNTER_KEY) -> DataFrame:
     return events.groupBy(*key).agg(*[code_total(code).alias(m) for code, m in zip(EVENT_CODES, MEASURES)])
 
 
-def fresh_days(rows: DataFrame, as_of: str) -> DataFrame:
-    """Rows the live counters publish: days from the one before ``as_of`` onwards, future days included."""
-    return rows.where(F.col("pt") >= shift_day(as_of, -1))
+def fresh_days(rows: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Rows the live counters publish: days from the one before ``as_of`` onwards, future days included.
+
+    Without ``as_of`` the current UTC day is used, read again each time the rows are computed.
+    """
+    today = F.lit(as_of).cast("date") if as_of else F.current_date()
+    return rows.where(F.to_date("pt") >= F.date_sub(today, 1))
 
 
 def route(rows: DataFrame, routes: dict | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import day_window_label
 from adtally.operators.counters import (
-    code_total, counter_events, route, table_by_ad_type,
+    code_total, counter_events, fresh_days, route, table_by_ad_type,
 )
 from adtally.operators.events import timed_events
 from adtally.schema import DIMENSIONS, EVENT_CODES, MEASURES
@@ -41,11 +41,6 @@ def watermarked_totals(log: DataFrame, as_of: str, delay: str = "2 days") -> Dat
     return windows.select(*DIMENSIONS, day_window_label(F.col("_day")).alias("pt"), *MEASURES)
 
 
-def _fresh(rows: DataFrame, as_of: str | None) -> DataFrame:
-    start = F.date_sub(F.lit(as_of).cast("date") if as_of else F.current_date(), 1)
-    return rows.where(F.to_date("pt") >= start)
-
-
 def counter_publisher(table, as_of: str | None = None, routes: dict | None = None, by_ad_type: bool = False):
     """A foreachBatch function that publishes fresh totals into the counter tables of one keyed dataset.
 
@@ -56,7 +51,7 @@ def counter_publisher(table, as_of: str | None = None, routes: dict | None = Non
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = _fresh(batch, as_of)
+        fresh = fresh_days(batch, as_of)
         table.merge(table_by_ad_type(fresh) if by_ad_type else route(fresh, routes))
 
     return publish
