@@ -17,7 +17,7 @@ from adtally.schema import (
 )
 from adtally.session import catalog_name, work_dir
 from adtally.sinks.keyed_table import KeyedTable
-from adtally.streaming.counters import running_totals, start_counters, watermarked_totals
+from adtally.streaming.counters import running_totals, start_counters, state_by_day, watermarked_totals
 
 # The day the live counters treat as today unless another is given; they publish it and the day before.
 AS_OF = "2024-03-30"
@@ -83,6 +83,13 @@ def routed_counters(spark: SparkSession, data_dir: str, as_of: str = AS_OF, star
                  starting_offset=starting_offset, root=root, with_names=True)
 
 
+def counter_state_size(spark: SparkSession, data_dir: str, as_of: str = AS_OF, root: str | None = None) -> DataFrame:
+    """Run the all-ads live counters over the log, then report the state they keep per event day."""
+    root = root or work_dir(spark, "counter_state_size")
+    ad_counters(spark, data_dir, as_of=as_of, root=root)
+    return state_by_day(spark, f"{root}/_checkpoint", as_of)
+
+
 def watermarked_counters(spark: SparkSession, data_dir: str, as_of: str = AS_OF, delay: str = "2 days",
                          root: str | None = None) -> DataFrame:
     """Opt-in live all-ads counters with bounded state: a two-day event-time watermark, and a guard

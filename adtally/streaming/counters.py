@@ -71,3 +71,22 @@ def start_counters(
               .option("checkpointLocation", checkpoint)
               .foreachBatch(counter_publisher(table, as_of, routes, by_ad_type)))
     return writer.trigger(**(trigger or {"processingTime": "15 seconds"})).start()
+
+
+def state_by_day(spark, checkpoint: str, as_of: str | None = None) -> DataFrame:
+    """Live counter state per event day, read from a running-totals checkpoint.
+
+    One row per day held in state: the keys kept for it, the state partitions they sit in, and
+    whether the day is still published. Days no longer published hold state that only a watermark
+    would release, which is what this measures before a long run.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    per_day = state.groupBy(F.col("key.pt").alias("pt")).agg(
+        F.count(F.lit(1)).alias("state_rows"),
+        F.count_distinct("partition_id").alias("state_partitions"),
+    )
+    today = F.lit(as_of).cast("date") if as_of else F.current_date()
+    return per_day.select(
+        "pt", "state_rows", "state_partitions",
+        (F.to_date("pt") >= F.date_sub(today, 1)).alias("published"),
+    )

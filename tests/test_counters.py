@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import json
 import os
@@ -244,3 +245,11 @@ def test_catalog_merge_switches_whole_partitions(spark, scratch):
     # The first contents stay in place; the catalog points the changed days at new folders.
     first = spark.read.parquet(f"{scratch}/t").where(F.col("pt") == "d1").collect()
     assert sorted(map(tuple, first)) == [("x", 1, 7, "d1")]
+
+
+def test_counter_state_holds_every_counted_key(spark, folder):
+    got = {r["pt"]: (r["state_rows"], r["published"]) for r in P.counter_state_size(spark, folder).collect()}
+    keys = collections.Counter(key[-1] for key in brute.wide_counts(
+        brute.load_log(os.path.join(folder, "adlog_messages.parquet"))))
+    assert {pt: rows for pt, (rows, _) in got.items()} == dict(keys)
+    assert all(published == (pt >= "2024-03-29") for pt, (_, published) in got.items())
