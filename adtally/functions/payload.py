@@ -74,10 +74,10 @@ def decode_typed(df, schema: T.StructType, value_col: str = "value", keep=()):
     A long or int field is filled only from a JSON integer in range; anything else in it, such as a
     quoted number, gives null there and leaves the other fields as they are.
     """
-    text = payload_text(F.col(value_col))
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    staged = df.select(*keep, parsed.alias("_t"), is_json_object(F.col(value_col)).alias("_ok"))
+    value = F.col(value_col)
+    parsed = F.from_json(payload_text(value), schema, {"mode": "PERMISSIVE"})
+    staged = df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_typed"), is_json_object(value).alias("_object")))))
     return staged.select(
         *[F.col(c) for c in keep],
-        *[F.when(F.col("_ok"), F.col("_t")[f.name]).alias(f.name) for f in schema.fields],
+        *[F.when(F.col("_object"), F.col("_typed")[f.name]).alias(f.name) for f in schema.fields],
     )
