@@ -24,17 +24,15 @@ AS_OF = "2024-03-30"
 
 
 def counter_tables(spark: SparkSession, data_dir: str, targets, root: str) -> KeyedTable:
-    """The counter tables below ``root`` as one keyed dataset, first filled with the current rows of ``targets``.
+    """The counter tables below ``root`` as one keyed dataset, starting from the current rows of ``targets``.
 
-    The dataset is registered in the catalog under a name made from ``root``, so every merge
-    switches whole partitions.
+    The current rows are the dataset's base: a partition is written below ``root`` only when a
+    merge first touches it. The dataset is registered in the catalog under a name made from
+    ``root``, so every merge switches whole partitions.
     """
-    keyed = KeyedTable(spark, f"{root}/counter_tables", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"),
-                       table=catalog_name("counters", root))
-    if not keyed.exists():
-        current = table(spark, data_dir, COUNTER_ROWS)
-        keyed.create(current.where(F.col("target").isin(*targets)))
-    return keyed
+    current = table(spark, data_dir, COUNTER_ROWS).where(F.col("target").isin(*targets))
+    return KeyedTable(spark, f"{root}/counter_tables", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"),
+                      table=catalog_name("counters", root), base=current)
 
 
 def read_counter_tables(keyed: KeyedTable, targets, with_names: bool) -> DataFrame:

@@ -130,13 +130,14 @@ def user_report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.report_violations(table(spark, data_dir, APP_REPORT), table(spark, data_dir, DAY_REPORT))
 
 
-def report_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
-    """The per-app and the overall report tables below ``root``."""
+def report_tables(spark: SparkSession, root: str, app_base: DataFrame | None = None,
+                  day_base: DataFrame | None = None) -> tuple[KeyedTable, KeyedTable]:
+    """The per-app and the overall report tables below ``root``, starting from the given bases."""
     return (
         KeyedTable(spark, f"{root}/{APP_REPORT}", APP_REPORT_KEY, REPORT_MEASURES,
-                   table=catalog_name(APP_REPORT, root)),
+                   table=catalog_name(APP_REPORT, root), base=app_base),
         KeyedTable(spark, f"{root}/{DAY_REPORT}", DAY_REPORT_KEY, REPORT_MEASURES,
-                   table=catalog_name(DAY_REPORT, root)),
+                   table=catalog_name(DAY_REPORT, root), base=day_base),
     )
 
 
@@ -157,15 +158,13 @@ def read_reports(app_table: KeyedTable, day_table: KeyedTable) -> DataFrame:
 def publish_user_reports(spark: SparkSession, data_dir: str, day: str = REPORT_DAY, root: str | None = None) -> DataFrame:
     """The daily user report job: compute the day's figures and merge them into both report tables.
 
-    The tables start from the published reports of the data folder, copied below ``root``.
-    Running it again leaves the tables as they are.
+    The tables start from the published reports of the data folder; merged days are written below
+    ``root``. Running it again leaves the tables as they are.
     """
     root = root or work_dir(spark, "user_reports")
-    app_table, day_table = report_tables(spark, root)
-    if not app_table.exists():
-        app_table.create(table(spark, data_dir, APP_REPORT).distinct())
-    if not day_table.exists():
-        day_table.create(table(spark, data_dir, DAY_REPORT))
+    app_table, day_table = report_tables(
+        spark, root, table(spark, data_dir, APP_REPORT).distinct(), table(spark, data_dir, DAY_REPORT),
+    )
     rows = _rows(spark, data_dir)
     if rows is not None:
         publish_reports(rows, day, app_table, day_table)

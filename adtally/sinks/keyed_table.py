@@ -8,6 +8,10 @@ Several tables can share one dataset by leading the partition columns with a tab
 counter tables live below ``target=<table>/pt=<day>/``, so one merge job serves them all and each
 ``target=`` folder reads on its own as a day-partitioned table.
 
+A table can start from a base snapshot, such as the rows a database table holds today: partitions
+no merge has touched are read from the base, and a partition is written out only when a merge first
+touches it, so starting from a large snapshot copies nothing.
+
 Registered under a catalog name, a table commits each merged partition by writing it to a new
 folder and pointing the partition there, one catalog change per partition: readers through the
 table see a partition's old rows or its new ones, and a job that dies half-way leaves every
@@ -17,8 +21,9 @@ partition whole, so running the batch again completes it.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,16 +35,16 @@ class KeyedTable:
     """A Parquet table with non-null string keys and nullable bigint measures.
 
     ``partition`` names the partition column or columns, all part of the key; their values name
-    folders, so they should be plain texts such as table names and days. One writer at a time.
-    Without ``table``, partitions are replaced in place and readers listing the folder while a
-    partition's files are swapped may briefly miss it. With ``table``, the table is registered in
-    the catalog under that name and must be read through it: merges switch partition locations.
+    folders, so they should be plain texts such as table names and days. ``base`` is the snapshot
+    the table starts from. One writer at a time. Without ``table``, partitions are replaced in
+    place and readers listing the folder while a partition's files are swapped may briefly miss it.
+    With ``table``, the table is registered in the catalog under that name and must be read through
+    :meth:`read`: merges switch partition locations.
     """
 
     def __init__(self, spark: SparkSession, path: str, key, measures, partition="pt", files_per_partition: int = 1,
-                 table: str | None = None):
+                 table: str | None = None, base: DataFrame | None = None):
         self.partitions = (partition,) if isinstance(partition, str) else tuple(partition)
-        self.table = table
         if not set(self.partitions) <= set(key):
             raise ValueError("partition columns must be part of the key")
         self.spark = spark
@@ -47,28 +52,73 @@ class KeyedTable:
         self.key = tuple(key)
         self.measures = tuple(measures)
         self.files_per_partition = files_per_partition
+        self.table = table
         self.schema = T.StructType(
             [T.StructField(k, T.StringType()) for k in self.key]
             + [T.StructField(m, T.LongType()) for m in self.measures]
         )
+        self.base = None if base is None else base.select(
+            *self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures])
 
     @property
     def columns(self) -> list[str]:
         return list(self.key) + list(self.measures)
 
     def exists(self) -> bool:
+        """Whether any partition has been written."""
         if self.table:
             return self.spark.catalog.tableExists(self.table)
         return files.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The table's rows, in key-then-measures column order."""
+    def _stored(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
         if self.table:
             return self.spark.table(self._quoted()).select(*self.columns)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
+    def _stored_partitions(self) -> list[tuple]:
+        """Partition values written so far, from the catalog or the folder names; one entry per partition."""
+        if not self.exists():
+            return []
+        if self.table:
+            listed = self.spark.sql(f"SHOW PARTITIONS {self._quoted()}").collect()
+            return [tuple(unquote(part.split("=", 1)[1]) for part in r[0].split("/")) for r in listed]
+        found = [()]
+        for column in self.partitions:
+            found = [
+                values + (unquote(name.split("=", 1)[1]),)
+                for values in found
+                for name in files.list_dirs(self.spark, self._folder(values))
+                if name.startswith(f"{column}=")
+            ]
+        return found
+
+    def _marks(self, values) -> DataFrame:
+        fields = [T.StructField(c, T.StringType()) for c in self.partitions]
+        return self.spark.createDataFrame([tuple(v) for v in values], T.StructType(fields))
+
+    def _within(self, values) -> Column:
+        cond = F.lit(False)
+        for vals in values:
+            match = F.lit(True)
+            for c, v in zip(self.partitions, vals):
+                match = match & (F.col(c) == F.lit(v))
+            cond = cond | match
+        return cond
+
+    def read(self) -> DataFrame:
+        """The table's rows, in key-then-measures column order: written partitions, then the base."""
+        stored = self._stored()
+        if self.base is None:
+            return stored
+        present = self._stored_partitions()
+        if not present:
+            return self.base
+        # One row per written partition, a bounded list, so the anti join broadcasts it.
+        untouched = self.base.join(F.broadcast(self._marks(present)), on=list(self.partitions), how="left_anti")
+        return stored.unionByName(untouched.select(*self.columns))
+
     def _write(self, rows: DataFrame, mode: str, path: str | None = None) -> None:
         parts = [F.col(c) for c in self.partitions]
         if self.files_per_partition > 1:
@@ -83,15 +133,18 @@ class KeyedTable:
     def _spec(self, values) -> str:
         return ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(self.partitions, values))
 
+    def _register(self) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        parts = ", ".join(f"`{c}`" for c in self.partitions)
+        self.spark.sql(f"CREATE TABLE {self._quoted()} ({columns}) USING parquet "
+                       f"PARTITIONED BY ({parts}) LOCATION {_literal(self.path)}")
+        self.spark.sql(f"MSCK REPAIR TABLE {self._quoted()}")
+
     def create(self, rows: DataFrame) -> None:
         """Write the table's first contents; the folder must not exist yet."""
         self._write(rows.select(*self.columns), "errorifexists")
         if self.table:
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-            parts = ", ".join(f"`{c}`" for c in self.partitions)
-            self.spark.sql(f"CREATE TABLE {self._quoted()} ({columns}) USING parquet "
-                           f"PARTITIONED BY ({parts}) LOCATION {_literal(self.path)}")
-            self.spark.sql(f"MSCK REPAIR TABLE {self._quoted()}")
+            self._register()
 
     def _folder(self, values) -> str:
         return self.path + "".join(f"/{c}={v}" for c, v in zip(self.partitions, values))
@@ -99,9 +152,10 @@ class KeyedTable:
     def merge(self, updates: DataFrame) -> None:
         """Set the measures the update rows carry; see the module notes for the rules.
 
-        Only the touched partitions are read. Without a catalog name they are rewritten by a dynamic
-        partition overwrite, which swaps a partition's files in only after every task has read them;
-        with one, each is written to a new folder and switched in the catalog.
+        Only the touched partitions are read, from the written table or else from the base. Without
+        a catalog name they are rewritten by a dynamic partition overwrite, which swaps a partition's
+        files in only after every task has read them; with one, each is written to a new folder and
+        switched in the catalog.
         """
         updates = updates.select(*self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures]).persist()
         try:
@@ -109,34 +163,27 @@ class KeyedTable:
             touched = [tuple(r) for r in updates.select(*self.partitions).distinct().collect()]
             if not touched:
                 return
-            if not self.exists():
-                self.create(updates)
-                return
+            present = set(self._stored_partitions())
+            written = [v for v in touched if v in present]
+            fresh = [v for v in touched if v not in present]
+            current = self._stored().where(self._within(written)) if written else self.spark.createDataFrame([], self.schema)
+            if self.base is not None and fresh:
+                current = current.unionByName(self.base.where(self._within(fresh)))
+            merged = set_measures(current, updates, self.key, self.measures)
             if self.table:
-                self._merge_in_catalog(updates, touched)
-                return
-            folders = [f for f in map(self._folder, touched) if files.exists(self.spark, f)]
-            if folders:
-                current = (self.spark.read.schema(self.schema).option("basePath", self.path)
-                           .parquet(*folders).select(*self.columns))
+                self._commit_in_catalog(merged, touched)
             else:
-                current = self.spark.createDataFrame([], self.schema)
-            self._write(set_measures(current, updates, self.key, self.measures), "overwrite")
+                self._write(merged, "overwrite")
         finally:
             updates.unpersist()
 
-    def _merge_in_catalog(self, updates: DataFrame, touched) -> None:
+    def _commit_in_catalog(self, merged: DataFrame, touched) -> None:
         """Write the merged partitions to a new folder, then point each partition at its new files."""
-        wanted = None
-        for values in touched:
-            match = None
-            for c, v in zip(self.partitions, values):
-                cond = F.col(c) == F.lit(v)
-                match = cond if match is None else match & cond
-            wanted = match if wanted is None else wanted | match
-        current = self.read().where(wanted)
+        if not self.exists():
+            self._write(self.spark.createDataFrame([], self.schema), "errorifexists")
+            self._register()
         version = f"{self.path}/_v{uuid.uuid4().hex}"
-        self._write(set_measures(current, updates, self.key, self.measures), "errorifexists", version)
+        self._write(merged, "errorifexists", version)
         for values in touched:
             folder = version + "".join(f"/{c}={v}" for c, v in zip(self.partitions, values))
             spec = self._spec(values)

@@ -253,3 +253,22 @@ def test_counter_state_holds_every_counted_key(spark, folder):
         brute.load_log(os.path.join(folder, "adlog_messages.parquet"))))
     assert {pt: rows for pt, (rows, _) in got.items()} == dict(keys)
     assert all(published == (pt >= "2024-03-29") for pt, (_, published) in got.items())
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_base_snapshot_writes_only_touched_partitions(spark, scratch, in_catalog):
+    base = spark.createDataFrame(
+        [("t1", "x", "d1", 1, 7), ("t1", "y", "d2", 2, None), ("t2", "x", "d1", 3, 3)],
+        "target string, k string, pt string, a bigint, b bigint")
+    name = ("based_" + os.path.basename(scratch).replace("-", "_")) if in_catalog else None
+    table = KeyedTable(spark, f"{scratch}/t", ("target", "k", "pt"), ("a", "b"), ("target", "pt"), table=name, base=base)
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, base.collect()))
+    update = spark.createDataFrame([("t1", "x", "d1", 5), ("t1", "z", "d1", 4)], "target string, k string, pt string, a bigint")
+    update = update.withColumn("b", F.lit(None).cast("bigint"))
+    for _ in range(2):
+        table.merge(update)
+        assert sorted(map(tuple, table.read().collect()), key=repr) == sorted([
+            ("t1", "x", "d1", 5, 7), ("t1", "z", "d1", 4, None), ("t1", "y", "d2", 2, None), ("t2", "x", "d1", 3, 3),
+        ], key=repr)
+    written = sorted(os.listdir(f"{scratch.removeprefix('file:')}/t"))
+    assert [w for w in written if w.startswith("target=")] in ([], ["target=t1"])
