@@ -39,7 +39,9 @@ class KeyedTable:
     the table starts from. One writer at a time. Without ``table``, partitions are replaced in
     place and readers listing the folder while a partition's files are swapped may briefly miss it.
     With ``table``, the table is registered in the catalog under that name and must be read through
-    :meth:`read`: merges switch partition locations.
+    :meth:`read`: merges switch partition locations, so the catalog must keep its entries as long as
+    the table lives (a metastore, not a session's in-memory catalog, for jobs that restart), and
+    superseded partition folders stay until their owner removes them.
     """
 
     def __init__(self, spark: SparkSession, path: str, key, measures, partition="pt", files_per_partition: int = 1,
@@ -180,6 +182,11 @@ class KeyedTable:
     def _commit_in_catalog(self, merged: DataFrame, touched) -> None:
         """Write the merged partitions to a new folder, then point each partition at its new files."""
         if not self.exists():
+            if files.exists(self.spark, self.path):
+                # The partition locations live in the catalog; registering the folder anew would
+                # point partitions back at superseded files.
+                raise RuntimeError(f"{self.path} holds a keyed table whose catalog entry {self.table} is missing; "
+                                   "use a catalog that keeps table entries across applications")
             self._write(self.spark.createDataFrame([], self.schema), "errorifexists")
             self._register()
         version = f"{self.path}/_v{uuid.uuid4().hex}"
