@@ -272,3 +272,10 @@ def test_base_snapshot_writes_only_touched_partitions(spark, scratch, in_catalog
         ], key=repr)
     written = sorted(os.listdir(f"{scratch.removeprefix('file:')}/t"))
     assert [w for w in written if w.startswith("target=")] in ([], ["target=t1"])
+
+
+def test_live_counters_rerun_on_same_root_changes_nothing(spark, scratch):
+    folder = data_dir("sf0.01")
+    first = table_dict(P.routed_counters(spark, folder, root=scratch).where(F.col("target") == "data_gs_mid_count"))
+    again = table_dict(P.routed_counters(spark, folder, root=scratch).where(F.col("target") == "data_gs_mid_count"))
+    assert again == first == expected_table(folder, "data_gs_mid_count", lambda f: f.get("data_source") == "gs")
