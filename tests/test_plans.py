@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from conftest import data_dir
 from adtally.plans import counter_tables as C
 from adtally.plans import log_reports as L
@@ -11,7 +14,10 @@ from adtally.streaming.counters import running_totals
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue().split("== Physical Plan ==", 1)[1]
 
 
 def test_log_jobs_parse_each_payload_once(spark):
