@@ -61,7 +61,8 @@ def preview_events(spark: SparkSession, data_dir: str, rows_per_batch: int = 20,
     capture = capture or f"{root}/printed"
     run_to_end(start_preview(archive_rows(log_stream(spark, data_dir)), f"{root}/_checkpoint", rows_per_batch,
                              capture, AVAILABLE_NOW))
-    return spark.read.schema(archive_rows(log_batch(spark, data_dir)).schema).parquet(capture)
+    return (spark.read.schema(archive_rows(log_batch(spark, data_dir)).schema)
+            .option("recursiveFileLookup", "true").parquet(capture))
 
 
 def zone_daily_counts(spark: SparkSession, data_dir: str, capture: str | None = None) -> DataFrame:

@@ -17,14 +17,17 @@ def printer(rows_per_batch: int = 20, truncate: bool = True, capture: str | None
     """A foreachBatch function that prints up to ``rows_per_batch`` rows of each batch, and with
     ``capture`` also writes the whole batch as Parquet from the executors.
 
-    Only the printed rows reach the driver. In complete mode the capture holds the latest full table.
+    Only the printed rows reach the driver. In append mode each batch is kept in a folder named
+    after its batch id, so a batch that runs again replaces its own rows (read the capture with
+    ``recursiveFileLookup``); in complete mode the capture holds the latest full table.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch: {batch_id}")
         batch.show(n=rows_per_batch, truncate=truncate)
         if capture:
-            batch.write.mode("append" if mode == "append" else "overwrite").parquet(capture)
+            target = f"{capture}/batch-{batch_id}" if mode == "append" else capture
+            batch.write.mode("overwrite").parquet(target)
 
     return show
 
