@@ -27,14 +27,16 @@ def running_totals(log: DataFrame, rule: Column | None = None) -> DataFrame:
     return events.groupBy(*DIMENSIONS, "pt").agg(*[code_total(c).alias(m) for c, m in zip(EVENT_CODES, MEASURES)])
 
 
-def watermarked_totals(log: DataFrame, as_of: str, delay: str = "2 days") -> DataFrame:
+def watermarked_totals(log: DataFrame, as_of: str | None = None, delay: str = "2 days") -> DataFrame:
     """Running totals whose state is dropped once the event-time watermark passes their day.
 
     Events dated after the day following ``as_of`` are rejected first: one far-future event would
-    otherwise move the watermark past every current day.
+    otherwise move the watermark past every current day. Without ``as_of`` the guard follows the
+    current UTC day, which Spark reads anew for each micro-batch.
     """
     events = counter_events(timed_events(log))
-    guarded = events.where(F.to_date("event_time") <= F.date_add(F.lit(as_of).cast("date"), 1))
+    today = F.lit(as_of).cast("date") if as_of else F.current_date()
+    guarded = events.where(F.to_date("event_time") <= F.date_add(today, 1))
     windows = guarded.withWatermark("event_time", delay).groupBy(
         F.window("event_time", "1 day").alias("_day"), *DIMENSIONS,
     ).agg(*[code_total(c).alias(m) for c, m in zip(EVENT_CODES, MEASURES)])
