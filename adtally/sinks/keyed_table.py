@@ -20,6 +20,7 @@ partition whole, so running the batch again completes it.
 
 from __future__ import annotations
 
+import time
 import uuid
 from urllib.parse import unquote
 
@@ -189,7 +190,8 @@ class KeyedTable:
                                    "use a catalog that keeps table entries across applications")
             self._write(self.spark.createDataFrame([], self.schema), "errorifexists")
             self._register()
-        version = f"{self.path}/_v{uuid.uuid4().hex}"
+        # Version folders sort by the time they were written, so superseded ones can be cleared by age.
+        version = f"{self.path}/_v{time.time_ns() // 1_000_000:015d}_{uuid.uuid4().hex[:8]}"
         self._write(merged, "errorifexists", version)
         for values in touched:
             folder = version + "".join(f"/{c}={v}" for c, v in zip(self.partitions, values))
