@@ -52,14 +52,19 @@ def new_devices(rows: DataFrame, day: str) -> DataFrame:
     return firsts.where(F.col("first_day") == F.lit(day).cast("date")).select("imei")
 
 
-def app_day_report(rows: DataFrame, day: str) -> DataFrame:
+def pairs_through(rows: DataFrame, day: str) -> DataFrame:
+    """First and last day (as dates) of every (app, device) pair up to ``day``: what both reports read."""
+    return _pairs_through(rows, day)
+
+
+def app_day_report(rows: DataFrame, day: str, pairs: DataFrame | None = None) -> DataFrame:
     """New and active devices per app on ``day``, from one pass over the history.
 
     Every app with rows on the day gets a row. ``new_user_count`` is null for an app without a new
-    pair and 0 when its only new pair has a null device.
+    pair and 0 when its only new pair has a null device. ``pairs`` reuses :func:`pairs_through`.
     """
     on_day = F.lit(day).cast("date")
-    pairs = _pairs_through(rows, day).where(F.col("last_day") == on_day)
+    pairs = (pairs if pairs is not None else _pairs_through(rows, day)).where(F.col("last_day") == on_day)
     is_new = F.col("first_day") == on_day
     per_app = pairs.groupBy("app_id").agg(
         F.count(F.when(is_new, F.col("imei"))).alias("_new"),
@@ -88,12 +93,18 @@ def active_users_by_app(rows: DataFrame, day: str) -> DataFrame:
     )
 
 
-def day_report(rows: DataFrame, day: str) -> DataFrame:
-    """One row: devices new on ``day`` in any app, and devices active on it; 0 when there are none."""
+def day_report(rows: DataFrame, day: str, pairs: DataFrame | None = None) -> DataFrame:
+    """One row: devices new on ``day`` in any app, and devices active on it; 0 when there are none.
+
+    With ``pairs`` from :func:`pairs_through`, the devices are folded from the pairs instead of the rows.
+    """
     on_day = F.lit(day).cast("date")
-    firsts = rows.where(F.col("pt") <= F.lit(day)).groupBy("imei").agg(
-        F.min(_day()).alias("first_day"), F.max(_day()).alias("last_day"),
-    )
+    if pairs is not None:
+        firsts = pairs.groupBy("imei").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+    else:
+        firsts = rows.where(F.col("pt") <= F.lit(day)).groupBy("imei").agg(
+            F.min(_day()).alias("first_day"), F.max(_day()).alias("last_day"),
+        )
     return firsts.agg(
         F.count(F.when(F.col("first_day") == on_day, F.col("imei"))).alias("new_user_count"),
         F.count(F.when(F.col("last_day") == on_day, F.col("imei"))).alias("active_user_count"),

@@ -142,9 +142,16 @@ def report_tables(spark: SparkSession, root: str, app_base: DataFrame | None = N
 
 
 def publish_reports(rows: DataFrame, day: str, app_table: KeyedTable, day_table: KeyedTable) -> None:
-    """Merge the day's four figures into both report tables; each sets only its own measure."""
-    app_table.merge(U.app_day_report(rows, day))
-    day_table.merge(U.day_report(rows, day))
+    """Merge the day's four figures into both report tables; each sets only its own measure.
+
+    The history is reduced once to one row per (app, device) pair, kept for both reports.
+    """
+    pairs = U.pairs_through(rows, day).persist()
+    try:
+        app_table.merge(U.app_day_report(rows, day, pairs))
+        day_table.merge(U.day_report(rows, day, pairs))
+    finally:
+        pairs.unpersist()
 
 
 def read_reports(app_table: KeyedTable, day_table: KeyedTable) -> DataFrame:
@@ -189,10 +196,12 @@ def user_reports_with_log(spark: SparkSession, data_dir: str, day: str = LOG_REP
     run_to_end(query)
     logged = read_archive(spark, f"{root}/archive", USER_COLUMNS)
     rows = U.user_rows(archive_batch(spark, data_dir, USER_COLUMNS).unionByName(logged))
-    apps = U.app_day_report(rows, day).select(
+    # Both halves read the same pair reduction, so Spark shuffles the history once and reuses it.
+    pairs = U.pairs_through(rows, day)
+    apps = U.app_day_report(rows, day, pairs).select(
         F.lit("app").alias("scope"), "app_id", "pt", "new_user_count", "active_user_count",
     )
-    overall = U.day_report(rows, day).select(
+    overall = U.day_report(rows, day, pairs).select(
         F.lit("all").alias("scope"), F.lit(None).cast("string").alias("app_id"), "pt",
         "new_user_count", "active_user_count",
     )

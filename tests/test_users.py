@@ -129,3 +129,10 @@ def test_incremental_reports_equal_full_scans(spark, scratch, folder, rows):
     extended = spark.read.parquet(f"{scratch}/through={second_day}")
     full = U.pair_history(rows.where(F.col("pt") <= second_day))
     assert sorted(map(tuple, extended.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_reports_from_shared_pairs_equal_direct_reports(spark, rows):
+    pairs = U.pairs_through(rows, DAY)
+    assert sorted(map(tuple, U.app_day_report(rows, DAY, pairs).collect()), key=repr) == sorted(
+        map(tuple, U.app_day_report(rows, DAY).collect()), key=repr)
+    assert U.day_report(rows, DAY, pairs).collect() == U.day_report(rows, DAY).collect()
