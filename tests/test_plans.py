@@ -48,3 +48,21 @@ def test_top_k_limits_before_the_shuffle(spark):
 def test_recount_reads_only_the_range(spark):
     text = plan_text(C.counter_drift(spark, data_dir("sf0.01")))
     assert "GreaterThanOrEqual(pt,2024-01-01)" in text and "LessThanOrEqual(pt,2024-02-29)" in text
+
+
+BATCH_JOBS = [
+    L.daily_event_count, L.pivot_event_counts, L.app_event_counts, L.daily_event_totals, L.top_ads_daily,
+    L.top_devices_daily, L.approx_ad_reach, L.stale_late_events, L.decode_messages, L.decode_typed_fields,
+    L.message_quality_report, L.future_dated_events, L.late_event_lag, L.late_days_to_rerun, L.duplicate_uuids,
+    U.new_users_by_app, U.active_users_by_app, U.new_users, U.active_users, U.new_device_pairs, U.new_devices,
+    U.app_user_history, U.day_user_history, U.rolling_active_users, U.multi_app_devices, U.archive_day_sizes,
+    U.approx_active_users_by_app, U.user_report_checks, C.counter_day_totals, C.counter_drift,
+]
+
+
+def test_batch_jobs_hash_aggregate_without_python(spark):
+    folder = data_dir("sf0.01")
+    for job in BATCH_JOBS:
+        text = plan_text(job(spark, folder))
+        assert "SortAggregate" not in text, job.__name__
+        assert "EvalPython" not in text and "PythonUDF" not in text, job.__name__
