@@ -136,3 +136,18 @@ def test_reports_from_shared_pairs_equal_direct_reports(spark, rows):
     assert sorted(map(tuple, U.app_day_report(rows, DAY, pairs).collect()), key=repr) == sorted(
         map(tuple, U.app_day_report(rows, DAY).collect()), key=repr)
     assert U.day_report(rows, DAY, pairs).collect() == U.day_report(rows, DAY).collect()
+
+
+def test_publish_without_archive_leaves_tables_as_given(spark, scratch):
+    source = data_dir("sf0.01")
+    for name in ("app_user_report", "day_user_report"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(f"{scratch}/data/{name}.parquet")
+    published = P.publish_user_reports(spark, f"{scratch}/data", root=f"{scratch}/tables")
+    given = spark.read.parquet(os.path.join(source, "app_user_report.parquet")).count() + spark.read.parquet(
+        os.path.join(source, "day_user_report.parquet")).count()
+    assert published.count() == given
+    day_rows = {r["pt"]: (r["new_user_count"], r["active_user_count"])
+                for r in published.where(F.col("report") == "day").collect()}
+    given_days = {r["pt"]: (r["new_user_count"], r["active_user_count"])
+                  for r in spark.read.parquet(os.path.join(source, "day_user_report.parquet")).collect()}
+    assert day_rows == given_days
