@@ -107,7 +107,15 @@ def stream_log_kafka(
         .options(**kafka_options(bootstrap_servers, topic, starting_offsets, fail_on_data_loss, extra))
         .load()
     )
-    return raw.select(
+    return from_kafka_records(raw)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka records (``offset, partition, timestamp, value``, ...) as the four log columns.
+
+    Offsets count per topic partition, so ``msg_offset`` is unique only together with ``msg_partition``.
+    """
+    return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
         F.col("timestamp").alias("msg_time"),

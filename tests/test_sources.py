@@ -57,3 +57,20 @@ def test_quarantine_keeps_unreadable_messages(spark, scratch):
     assert sorted(r[0] for r in kept.select("msg_offset").collect()) == sorted(
         r[0] for r in flagged.select("msg_offset").collect())
     assert kept.columns == ["msg_offset", "msg_partition", "msg_time", "value"]
+
+
+def test_kafka_records_become_log_rows(spark):
+    import datetime as dt
+
+    from adtally.operators.events import counter_view
+    from adtally.sources.log import from_kafka_records
+
+    # Made-up Kafka records for the test, in the Kafka source's column layout.
+    records = spark.createDataFrame(
+        [(None, b'{"imei":"a","event":"100","server_time":"2024-03-01 10:00:00"}', "ad_events", 3, 42,
+          dt.datetime(2024, 3, 1, 10, 0, 5), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    log = from_kafka_records(records)
+    assert log.columns == ["msg_offset", "msg_partition", "msg_time", "value"]
+    row = counter_view(log).collect()[0]
+    assert (row["msg_offset"], row["payload_ok"], row["imei"], row["pt"]) == (42, True, "a", "2024-03-01")
