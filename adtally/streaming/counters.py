@@ -21,10 +21,14 @@ from adtally.operators.events import timed_events
 from adtally.schema import DIMENSIONS, EVENT_CODES, MEASURES
 
 
-def running_totals(log: DataFrame, rule: Column | None = None) -> DataFrame:
-    """Wide running totals per ad key and day from a (streaming) log; ``rule`` narrows the ads."""
+def running_totals(log: DataFrame, rule: Column | None = None, dims=DIMENSIONS) -> DataFrame:
+    """Wide running totals per ad key and day from a (streaming) log.
+
+    ``rule`` narrows the ads; ``dims`` chooses the grouping dimensions (all six by default, as the
+    counter tables are keyed).
+    """
     events = counter_events(timed_events(log), rule)
-    return events.groupBy(*DIMENSIONS, "pt").agg(*[code_total(c).alias(m) for c, m in zip(EVENT_CODES, MEASURES)])
+    return events.groupBy(*dims, "pt").agg(*[code_total(c).alias(m) for c, m in zip(EVENT_CODES, MEASURES)])
 
 
 def watermarked_totals(log: DataFrame, as_of: str | None = None, delay: str = "2 days") -> DataFrame:

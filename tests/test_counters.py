@@ -279,3 +279,21 @@ def test_live_counters_rerun_on_same_root_changes_nothing(spark, scratch):
     first = table_dict(P.routed_counters(spark, folder, root=scratch).where(F.col("target") == "data_gs_mid_count"))
     again = table_dict(P.routed_counters(spark, folder, root=scratch).where(F.col("target") == "data_gs_mid_count"))
     assert again == first == expected_table(folder, "data_gs_mid_count", lambda f: f.get("data_source") == "gs")
+
+
+def test_running_totals_by_chosen_dimensions(spark):
+    from adtally.plans.common import log_batch
+
+    folder = data_dir("sf0.01")
+    by_app = running_totals(log_batch(spark, folder), dims=("app_id",))
+    assert by_app.columns == ["app_id", "pt", *MEASURES]
+    totals = {(r["app_id"], r["pt"]): r["event100"] for r in by_app.collect()}
+    want = {}
+    for (location, app, provider, ad, ad_type, source, pt), codes in brute.wide_counts(
+            brute.load_log(os.path.join(folder, "adlog_messages.parquet"))).items():
+        value = codes["100"]
+        if value is not None:
+            want[(app, pt)] = (want.get((app, pt)) or 0) + value
+        else:
+            want.setdefault((app, pt), None)
+    assert totals == want
