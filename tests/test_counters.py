@@ -297,3 +297,10 @@ def test_running_totals_by_chosen_dimensions(spark):
         else:
             want.setdefault((app, pt), None)
     assert totals == want
+
+
+def test_golden_zone_counts(spark):
+    from adtally.streaming.monitors import zone_counts
+
+    got = sorted(map(tuple, zone_counts(golden_log(spark)).collect()))
+    assert got == [("z1", 1, "2024-01-01"), ("z1", 2, "2024-01-02"), ("z1", 6, "2024-01-03"), ("z1", 1, "2024-01-04")]
