@@ -302,5 +302,5 @@ def test_running_totals_by_chosen_dimensions(spark):
 def test_golden_zone_counts(spark):
     from adtally.streaming.monitors import zone_counts
 
-    got = sorted(map(tuple, zone_counts(golden_log(spark)).collect()))
-    assert got == [("z1", 1, "2024-01-01"), ("z1", 2, "2024-01-02"), ("z1", 6, "2024-01-03"), ("z1", 1, "2024-01-04")]
+    got = {(r["zone_id"], r["pt"]): r["count"] for r in zone_counts(golden_log(spark)).collect()}
+    assert got == {("z1", "2024-01-01"): 1, ("z1", "2024-01-02"): 2, ("z1", "2024-01-03"): 6, ("z1", "2024-01-04"): 1}
