@@ -232,3 +232,42 @@ def incremental_user_reports(spark: SparkSession, data_dir: str, day: str = REPO
     return apps.select(F.lit("app").alias("scope"), "app_id", "pt", "new_user_count", "active_user_count").unionByName(
         overall.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("app_id"), "pt",
                        "new_user_count", "active_user_count"))
+
+
+def user_report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the published user reports that disagree with a recount from the archive.
+
+    Only archived days are compared, as no other day can be recounted. One row per report, app, day
+    and measure where the published value and the recount differ, a null differing from a number:
+    a missing report row, a stale count, or a count the report never set.
+    """
+    rows = U.user_rows(archive_batch(spark, data_dir, USER_COLUMNS))
+    days = rows.where(F.col("pt").isNotNull()).select("pt").distinct()
+    apps = _long(U.app_history(rows).withColumn("report", F.lit("app")), "recount")
+    overall = _long(U.day_history(rows).select(F.lit("day").alias("report"), F.lit(None).cast("string").alias("app_id"),
+                                               "pt", *REPORT_MEASURES), "recount")
+    published = _long(table(spark, data_dir, APP_REPORT).withColumn("report", F.lit("app")), "table_value").unionByName(
+        _long(table(spark, data_dir, DAY_REPORT).select(F.lit("day").alias("report"),
+                                                        F.lit(None).cast("string").alias("app_id"), "pt",
+                                                        *REPORT_MEASURES), "table_value"))
+    # The archived days are one row per calendar day, a bounded set, so the semi join broadcasts.
+    published = published.join(F.broadcast(days), on="pt", how="left_semi")
+    key = (F.col("p.report") == F.col("r.report")) & F.col("p.app_id").eqNullSafe(F.col("r.app_id")) & (
+        F.col("p.pt") == F.col("r.pt")) & (F.col("p.measure") == F.col("r.measure"))
+    cells = published.alias("p").join(apps.unionByName(overall).alias("r"), key, how="full_outer")
+    return cells.where(~F.col("p.table_value").eqNullSafe(F.col("r.recount"))).select(
+        F.coalesce("p.report", "r.report").alias("report"),
+        F.coalesce("p.app_id", "r.app_id").alias("app_id"),
+        F.coalesce("p.pt", "r.pt").alias("pt"),
+        F.coalesce("p.measure", "r.measure").alias("measure"),
+        F.col("p.table_value").alias("table_value"),
+        F.col("r.recount").alias("recount"),
+    )
+
+
+def _long(report: DataFrame, value: str) -> DataFrame:
+    """A report as one row per report, app, day and measure."""
+    return report.select(
+        "report", "app_id", "pt",
+        F.expr(f"stack(2, 'new_user_count', new_user_count, 'active_user_count', active_user_count) as (measure, {value})"),
+    )

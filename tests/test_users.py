@@ -151,3 +151,24 @@ def test_publish_without_archive_leaves_tables_as_given(spark, scratch):
     given_days = {r["pt"]: (r["new_user_count"], r["active_user_count"])
                   for r in spark.read.parquet(os.path.join(source, "day_user_report.parquet")).collect()}
     assert day_rows == given_days
+
+
+def test_user_report_drift(spark, folder, rows):
+    got = {(r["report"], r["app_id"], r["pt"], r["measure"]): (r["table_value"], r["recount"])
+           for r in P.user_report_drift(spark, folder).collect()}
+    recount = {}
+    for r in U.app_history(rows).collect():
+        for m in ("new_user_count", "active_user_count"):
+            recount[("app", r["app_id"], r["pt"], m)] = r[m]
+    for r in U.day_history(rows).collect():
+        for m in ("new_user_count", "active_user_count"):
+            recount[("day", None, r["pt"], m)] = r[m]
+    days = {r["pt"] for r in rows.where(F.col("pt").isNotNull()).select("pt").distinct().collect()}
+    stored = {}
+    for name, report in (("app", "app_user_report"), ("day", "day_user_report")):
+        for r in pq.read_table(os.path.join(folder, f"{report}.parquet")).to_pylist():
+            if r["pt"] in days:
+                for m in ("new_user_count", "active_user_count"):
+                    stored[(name, r.get("app_id"), r["pt"], m)] = r[m]
+    want = {k: (stored.get(k), recount.get(k)) for k in set(stored) | set(recount) if stored.get(k) != recount.get(k)}
+    assert got == want
