@@ -51,6 +51,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a job's fresh checkpoint: one per core the cluster offers."""
+    return spark.sparkContext.defaultParallelism
+
+
 def run_to_end(query) -> None:
     """Wait for a bounded streaming run to finish; a failed batch raises here."""
     query.awaitTermination()

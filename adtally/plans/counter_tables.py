@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import counters as C
-from adtally.plans.common import AVAILABLE_NOW, COUNTER_ROWS, archive_batch, log_stream, run_to_end, table, with_target
+from adtally.plans.common import (
+    AVAILABLE_NOW, COUNTER_ROWS, archive_batch, log_stream, run_to_end, state_partitions, table, with_target,
+)
 from adtally.schema import (
     ALL_ADS_TABLE, APK_TABLE, COUNTER_KEY, COUNTER_TABLES, DIMENSIONS, GS_TABLE, LINK_TABLE, MEASURES,
 )
@@ -46,7 +48,8 @@ def _live(spark, data_dir, job, targets, rule=None, routes=None, by_ad_type=Fals
     keyed = counter_tables(spark, data_dir, targets, root)
     totals = running_totals(log_stream(spark, data_dir, starting_offset), rule)
     routes = routes or {name: F.lit(True) for name in targets}
-    query = start_counters(totals, keyed, f"{root}/_checkpoint", as_of, routes, by_ad_type, AVAILABLE_NOW)
+    query = start_counters(totals, keyed, f"{root}/_checkpoint", as_of, routes, by_ad_type, AVAILABLE_NOW,
+                           state_partitions(spark))
     run_to_end(query)
     return read_counter_tables(keyed, targets, with_names)
 
@@ -96,7 +99,7 @@ def watermarked_counters(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     keyed = counter_tables(spark, data_dir, (ALL_ADS_TABLE,), root)
     totals = watermarked_totals(log_stream(spark, data_dir), as_of, delay)
     query = start_counters(totals, keyed, f"{root}/_checkpoint", as_of, {ALL_ADS_TABLE: F.lit(True)},
-                           False, AVAILABLE_NOW)
+                           False, AVAILABLE_NOW, state_partitions(spark))
     run_to_end(query)
     return read_counter_tables(keyed, (ALL_ADS_TABLE,), False)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import use_utc
 from adtally.operators.events import archive_rows
-from adtally.plans.common import AVAILABLE_NOW, log_batch, log_stream, run_to_end
+from adtally.plans.common import AVAILABLE_NOW, log_batch, log_stream, run_to_end, state_partitions
 from adtally.session import catalog_name, work_dir
 from adtally.sinks.archive import backfill_archive, compact_days, compact_table_days, start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
@@ -70,7 +70,7 @@ def zone_daily_counts(spark: SparkSession, data_dir: str, capture: str | None =
     root = work_dir(spark, "zone_daily_counts")
     capture = capture or f"{root}/latest"
     run_to_end(start_zone_counts(zone_counts(log_stream(spark, data_dir)), f"{root}/_checkpoint", capture,
-                                 AVAILABLE_NOW))
+                                 AVAILABLE_NOW, state_partitions(spark)))
     return spark.read.parquet(capture)
 
 
@@ -80,6 +80,6 @@ def live_active_devices(spark: SparkSession, data_dir: str, root: str | None = N
     estimates = KeyedTable(spark, f"{root}/estimates", ("app_id", "pt"), ("active_devices_est",),
                            table=catalog_name("live_devices", root))
     run_to_end(start_live_devices(live_devices(log_stream(spark, data_dir)), estimates, f"{root}/_checkpoint",
-                                  AVAILABLE_NOW))
+                                  AVAILABLE_NOW, state_partitions(spark)))
     est = estimates.read()
     return est.select("app_id", "pt", est["active_devices_est"].cast("double").alias("active_devices_est"))

@@ -19,6 +19,7 @@ from adtally.operators.counters import (
 )
 from adtally.operators.events import timed_events
 from adtally.schema import DIMENSIONS, EVENT_CODES, MEASURES
+from adtally.streaming.starting import start_with_state_partitions
 
 
 def running_totals(log: DataFrame, rule: Column | None = None, dims=DIMENSIONS) -> DataFrame:
@@ -71,12 +72,17 @@ def start_counters(
     routes: dict | None = None,
     by_ad_type: bool = False,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start publishing running totals into the counter tables; ``trigger`` as for ``DataStreamWriter.trigger``."""
+    """Start publishing running totals into the counter tables; ``trigger`` as for ``DataStreamWriter.trigger``.
+
+    ``state_partitions`` sets the number of state partitions of a fresh checkpoint.
+    """
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(counter_publisher(table, as_of, routes, by_ad_type)))
-    return writer.trigger(**(trigger or {"processingTime": "15 seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": "15 seconds"}))
+    return start_with_state_partitions(totals.sparkSession, writer, state_partitions)
 
 
 def state_by_day(spark, checkpoint: str, as_of: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from adtally.functions.payload import decode_strings
 from adtally.functions.sketches import DEFAULT_LG_K, distinct_estimate
 from adtally.functions.times import day_window_label, plain_time
 from adtally.operators.events import timed_events
+from adtally.streaming.starting import start_with_state_partitions
 
 
 def printer(rows_per_batch: int = 20, truncate: bool = True, capture: str | None = None, mode: str = "append"):
@@ -52,11 +53,12 @@ def zone_counts(log: DataFrame) -> DataFrame:
 
 
 def start_zone_counts(counts: DataFrame, checkpoint: str, capture: str | None = None,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Print the whole running zone table after every batch (complete mode)."""
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(printer(20, True, capture, "complete")))
-    return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
+    return start_with_state_partitions(counts.sparkSession, writer, state_partitions)
 
 
 def live_devices(log: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -70,7 +72,8 @@ def live_devices(log: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     )
 
 
-def start_live_devices(estimates: DataFrame, table, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_live_devices(estimates: DataFrame, table, checkpoint: str, trigger: dict | None = None,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Set the changed estimates of each batch in a keyed table (update mode)."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -78,4 +81,5 @@ def start_live_devices(estimates: DataFrame, table, checkpoint: str, trigger: di
 
     writer = (estimates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(publish))
-    return writer.trigger(**(trigger or {"processingTime": "15 seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": "15 seconds"}))
+    return start_with_state_partitions(estimates.sparkSession, writer, state_partitions)
