@@ -20,3 +20,13 @@ def distinct_estimate(col: Column, lg_k: int = DEFAULT_LG_K) -> Column:
     is a value of its own; null stays null and is not counted.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), col), lg_k)).cast("double")
+
+
+def device_sketch(col: Column, lg_k: int = DEFAULT_LG_K) -> Column:
+    """Aggregate: a mergeable sketch of the distinct non-null values, to store and union later."""
+    return F.hll_sketch_agg(F.concat(F.lit("#"), col), lg_k)
+
+
+def union_estimate(sketch: Column) -> Column:
+    """Aggregate: the estimated distinct count of the union of stored sketches, as a double."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch)).cast("double")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.labels import default_app
-from adtally.functions.sketches import DEFAULT_LG_K, distinct_estimate
+from adtally.functions.sketches import DEFAULT_LG_K, device_sketch, distinct_estimate, union_estimate
 from adtally.functions.times import shift_day
 
 
@@ -304,3 +304,24 @@ def report_violations(app_report: DataFrame, day_report_rows: DataFrame) -> Data
         F.lit("overall_above_app_sum").alias("rule"),
     )
     return app_rows.unionByName(day_rows).unionByName(above_sum)
+
+
+def daily_sketches(rows: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """One mergeable device sketch per app and archived day, small enough to keep as a table."""
+    dated = rows.where(F.col("pt").isNotNull())
+    return dated.groupBy("app_id", "pt").agg(device_sketch(F.col("imei"), lg_k).alias("devices"))
+
+
+def rolling_active_by_app_estimate(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Estimated distinct devices per app over the ``days`` days ending on each day the app has rows.
+
+    Each daily sketch is offered to the windows it falls in and unioned there, so no device row is
+    read again; a window's estimate covers only the days it holds.
+    """
+    offered = sketches.select("app_id", "devices", "pt", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"))
+    spread = offered.select(
+        "app_id", "devices", F.date_format(F.date_add(F.to_date("pt"), F.col("_k")), "yyyy-MM-dd").alias("pt"),
+    )
+    present = sketches.select("app_id", "pt")
+    windows = spread.join(present, on=["app_id", "pt"], how="left_semi")
+    return windows.groupBy("app_id", "pt").agg(union_estimate(F.col("devices")).alias("active_7d_est"))

@@ -271,3 +271,14 @@ def _long(report: DataFrame, value: str) -> DataFrame:
         "report", "app_id", "pt",
         F.expr(f"stack(2, 'new_user_count', new_user_count, 'active_user_count', active_user_count) as (measure, {value})"),
     )
+
+
+def rolling_active_by_app_est(spark: SparkSession, data_dir: str, days: int = 7, out: str | None = None) -> DataFrame:
+    """Estimated seven-day active devices per app and day, from daily device sketches kept at ``out``.
+
+    The daily sketches are written once; any day range is then answered by unioning them, without
+    reading device rows again.
+    """
+    out = out or f"{work_dir(spark, 'daily_sketches')}/sketches"
+    U.daily_sketches(U.user_rows(archive_batch(spark, data_dir, USER_COLUMNS))).write.mode("overwrite").parquet(out)
+    return U.rolling_active_by_app_estimate(spark.read.parquet(out), days)

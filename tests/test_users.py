@@ -172,3 +172,26 @@ def test_user_report_drift(spark, folder, rows):
                     stored[(name, r.get("app_id"), r["pt"], m)] = r[m]
     want = {k: (stored.get(k), recount.get(k)) for k in set(stored) | set(recount) if stored.get(k) != recount.get(k)}
     assert got == want
+
+
+def test_rolling_active_by_app_estimate_within_tolerance(spark, folder, rows):
+    import datetime as dt
+
+    got = {(r["app_id"], r["pt"]): r["active_7d_est"] for r in P.rolling_active_by_app_est(spark, folder).collect()}
+    by_app_day = collections.defaultdict(set)
+    days_of_app = collections.defaultdict(set)
+    for r in rows.where(F.col("pt").isNotNull()).collect():
+        days_of_app[r["app_id"]].add(r["pt"])
+        if r["imei"] is not None:
+            by_app_day[(r["app_id"], r["pt"])].add(r["imei"])
+    want = {}
+    for app, days in days_of_app.items():
+        for day in days:
+            end = dt.date.fromisoformat(day)
+            devices = set()
+            for back in range(7):
+                devices |= by_app_day.get((app, (end - dt.timedelta(days=back)).isoformat()), set())
+            want[(app, day)] = len(devices)
+    assert got.keys() == want.keys()
+    for key, exact in want.items():
+        assert abs(got[key] - exact) <= 0.05 * exact
