@@ -3,11 +3,11 @@
 Two texts link when the Jaccard similarity of their sets of shingles reaches a threshold. Linked texts
 must share a shingle among the first few of each set, in any order common to all sets; the order used
 puts rare shingles first, so unrelated texts seldom meet. Texts that meet are compared by length, by
-the position of the shared shingle and by the sizes of their sets' parts, and only pairs that could
-still reach the threshold are verified, once each, on the whole sets.
+the position of the shared shingle and by small sketches of their sets, and only pairs that could still
+reach the threshold are verified, once each, on the whole sets.
 
 Equal sets count as one node from the start. A large group of near copies is mostly joined by comparing
-each member with one leader for each shared shingle; after that only pairs from different components
+each member with a few leaders for each shared shingle; after that only pairs from different components
 are looked at, so no group is expanded into all its pairs and no link between components is lost.
 
 Null, empty and blank texts have no shingles and link with nothing. Rows with a null id take part, but
@@ -30,8 +30,10 @@ from adtally.llm.frames import MAX_BROADCAST_IDS, stored
 # Shingles in at least this share of all documents come last in the order.
 COMMON_SHARE = 0.001
 MAX_COMMON = 200_000
-LEADER_ROUNDS = 2
-PARTS = 32
+# Sets that each set in a list of one shingle is compared with, before components are compared.
+LEADERS = 8
+# 64-bit words of a set's sketch.
+SKETCH = 8
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
 
@@ -52,6 +54,15 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(run ^ (run >> np.uint64(29)))
 
 
+def _sketch(own: np.ndarray) -> np.ndarray:
+    """A bit for each of 512 parts of the hash range: whether the set has an odd number of shingles there.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _lists(arrays: list[np.ndarray], kind) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)])
     values = np.concatenate(arrays) if arrays else np.empty(0)
@@ -79,7 +90,7 @@ def _prefix_size(n, percent: int):
 
 
 def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document its set's hash (``node``), size, part sizes, and the shingles that can open its prefix.
+    """Per document its set's hash (``node``), size, sketch, and the shingles that can open its prefix.
 
     The top two bits of a shingle in ``opening`` are its class: a fixed share of all shingles comes
     first, then the others, then common ones. Most sets fill their prefix from the first class, so the
@@ -89,7 +100,7 @@ def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, parts, opening, counts = [], [], [], [], []
+            nodes, sizes, sketches, opening, counts = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 own = shingles(text, words)
                 kind = ((own & np.uint64(0xFFFFFFFF)) >= first).astype(np.uint64)
@@ -100,31 +111,31 @@ def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -
                 keep = kind <= most
                 nodes.append(np.int64(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64)) if len(own) else None)
                 sizes.append(len(own))
-                parts.append(np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=PARTS))
+                sketches.append(_sketch(own))
                 opening.append((own[keep] >> np.uint64(2)) | (kind[keep] << np.uint64(62)))
                 counts.append(held)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "node": pa.array(nodes, pa.int64()),
                 "n": pa.array(sizes, pa.int32()),
-                "parts": _lists(parts, np.int32),
+                "sketch": _lists(sketches, np.int64),
                 "opening": _lists([x.astype(np.int64) for x in opening], np.int64),
                 "held": _lists(counts, np.int32),
             })
 
-    schema = "doc_id bigint, node bigint, n int, parts array<int>, opening array<bigint>, held array<int>"
+    schema = "doc_id bigint, node bigint, n int, sketch array<bigint>, opening array<bigint>, held array<int>"
     return stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema), "signatures")
 
 
 def _prefixes(signed: DataFrame, percent: int) -> DataFrame:
-    """``shingle, node, n, at``: shingles that several sets hold and that lie in the prefix, with their position."""
+    """``shingle, node, n, sketch, at``: shingles that several sets hold and that lie in the prefix, with their position."""
     held = signed.where("node is not null").select(F.explode("opening").alias("shingle"), "node")
     some = F.shiftright("node", 32).cast("int")  # enough to tell whether several sets hold a shingle
     shared = held.groupBy("shingle").agg(F.count("*").alias("df"), F.min(some).alias("x"), F.max(some).alias("y"))
     shared = shared.where("x != y").select("shingle", "df")
     postings = stored(held.join(shared, "shingle").groupBy("shingle", "node").agg(F.max("df").alias("df")), "postings")
     sets = signed.join(postings.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("held").alias("held")
+        F.first("n").alias("n"), F.first("held").alias("held"), F.first("sketch").alias("sketch")
     )
     kind = F.shiftrightunsigned("shingle", 62).cast("int")
     rank = F.row_number().over(Window.partitionBy("node", "kind").orderBy("df", "shingle"))
@@ -134,15 +145,21 @@ def _prefixes(signed: DataFrame, percent: int) -> DataFrame:
     # Shingles that only one set holds come before the others of their class.
     at = (before + F.get("held", F.col("kind")) - F.col("several") + F.col("rank")).cast("int")
     last = F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1
-    return placed.withColumn("at", at).where(F.col("at") <= last).select("shingle", "node", "n", "at")
+    return placed.withColumn("at", at).where(F.col("at") <= last).select("shingle", "node", "n", "sketch", "at")
 
 
 def _could_link(percent: int):
-    """Length and position filters for a pair that shares a shingle, as a condition on columns ``n, at, n2, at2``."""
-    needed = F.ceil((F.col("n") + F.col("n2")) * percent / (100 + percent))
+    """Whether two sets that share a shingle could link, by their lengths, its positions and the sketches.
+
+    The positions bound what the rest of both sets can share, the sketches how much they must differ.
+    """
+    total = F.col("n") + F.col("n2")
+    needed = F.ceil(total * percent / (100 + percent))
+    differ = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("sketch2")[k])) for k in range(SKETCH))
     return (
         (F.least("n", "n2") * 100 >= F.greatest("n", "n2") * percent)
         & (1 + F.least(F.col("n") - F.col("at"), F.col("n2") - F.col("at2")) >= needed)
+        & (differ <= total - 2 * needed)
     )
 
 
@@ -157,15 +174,11 @@ def _second(postings: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that link. Part sizes alone rule out most others before the sets are compared."""
-    one = sets.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("parts").alias("p1"), F.col("own").alias("s1"))
-    two = sets.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("parts").alias("p2"), F.col("own").alias("s2"))
-    apart = F.aggregate(F.zip_with("p1", "p2", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
-    total = F.col("n1") + F.col("n2")
-    sizes = pairs.join(one.drop("s1"), "a").join(two.drop("s2"), "b")
-    near = sizes.where((total - apart) * (100 + percent) >= 2 * percent * total).select("a", "b")
-    both = F.size(F.array_intersect("s1", "s2"))
-    return near.join(one, "a").join(two, "b").where(both * 100 >= (total - both) * percent).select("a", "b")
+    """The pairs that link, by their whole sets."""
+    one = sets.select(F.col("node").alias("a"), F.col("own").alias("s1"))
+    two = sets.select(F.col("node").alias("b"), F.col("own").alias("s2"))
+    both, total = F.size(F.array_intersect("s1", "s2")), F.size("s1") + F.size("s2")
+    return pairs.join(one, "a").join(two, "b").where(both * 100 >= (total - both) * percent).select("a", "b")
 
 
 def _sets_to_verify(docs: DataFrame, signed: DataFrame, prefixes: DataFrame, words: int) -> DataFrame:
@@ -179,48 +192,42 @@ def _sets_to_verify(docs: DataFrame, signed: DataFrame, prefixes: DataFrame, wor
         for batch in batches:
             own = [shingles(text, words) for text in batch.column("text").to_pylist()]
             node = [np.uint64(xxh3_64_intdigest(x.tobytes())).astype(np.int64) for x in own]
-            parts = [np.bincount((x >> np.uint64(59)).astype(np.int64), minlength=PARTS) for x in own]
-            yield pa.record_batch({
-                "node": pa.array(node, pa.int64()), "n": pa.array(map(len, own), pa.int32()),
-                "parts": _lists(parts, np.int32), "own": _lists([x.astype(np.int64) for x in own], np.int64),
-            })
+            sets = _lists([x.astype(np.int64) for x in own], np.int64)
+            yield pa.record_batch({"node": pa.array(node, pa.int64()), "own": sets})
 
     chosen = texts.join(ids, texts["id"].eqNullSafe(ids["id"]), "left_semi").select("text")
-    sets = chosen.mapInArrow(expand, "node bigint, n int, parts array<int>, own array<bigint>")
+    sets = chosen.mapInArrow(expand, "node bigint, own array<bigint>")
     return stored(sets.dropDuplicates(["node"]), "sets")
 
 
-def _with_root(postings: DataFrame, roots: DataFrame | None) -> DataFrame:
-    if roots is None:
-        return postings.withColumn("root", F.col("node"))
+def _with_root(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each set with the leaders of its shingles; the same sets tend to lead all lists they are in."""
+    leaders = [F.min_by(F.struct("node", "n", "sketch", "at"), F.xxhash64("node", F.lit(k))) for k in range(LEADERS)]
+    led = postings.groupBy("shingle").agg(F.array_distinct(F.array(*leaders)).alias("leaders"))
+    others = _second(led.select("shingle", F.inline("leaders")))
+    return _pairs(postings, others, F.col("node") != F.col("node2"), percent)
+
+
+def _pairs_between(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components; only sets outside a shingle's main component look for others."""
+    by_root = postings.groupBy("shingle", "root").count()
+    main = by_root.groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
+    mixed = postings.join(main.where("roots > 1").drop("roots"), "shingle")
+    once = (F.col("root2") == F.col("main2")) | (F.col("node") < F.col("node2"))
+    return _pairs(mixed.where("root != main"), _second(mixed), (F.col("root") != F.col("root2")) & once, percent)
+
+
+def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Node and root of every node that links with another, directly or not."""
-    links, tested, roots = None, None, None
-    for round_ in range(LEADER_ROUNDS + 1):
-        postings = stored(_with_root(prefixes, roots), "postings")
-        differ = F.col("root") != F.col("root2")
-        if round_ < LEADER_ROUNDS:
-            first = F.min_by(F.struct("node", "n", "at", "root"), F.xxhash64("node", F.lit(round_)))
-            others = _second(postings.groupBy("shingle").agg(first.alias("x")).select("shingle", "x.*"))
-            pairs = _pairs(postings, others, differ, percent)
-        else:
-            by_root = postings.groupBy("shingle", "root").count()
-            main = by_root.groupBy("shingle").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-            mixed = postings.join(main.where("roots > 1").drop("roots"), "shingle")
-            few = mixed.where("root != main")
-            once = (F.col("root2") == F.col("main2")) | (F.col("node") < F.col("node2"))
-            pairs = _pairs(few, _second(mixed), differ & once, percent)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        found = stored(_verified(pairs, sets, percent), "links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-    return roots
+    led = stored(_leader_pairs(prefixes, percent), "pairs")
+    links = stored(_verified(led, sets, percent), "links")
+    postings = stored(_with_root(prefixes, components(links)), "postings")
+    rest = stored(_pairs_between(postings, percent).join(led, ["a", "b"], "left_anti"), "pairs")
+    return components(links.unionByName(_verified(rest, sets, percent)))
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
