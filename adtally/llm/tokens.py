@@ -14,6 +14,9 @@ import numpy as np
 # Words whose ids one Python worker keeps; about 150 bytes each.
 MAX_WORDS = 1_500_000
 
+# Marks that are tokens of their own after a letter.
+MARKS = ".,;:!?"
+
 _encoders: dict[tuple[str, bool], "TextEncoder"] = {}
 
 
@@ -23,18 +26,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _WordIds(dict):
-    """Ids of a word as little-endian bytes; an unknown word is encoded when first asked for."""
+    """Ids of a word as little-endian bytes; an unknown word is encoded when first asked for.
+
+    A word with a mark at its end is put together from both; so is, where case does not matter, a
+    capitalised word from its lower-case form.
+    """
 
     def __init__(self, encode, before: str = ""):
         super().__init__()
         self.encode, self.before = encode, before
+        self.marks = {mark: encode(mark) for mark in MARKS}
+        self.any_case = encode("Aa") == encode("aa")
 
     def __missing__(self, word: str) -> bytes:
         if self.before and (not word or word[0].isspace()):
             raise _SplitInsideWhiteSpace
         if len(self) >= MAX_WORDS:
             self.clear()
-        ids = self[word] = self.encode(self.before + word)
+        if word[-1:] in self.marks and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        elif self.any_case and word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = self.encode(self.before + word)
+        self[word] = ids
         return ids
 
 

@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon, learned from labelled documents.
 
 Text is folded first: lower case, look-alike letters of other scripts and digits or signs written
-for letters become Latin letters (l becomes i, as both and the digit one pass for each other), and
-everything else but letters becomes a space. Entries match at
+for letters become Latin letters, and everything else but letters becomes a space. A one can stand for i
+or l; a text with ones is read both ways and the stronger reading counts. Entries match at
 word starts, so one entry covers a word's inflections. An Aho-Corasick automaton finds all entries in
 one pass. An entry inside an exception phrase (learned from harmless documents, or given) does not
 count. The summed weights are divided by a slowly growing function of the length and turned into a
@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from adtally.llm.frames import learning_sample
 from adtally.llm.logistic import fit_logistic
 
-# Letters of other scripts, digits and signs that stand in for Latin letters. One and l both pass for i.
+# Letters of other scripts, digits and signs that stand in for Latin letters.
 LOOK_ALIKES = (
     str.maketrans("авеікморсѕтухјһԁ", "abeikmopcstyxjhd")
     | str.maketrans("αβεικνορτυχ", "abeiknoptux")
-    | str.maketrans("0134578@$|l", "oieastbasii")
+    | str.maketrans("0134578@$|", "oieastbasi")
 )
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -38,7 +38,9 @@ STEM_LENGTHS = range(4, 10)
 MAX_PER_LABEL = 4000
 MAX_ENTRIES = 2000
 # Twice the log-likelihood ratio from which an entry is taken to go with toxic documents.
-LEAST_EVIDENCE = 25.0
+LEAST_EVIDENCE = 20.0
+# Rarer entries tell more about single documents and their copies than about toxic language.
+LEAST_SHARE = 0.02
 
 
 def fold(text: str) -> str:
@@ -46,6 +48,10 @@ def fold(text: str) -> str:
     return f" {NOT_LETTERS.sub(' ', text.lower().translate(LOOK_ALIKES)).strip()} "
 
 
+# A one inside a word.
+ONE_FOR_L = re.compile(r"(?<=[^\W\d_])1|1(?=[^\W\d_])")
+
+
 def _length_factor(folded: str) -> float:
     return 1 + math.log1p(len(folded) / 2000)
 
@@ -77,12 +83,17 @@ class Lexicon:
         """Weight of the entries in the text outside exception phrases, for its length."""
         if not text or automaton is None:
             return 0.0
-        folded = fold(text)
+        readings = [fold(text)]
+        if "1" in text and ONE_FOR_L.search(text):
+            readings.append(fold(text.replace("1", "l")))
+        return max(self._weight(automaton, folded) / _length_factor(folded) for folded in readings)
+
+    def _weight(self, automaton, folded: str) -> float:
         hits = [(end - size, end, weight, excused) for end, (size, weight, excused) in automaton.iter(folded)]
         if self.exceptions:
             spans = [(start, end) for start, end, _, excused in hits if excused]
             hits = [hit for hit in hits if not any(a <= hit[0] and hit[1] <= b for a, b in spans)]
-        return sum(hit[2] for hit in hits) / _length_factor(folded)
+        return sum(hit[2] for hit in hits)
 
 
 def _evidence(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
@@ -125,13 +136,14 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: set[str] = frozenset()
     documents hold become exceptions. Without labels of both kinds the lexicon is empty.
     """
     chosen = learning_sample(labels.select("doc_id", "toxic"), "toxic", max_per_label, [])
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").persist()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]).persist()
     try:
         n = {int(row.toxic): row["count"] for row in sample.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect()}
         n_clean, n_toxic = n.get(0, 0), n.get(1, 0)
         if not n_clean or not n_toxic:
             return Lexicon({}, set(exceptions))
-        common = _count(sample, _stems).where((F.col("toxic") >= 3) & (F.col("toxic") * n_clean > 3 * F.col("clean") * n_toxic))
+        often = F.col("toxic") >= max(3, LEAST_SHARE * n_toxic)
+        common = _count(sample, _stems).where(often & (F.col("toxic") * n_clean > 3 * F.col("clean") * n_toxic))
         rows = common.orderBy(F.desc("toxic"), "phrase").limit(50 * MAX_ENTRIES).collect()
         ranked = sorted(((_evidence(r.toxic, r.clean, n_toxic, n_clean), len(r.phrase), r) for r in rows), key=lambda x: (-x[0], -x[1], x[2].phrase))
         weights: dict[str, float] = {}
