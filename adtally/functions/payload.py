@@ -13,11 +13,9 @@ from pyspark.sql import types as T
 
 from adtally.schema import string_struct
 
-# Name of the hidden field that receives the text of a payload the JSON reader rejects.
-_REJECTED = "_payload_rejected"
-
-# Whitespace JSON allows around a value.
-_JSON_SPACE = " \t\r\n"
+# Key of an object put after the payload, to tell that the payload ended where its text does.
+_END = "_end_of_payload"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -25,27 +23,29 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _closes_object(text: Column) -> Column:
-    """True when the text, less trailing JSON whitespace, ends the object it started."""
-    return F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+def _followed_by_end(value: Column, schema: T.StructType) -> Column:
+    """The payload parsed as the first element of an array whose second one marks the end.
+
+    Text that is not exactly one object breaks the array, or gives it more or fewer elements.
+    """
+    text = F.concat(F.lit("["), payload_text(value), F.lit(f',{{"{_END}":"1"}}]'))
+    fields = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    return F.from_json(text, T.ArrayType(fields), _STRICT)
+
+
+def _is_one_object(parsed: Column) -> Column:
+    one = (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & (F.get(parsed, F.lit(1))[_END] == "1")
+    return F.coalesce(one, F.lit(False))
 
 
 def parse_payload(value: Column, schema: T.StructType) -> Column:
-    """A one-element array holding the payload parsed into ``schema`` and whether it closes its object.
+    """A one-element array holding the parsed payload.
 
     Expand it with ``inline``: a generator is evaluated once per row, and the optimizer never
     pushes a filter on its output below it, so the JSON text is parsed exactly once per message
     however many fields and predicates read it.
     """
-    text = payload_text(value)
-    with_reject = T.StructType(list(schema.fields) + [T.StructField(_REJECTED, T.StringType())])
-    parsed = F.from_json(text, with_reject, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REJECTED})
-    return F.array(F.struct(parsed.alias("_json"), _closes_object(text).alias("_closed")))
-
-
-def _well_formed() -> Column:
-    json = F.col("_json")
-    return F.coalesce(json.isNotNull() & json[_REJECTED].isNull() & F.col("_closed"), F.lit(False))
+    return F.array(F.struct(_followed_by_end(value, schema).alias("_json")))
 
 
 def decode_strings(df, names, value_col: str = "value", keep=(), flag: str | None = None):
@@ -55,8 +55,8 @@ def decode_strings(df, names, value_col: str = "value", keep=(), flag: str | Non
     that name tells whether it is.
     """
     parsed = df.select(*keep, F.inline(parse_payload(F.col(value_col), string_struct(names))))
-    ok = _well_formed()
-    cols = [F.col(c) for c in keep] + [F.when(ok, F.col("_json")[name]).alias(name) for name in names]
+    ok = _is_one_object(F.col("_json"))
+    cols = [F.col(c) for c in keep] + [F.when(ok, F.get("_json", F.lit(0))[name]).alias(name) for name in names]
     if flag:
         cols.append(ok.alias(flag))
     return parsed.select(*cols)
@@ -64,8 +64,7 @@ def decode_strings(df, names, value_col: str = "value", keep=(), flag: str | Non
 
 def is_json_object(value: Column) -> Column:
     """True when the payload is one well-formed JSON object, whatever its keys."""
-    text = payload_text(value)
-    return F.coalesce(F.json_object_keys(text).isNotNull() & _closes_object(text), F.lit(False))
+    return _is_one_object(_followed_by_end(value, T.StructType([])))
 
 
 def decode_typed(df, schema: T.StructType, value_col: str = "value", keep=()):
@@ -75,7 +74,7 @@ def decode_typed(df, schema: T.StructType, value_col: str = "value", keep=()):
     quoted number, gives null there and leaves the other fields as they are.
     """
     value = F.col(value_col)
-    parsed = F.from_json(payload_text(value), schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(payload_text(value), schema, _STRICT)
     staged = df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_typed"), is_json_object(value).alias("_object")))))
     return staged.select(
         *[F.col(c) for c in keep],

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # Accepted event-time texts: "yyyy-MM-dd HH:mm:ss" with an optional fraction, or "yyyy-MM-ddTHH:mm:ssZ".
 EVENT_TIME_FORMS = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)$"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?|T[0-9]{2}:[0-9]{2}:[0-9]{2}Z)\z"
 )
 
 # The only form the zone counts accept for create_time.
-PLAIN_TIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PLAIN_TIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 DAY_FORMAT = "yyyy-MM-dd"
 

@@ -87,15 +87,3 @@ def long_form(wide: DataFrame, key=COUNTER_KEY, value: str = "count") -> DataFra
     """Wide counter rows as one row per key and code, the code in ``event``; null counts are kept."""
     pairs = ", ".join(f"'{code}', `{m}`" for code, m in zip(EVENT_CODES, MEASURES))
     return wide.select(*key, F.expr(f"stack({len(EVENT_CODES)}, {pairs}) as (event, {value})"))
-
-
-def set_measures(current: DataFrame, updates: DataFrame, key, measures) -> DataFrame:
-    """Keyed merge that sets measures: a non-null update replaces the value, anything else stays.
-
-    New keys take their update with the other measures null; keys without an update keep their row.
-    Keys must be non-null.
-    """
-    cur = current.select(*key, *[F.col(m).alias(f"_old_{m}") for m in measures])
-    upd = updates.select(*key, *[F.col(m).alias(f"_new_{m}") for m in measures])
-    joined = cur.join(upd, on=list(key), how="full_outer")
-    return joined.select(*key, *[F.coalesce(f"_new_{m}", f"_old_{m}").alias(m) for m in measures])

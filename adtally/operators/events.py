@@ -38,14 +38,15 @@ def counter_view(log: DataFrame, keep=("msg_offset",)) -> DataFrame:
     )
 
 
-def archive_rows(log: DataFrame) -> DataFrame:
+def archive_rows(log: DataFrame, fields=ARCHIVE_FIELDS, time_field: str = "server_time") -> DataFrame:
     """The archive form of each message: the 35 archive fields as text and the day ``pt``.
 
     No message is dropped or merged: repeats and unreadable payloads give rows too, the latter with
-    null fields. server_time keeps its original text.
+    null fields. server_time keeps its original text. A log of other events gives its own ``fields`` and the
+    one among them that holds its event time.
     """
-    decoded = decode_strings(log, ARCHIVE_FIELDS)
-    return decoded.withColumn("pt", day_of(event_time(F.col("server_time"))))
+    decoded = decode_strings(log, fields)
+    return decoded.withColumn("pt", day_of(event_time(F.col(time_field))))
 
 
 def typed_fields(log: DataFrame, long_fields, string_fields, int_fields, keep=("msg_offset",)) -> DataFrame:

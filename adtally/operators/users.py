@@ -222,18 +222,35 @@ def reports_from_history(history: DataFrame, rows: DataFrame, day: str) -> tuple
     return apps, overall
 
 
+def first_days(rows: DataFrame) -> DataFrame:
+    """First day of every (device, app) pair with a day; a null device is one pair."""
+    return earliest_days(rows.where(F.col("pt").isNotNull()).select("imei", "app_id", F.col("pt").alias("first_pt")))
+
+
+def earliest_days(pairs: DataFrame) -> DataFrame:
+    """Pairs given with several first days, each with the earliest of them."""
+    return pairs.groupBy("imei", "app_id").agg(F.min("first_pt").alias("first_pt"))
+
+
 def rolling_active(rows: DataFrame, days: int = 7) -> DataFrame:
-    """Distinct devices active in the ``days`` days ending on each archived day."""
+    """Distinct devices active in the ``days`` days ending on each archived day.
+
+    Each active day of a device covers the days up to its next one, ``days`` at most, so no device
+    covers a day twice. A device then counts one more where a cover starts and one less after its end.
+    """
     dated = rows.where(F.col("pt").isNotNull())
-    archived_days = dated.select("pt").distinct()
-    device_days = dated.where(F.col("imei").isNotNull()).select("imei", "pt").distinct()
-    # Each device-day counts towards itself and the next days - 1 days.
-    spread = device_days.select("imei", "pt", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"))
-    covered = spread.select("imei", F.date_format(F.date_add(F.to_date("pt"), F.col("_k")), "yyyy-MM-dd").alias("pt"))
-    counts = covered.groupBy("pt").agg(F.count_distinct("imei").alias("active_7d"))
-    return archived_days.join(counts, on="pt", how="left").select(
-        "pt", F.coalesce("active_7d", F.lit(0)).cast("bigint").alias("active_7d"),
-    )
+    device_days = dated.where(F.col("imei").isNotNull()).select("imei", F.to_date("pt").alias("day")).distinct()
+    next_day = F.lead("day").over(Window.partitionBy("imei").orderBy("day"))
+    covers = device_days.select("day", F.least(F.date_add("day", days), next_day).alias("after"))
+    steps = covers.select(F.inline(F.array(
+        F.struct(F.col("day"), F.lit(1).alias("step")), F.struct(F.col("after").alias("day"), F.lit(-1).alias("step")),
+    )))
+    archived = dated.select(F.to_date("pt").alias("day")).distinct().select("day", F.lit(0).alias("step"), F.lit(1).alias("archived"))
+    per_day = steps.withColumn("archived", F.lit(0)).unionByName(archived).groupBy("day").agg(
+        F.sum("step").alias("step"), F.max("archived").alias("archived"))
+    # One row per calendar day is left to run over.
+    running = per_day.withColumn("active_7d", F.sum("step").over(Window.orderBy("day")).cast("bigint"))
+    return running.where("archived = 1").select(F.date_format("day", "yyyy-MM-dd").alias("pt"), "active_7d")
 
 
 def retention(rows: DataFrame, last_day: str | None) -> DataFrame:

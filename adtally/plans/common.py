@@ -27,13 +27,15 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_log(spark, table_path(data_dir, LOG), spark.sparkContext.defaultParallelism)
+    return read_log(spark, table_path(data_dir, LOG))
 
 
 def log_stream(spark: SparkSession, data_dir: str, starting_offset: int | None = None,
                files_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
-    return stream_log_files(spark, data_dir, f"{LOG}.parquet", starting_offset, files_per_trigger)
+    # As a pattern, the path matches a single file as well as a folder of files.
+    path = table_path(data_dir, f"{{{LOG}") + "}"
+    return stream_log_files(spark, path, starting_offset=starting_offset, files_per_trigger=files_per_trigger)
 
 
 def archive_batch(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:

@@ -15,9 +15,9 @@ from adtally.plans.common import (
     AVAILABLE_NOW, COUNTER_ROWS, archive_batch, log_stream, run_to_end, state_partitions, table, with_target,
 )
 from adtally.schema import (
-    ALL_ADS_TABLE, APK_TABLE, COUNTER_KEY, COUNTER_TABLES, DIMENSIONS, GS_TABLE, LINK_TABLE, MEASURES,
+    ALL_ADS_TABLE, APK_TABLE, COUNTER_KEY, COUNTER_TABLES, DIMENSIONS, EVENT_CODES, GS_TABLE, LINK_TABLE, MEASURES,
 )
-from adtally.session import catalog_name, work_dir
+from adtally.session import work_dir
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.streaming.counters import running_totals, start_counters, state_by_day, watermarked_totals
 
@@ -28,13 +28,10 @@ AS_OF = "2024-03-30"
 def counter_tables(spark: SparkSession, data_dir: str, targets, root: str) -> KeyedTable:
     """The counter tables below ``root`` as one keyed dataset, starting from the current rows of ``targets``.
 
-    The current rows are the dataset's base: a partition is written below ``root`` only when a
-    merge first touches it. The dataset is registered in the catalog under a name made from
-    ``root``, so every merge switches whole partitions.
+    The current rows are the dataset's base; merges write only what they change, below ``root``.
     """
     current = table(spark, data_dir, COUNTER_ROWS).where(F.col("target").isin(*targets))
-    return KeyedTable(spark, f"{root}/counter_tables", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"),
-                      table=catalog_name("counters", root), base=current)
+    return KeyedTable(spark, f"{root}/counter_tables", ("target", *COUNTER_KEY), MEASURES, base=current)
 
 
 def read_counter_tables(keyed: KeyedTable, targets, with_names: bool) -> DataFrame:
@@ -140,9 +137,11 @@ def counter_drift(spark: SparkSession, data_dir: str, from_day: str = DRIFT_FROM
     current = table(spark, data_dir, COUNTER_ROWS).where(
         (F.col("target") == ALL_ADS_TABLE) & F.col("pt").between(from_day, to_day)
     )
-    stored = C.long_form(current.select(*COUNTER_KEY, *MEASURES), value="table_count")
-    counted = C.long_form(recount(spark, data_dir, from_day, to_day), value="recount")
-    cells = stored.join(counted, on=[*COUNTER_KEY, "event"], how="full_outer")
+    # Rows are joined whole and taken apart afterwards, so each key is shuffled once.
+    counted = recount(spark, data_dir, from_day, to_day).select(*COUNTER_KEY, *[F.col(m).alias(f"_{m}") for m in MEASURES])
+    pairs = ", ".join(f"'{code}', `{m}`, `_{m}`" for code, m in zip(EVENT_CODES, MEASURES))
+    cells = current.select(*COUNTER_KEY, *MEASURES).join(counted, on=list(COUNTER_KEY), how="full_outer").select(
+        *COUNTER_KEY, F.expr(f"stack({len(EVENT_CODES)}, {pairs}) as (event, table_count, recount)"))
     return cells.where(~F.col("table_count").eqNullSafe(F.col("recount"))).select(
         *COUNTER_KEY, "event", "table_count", "recount",
     )

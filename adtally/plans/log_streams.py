@@ -1,4 +1,4 @@
-"""Streaming jobs over the log: the archive, its backfill and compaction, the preview, zones and live devices.
+"""Streaming jobs over the log: the archive, its backfill and compaction, zones and live devices.
 
 Each job runs the stream until the log is drained (``availableNow``) and returns what it wrote;
 run with a processing-time trigger instead, the same code serves the live log.
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from adtally.functions.times import use_utc
 from adtally.operators.events import archive_rows
 from adtally.plans.common import AVAILABLE_NOW, log_batch, log_stream, run_to_end, state_partitions
-from adtally.session import catalog_name, work_dir
-from adtally.sinks.archive import backfill_archive, compact_days, compact_table_days, start_archive_stream
+from adtally.session import work_dir
+from adtally.sinks.archive import backfill_archive, compact_table_days, start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.sources.archive import read_archive
 from adtally.streaming.monitors import (
-    live_devices, start_live_devices, start_preview, start_zone_counts, zone_counts,
+    live_devices, start_live_devices, start_zone_counts, zone_counts,
 )
 
 
@@ -39,32 +39,13 @@ def archive_backfill(spark: SparkSession, data_dir: str, out: str | None = None)
     return read_archive(spark, out)
 
 
-def compact_archive(spark: SparkSession, archive: str, days, files_per_day: int = 1) -> DataFrame:
-    """Rewrite the given days of a partitioned archive folder into fewer files; returns those days' rows."""
-    use_utc(spark)
-    compact_days(spark, archive, days, files_per_day)
-    rows = read_archive(spark, archive)
-    return rows.where(rows["pt"].isin(list(days)))
-
-
-def compact_archive_table(spark: SparkSession, table: str, days, new_root: str, files_per_day: int = 1) -> DataFrame:
+def compact_archive_table(spark: SparkSession, table: str, days, new_root: str) -> DataFrame:
     """Rewrite the given days of an archive table into fewer files, each day switched atomically."""
     use_utc(spark)
-    compact_table_days(spark, table, days, new_root, files_per_day)
+    compact_table_days(spark, table, days, new_root)
     return spark.table(table).where(F.col("pt").isin(list(days)))
 
 
-def preview_events(spark: SparkSession, data_dir: str, rows_per_batch: int = 20,
-                   capture: str | None = None) -> DataFrame:
-    """Print decoded messages as they arrive; the printed batches are also kept at ``capture``."""
-    root = work_dir(spark, "preview_events")
-    capture = capture or f"{root}/printed"
-    run_to_end(start_preview(archive_rows(log_stream(spark, data_dir)), f"{root}/_checkpoint", rows_per_batch,
-                             capture, AVAILABLE_NOW))
-    return (spark.read.schema(archive_rows(log_batch(spark, data_dir)).schema)
-            .option("recursiveFileLookup", "true").parquet(capture))
-
-
 def zone_daily_counts(spark: SparkSession, data_dir: str, capture: str | None = None) -> DataFrame:
     """Messages per zone and creation day, printed as a whole running table after each batch."""
     root = work_dir(spark, "zone_daily_counts")
@@ -77,8 +58,7 @@ def zone_daily_counts(spark: SparkSession, data_dir: str, capture: str | None =
 def live_active_devices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live estimated distinct devices per app and day, set in a keyed table batch by batch."""
     root = root or work_dir(spark, "live_active_devices")
-    estimates = KeyedTable(spark, f"{root}/estimates", ("app_id", "pt"), ("active_devices_est",),
-                           table=catalog_name("live_devices", root))
+    estimates = KeyedTable(spark, f"{root}/estimates", ("app_id", "pt"), ("active_devices_est",))
     run_to_end(start_live_devices(live_devices(log_stream(spark, data_dir)), estimates, f"{root}/_checkpoint",
                                   AVAILABLE_NOW, state_partitions(spark)))
     est = estimates.read()

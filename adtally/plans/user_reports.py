@@ -6,7 +6,7 @@ written, not even a zero row.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from adtally.plans.common import (
     APP_REPORT, AVAILABLE_NOW, DAY_REPORT, archive_batch, archive_if_exists, empty, log_stream, run_to_end, table,
 )
 from adtally.schema import APP_REPORT_KEY, DAY_REPORT_KEY, REPORT_MEASURES
-from adtally.session import catalog_name, work_dir
+from adtally.session import work_dir
 from adtally.sinks import files
 from adtally.sinks.archive import start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
@@ -134,10 +134,8 @@ def report_tables(spark: SparkSession, root: str, app_base: DataFrame | None = N
                   day_base: DataFrame | None = None) -> tuple[KeyedTable, KeyedTable]:
     """The per-app and the overall report tables below ``root``, starting from the given bases."""
     return (
-        KeyedTable(spark, f"{root}/{APP_REPORT}", APP_REPORT_KEY, REPORT_MEASURES,
-                   table=catalog_name(APP_REPORT, root), base=app_base),
-        KeyedTable(spark, f"{root}/{DAY_REPORT}", DAY_REPORT_KEY, REPORT_MEASURES,
-                   table=catalog_name(DAY_REPORT, root), base=day_base),
+        KeyedTable(spark, f"{root}/{APP_REPORT}", APP_REPORT_KEY, REPORT_MEASURES, base=app_base),
+        KeyedTable(spark, f"{root}/{DAY_REPORT}", DAY_REPORT_KEY, REPORT_MEASURES, base=day_base),
     )
 
 
@@ -210,25 +208,27 @@ def user_reports_with_log(spark: SparkSession, data_dir: str, day: str = LOG_REP
 
 def incremental_user_reports(spark: SparkSession, data_dir: str, day: str = REPORT_DAY,
                              root: str | None = None) -> DataFrame:
-    """The day's per-app and overall reports from a kept pair history, which the day then extends.
+    """The day's per-app and overall reports from a kept history of first days.
 
-    The history holds one row per (device, app) pair with its first and last day, versioned by the
-    last day it covers below ``root``. A missing history is built once from the archive before
-    ``day``; afterwards each day reads only its own archive partition and the history, never the
-    earlier rows. Results equal the daily reports read from the whole archive.
+    The history below ``root`` holds the first day of every (device, app) pair. Each run reads only the
+    archive files written since the last one, whatever days their rows are of, so late rows count; a
+    file read twice changes nothing. Results equal the daily reports read from the whole archive.
     """
     root = root or work_dir(spark, "pair_history")
-    rows = _rows(spark, data_dir)
-    if rows is None:
+    archive = archive_if_exists(spark, data_dir)
+    if archive is None:
         return empty(spark, "scope string, app_id string, pt string, new_user_count bigint, active_user_count bigint")
-    before = (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
-    history_path = f"{root}/through={before}"
-    if not files.exists(spark, history_path):
-        U.pair_history(rows.where(F.col("pt") < F.lit(day))).write.parquet(history_path)
-    history = spark.read.parquet(history_path)
-    apps, overall = U.reports_from_history(history, rows, day)
-    U.extend_first_seen(history, rows.where(F.col("pt") == F.lit(day)), keep_null_devices=True).write.mode("overwrite").parquet(
-        f"{root}/through={day}")
+    written = F.unix_micros("_metadata.file_modification_time")
+    kept = sorted(name for name in files.list_dirs(spark, root) if files.exists(spark, f"{root}/{name}/_SUCCESS"))
+    since = int(kept[-1].split("-")[1]) if kept else 0
+    newest = archive.agg(F.max(written)).first()[0] or 0
+    history = U.first_days(U.user_rows(archive.where(written >= since)))
+    if kept:
+        history = U.earliest_days(history.unionByName(spark.read.parquet(f"{root}/{kept[-1]}")))
+    path = f"{root}/written-{newest:020d}-{uuid.uuid4().hex[:8]}"
+    history.write.parquet(path)
+    before = spark.read.parquet(path).where(F.col("first_pt") < F.lit(day))
+    apps, overall = U.reports_from_history(before, _rows(spark, data_dir), day)
     return apps.select(F.lit("app").alias("scope"), "app_id", "pt", "new_user_count", "active_user_count").unionByName(
         overall.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("app_id"), "pt",
                        "new_user_count", "active_user_count"))
@@ -250,8 +250,7 @@ def user_report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         _long(table(spark, data_dir, DAY_REPORT).select(F.lit("day").alias("report"),
                                                         F.lit(None).cast("string").alias("app_id"), "pt",
                                                         *REPORT_MEASURES), "table_value"))
-    # The archived days are one row per calendar day, a bounded set, so the semi join broadcasts.
-    published = published.join(F.broadcast(days), on="pt", how="left_semi")
+    published = published.join(days, on="pt", how="left_semi")
     key = (F.col("p.report") == F.col("r.report")) & F.col("p.app_id").eqNullSafe(F.col("r.app_id")) & (
         F.col("p.pt") == F.col("r.pt")) & (F.col("p.measure") == F.col("r.measure"))
     cells = published.alias("p").join(apps.unionByName(overall).alias("r"), key, how="full_outer")

@@ -6,7 +6,6 @@ cluster names in ``spark.checkpoint.dir``; that folder must be on storage every
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,8 +50,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table of a data folder lives: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def catalog_name(prefix: str, root: str) -> str:
-    """A catalog table name for a table kept below ``root``: the prefix and a digest of the folder."""
-    return f"{prefix}_{hashlib.sha1(root.encode()).hexdigest()[:16]}"

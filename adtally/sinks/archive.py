@@ -49,39 +49,15 @@ def backfill_archive(rows: DataFrame, out: str, files_per_day: int | None = None
      .option("partitionOverwriteMode", "dynamic").partitionBy("pt").parquet(out))
 
 
-def compact_days(spark: SparkSession, archive: str, days, files_per_day: int = 1) -> None:
-    """Rewrite whole days of a partitioned archive into ``files_per_day`` files each, keeping every row.
-
-    Each day is first written complete into a staging folder; then its old folder is moved aside
-    and the new one moved in, both single folder renames, so a day is replaced as a whole and never
-    holds old and new files together. A reader that lists the day between the two renames misses it.
-    The old files are kept below ``_retired_<run>`` in the archive folder, for their owner to remove
-    once no reader holds them; readers skip folders whose names start with an underscore.
-    """
-    archive = archive.rstrip("/")
-    run = uuid.uuid4().hex
-    staging = f"{archive}/_compact_{run}"
-    days = list(days)
-    rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).where(F.col("pt").isin(days))
-    day_spread(rows, files_per_day).write.mode("errorifexists").partitionBy("pt").parquet(staging)
-    retired = f"{archive}/_retired_{run}"
-    for day in days:
-        new_part = f"{staging}/pt={day}"
-        if not files.exists(spark, new_part):
-            continue
-        old_part = f"{archive}/pt={day}"
-        if files.exists(spark, old_part):
-            files.rename(spark, old_part, f"{retired}/pt={day}")
-        files.rename(spark, new_part, old_part)
-    files.remove_own(spark, staging)
-
-
 _DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
-def compact_table_days(spark: SparkSession, table: str, days, new_root: str, files_per_day: int = 1) -> None:
+def compact_table_days(spark: SparkSession, table: str, days, new_root: str) -> None:
     """Compact days of an archive registered as a partitioned table, switching each day atomically.
 
+    For days that no stream writes to any more: rows that arrive later for a compacted day land in its
+    old folder, which the table no longer reads. A large day is split over several files.
+
     Each day is written complete below ``new_root``; then the table's partition for that day is
     pointed at the new folder, a single catalog change. Readers that go through the table see the
     old files or the new ones, never both and never none. The old files stay in place for readers
@@ -93,7 +69,7 @@ def compact_table_days(spark: SparkSession, table: str, days, new_root: str, fil
             raise ValueError(f"not a yyyy-MM-dd day: {day!r}")
     target = f"{new_root.rstrip('/')}/_compacted_{uuid.uuid4().hex}"
     rows = spark.table(table).where(F.col("pt").isin(days))
-    day_spread(rows, files_per_day).write.mode("errorifexists").partitionBy("pt").parquet(target)
+    rows.hint("rebalance", "pt").write.mode("errorifexists").partitionBy("pt").parquet(target)
     quoted = ".".join(f"`{part}`" for part in table.split("."))
     for day in days:
         folder = f"{target}/pt={day}"

@@ -1,4 +1,4 @@
-"""File-system steps the sinks need beyond DataFrame writes: existence checks, renames, removal.
+"""File-system steps the sinks need beyond DataFrame writes: existence checks and listings.
 
 They go through the Hadoop file system of the session, so they work the same on local disks,
 HDFS and object stores.
@@ -20,21 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder; the target's parent is created first. Fails loudly when the move fails."""
-    fs, src = _fs_path(spark, source)
-    _, dst = _fs_path(spark, target)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself, such as a staging folder."""
-    fs, hpath = _fs_path(spark, path)
-    fs.delete(hpath, True)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path``."""
     fs, hpath = _fs_path(spark, path)

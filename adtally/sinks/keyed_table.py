@@ -1,206 +1,88 @@
-"""Keyed tables stored as partitioned Parquet, updated by merges that set measures.
+"""Keyed tables whose measures are set by merges, stored as a log of changes.
 
-A merge sets each measure its update carries, inserts new keys with the other measures null and
-keeps every other row and value. Setting totals instead of adding them makes a replayed batch
-harmless. Only the partitions an update touches are read and rewritten.
+A merge sets each measure its update carries, inserts new keys with the other measures null and keeps
+every other row and value. Setting totals instead of adding them makes a replayed batch harmless.
 
-Several tables can share one dataset by leading the partition columns with a table name: the four
-counter tables live below ``target=<table>/pt=<day>/``, so one merge job serves them all and each
-``target=`` folder reads on its own as a day-partitioned table.
+Each merge writes its update as Parquet into a folder of its own and touches nothing else; a folder
+counts once its write has finished. A read takes, for each key and measure, the latest value that is
+not null, from the changes or else from the base: the rows the table starts from. Everything is in the
+table's folder, so another application goes on where the last one stopped.
 
-A table can start from a base snapshot, such as the rows a database table holds today: partitions
-no merge has touched are read from the base, and a partition is written out only when a merge first
-touches it, so starting from a large snapshot copies nothing.
-
-Registered under a catalog name, a table commits each merged partition by writing it to a new
-folder and pointing the partition there, one catalog change per partition: readers through the
-table see a partition's old rows or its new ones, and a job that dies half-way leaves every
-partition whole, so running the batch again completes it.
+:meth:`KeyedTable.fold` sums the changes up in one folder, from which later reads start. Folders that
+a fold has replaced stay for their owner to remove once no reader uses them.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.operators.counters import set_measures
 from adtally.sinks import files
 
+_VERSION = "_version"
+
 
 class KeyedTable:
-    """A Parquet table with non-null string keys and nullable bigint measures.
-
-    ``partition`` names the partition column or columns, all part of the key; their values name
-    folders, so they should be plain texts such as table names and days. ``base`` is the snapshot
-    the table starts from. One writer at a time. Without ``table``, partitions are replaced in
-    place and readers listing the folder while a partition's files are swapped may briefly miss it.
-    With ``table``, the table is registered in the catalog under that name and must be read through
-    :meth:`read`: merges switch partition locations, so the catalog must keep its entries as long as
-    the table lives (a metastore, not a session's in-memory catalog, for jobs that restart), and
-    superseded partition folders stay until their owner removes them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key, measures, partition="pt", files_per_partition: int = 1,
-                 table: str | None = None, base: DataFrame | None = None):
-        self.partitions = (partition,) if isinstance(partition, str) else tuple(partition)
-        if not set(self.partitions) <= set(key):
-            raise ValueError("partition columns must be part of the key")
+    """A Parquet table with non-null string keys and nullable bigint measures; one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, key, measures, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = tuple(key)
         self.measures = tuple(measures)
-        self.files_per_partition = files_per_partition
-        self.table = table
         self.schema = T.StructType(
             [T.StructField(k, T.StringType()) for k in self.key]
             + [T.StructField(m, T.LongType()) for m in self.measures]
         )
-        self.base = None if base is None else base.select(
-            *self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures])
+        self.base = base
 
     @property
     def columns(self) -> list[str]:
-        return list(self.key) + list(self.measures)
-
-    def exists(self) -> bool:
-        """Whether any partition has been written."""
-        if self.table:
-            return self.spark.catalog.tableExists(self.table)
-        return files.exists(self.spark, self.path)
-
-    def _stored(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        if self.table:
-            return self.spark.table(self._quoted()).select(*self.columns)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
-
-    def _stored_partitions(self) -> list[tuple]:
-        """Partition values written so far, from the catalog or the folder names; one entry per partition."""
-        if not self.exists():
-            return []
-        if self.table:
-            listed = self.spark.sql(f"SHOW PARTITIONS {self._quoted()}").collect()
-            return [tuple(unquote(part.split("=", 1)[1]) for part in r[0].split("/")) for r in listed]
-        found = [()]
-        for column in self.partitions:
-            found = [
-                values + (unquote(name.split("=", 1)[1]),)
-                for values in found
-                for name in files.list_dirs(self.spark, self._folder(values))
-                if name.startswith(f"{column}=")
-            ]
-        return found
-
-    def _marks(self, values) -> DataFrame:
-        fields = [T.StructField(c, T.StringType()) for c in self.partitions]
-        return self.spark.createDataFrame([tuple(v) for v in values], T.StructType(fields))
-
-    def _within(self, values) -> Column:
-        cond = F.lit(False)
-        for vals in values:
-            match = F.lit(True)
-            for c, v in zip(self.partitions, vals):
-                match = match & (F.col(c) == F.lit(v))
-            cond = cond | match
-        return cond
+        return [*self.key, *self.measures]
+
+    def _rows(self, df: DataFrame) -> DataFrame:
+        return df.select(*self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures])
+
+    def _finished(self) -> list[tuple[int, str, str]]:
+        """Version, kind (``change`` or ``fold``) and folder of each finished write since the last fold, in order."""
+        found = []
+        for name in files.list_dirs(self.spark, self.path):
+            version, kind, _ = name.split("-", 2)
+            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                found.append((int(version), kind, f"{self.path}/{name}"))
+        found.sort()
+        folds = [at for at, (_, kind, _) in enumerate(found) if kind == "fold"]
+        return found[folds[-1]:] if folds else found
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(folder)
+
+    def _latest(self, with_base: bool) -> DataFrame:
+        finished = self._finished()
+        schema = T.StructType([*self.schema.fields, T.StructField(_VERSION, T.LongType())])
+        changes = (self.spark.read.schema(schema).parquet(*[folder for _, _, folder in finished])
+                   if finished else self.spark.createDataFrame([], schema))
+        if with_base and self.base is not None:
+            changes = changes.unionByName(self._rows(self.base).withColumn(_VERSION, F.lit(-1).cast("bigint")))
+        return changes.groupBy(*self.key).agg(
+            *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col(_VERSION))).alias(m) for m in self.measures]
+        )
+
+    def _next_version(self) -> int:
+        return max((version for version, _, _ in self._finished()), default=-1) + 1
 
     def read(self) -> DataFrame:
-        """The table's rows, in key-then-measures column order: written partitions, then the base."""
-        stored = self._stored()
-        if self.base is None:
-            return stored
-        present = self._stored_partitions()
-        if not present:
-            return self.base
-        # One row per written partition, a bounded list, so the anti join broadcasts it.
-        untouched = self.base.join(F.broadcast(self._marks(present)), on=list(self.partitions), how="left_anti")
-        return stored.unionByName(untouched.select(*self.columns))
-
-    def _write(self, rows: DataFrame, mode: str, path: str | None = None) -> None:
-        parts = [F.col(c) for c in self.partitions]
-        if self.files_per_partition > 1:
-            parts.append(F.abs(F.xxhash64(*self.key)) % self.files_per_partition)
-        (rows.select(*self.columns).repartition(*parts).write.mode(mode)
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partitions).parquet(path or self.path))
-
-    def _quoted(self) -> str:
-        return ".".join(f"`{part}`" for part in self.table.split("."))
-
-    def _spec(self, values) -> str:
-        return ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(self.partitions, values))
-
-    def _register(self) -> None:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        parts = ", ".join(f"`{c}`" for c in self.partitions)
-        self.spark.sql(f"CREATE TABLE {self._quoted()} ({columns}) USING parquet "
-                       f"PARTITIONED BY ({parts}) LOCATION {_literal(self.path)}")
-        self.spark.sql(f"MSCK REPAIR TABLE {self._quoted()}")
-
-    def create(self, rows: DataFrame) -> None:
-        """Write the table's first contents; the folder must not exist yet."""
-        self._write(rows.select(*self.columns), "errorifexists")
-        if self.table:
-            self._register()
-
-    def _folder(self, values) -> str:
-        return self.path + "".join(f"/{c}={v}" for c, v in zip(self.partitions, values))
+        """The table's rows, in key-then-measures column order."""
+        return self._latest(with_base=True).select(*self.columns)
 
     def merge(self, updates: DataFrame) -> None:
-        """Set the measures the update rows carry; see the module notes for the rules.
-
-        Only the touched partitions are read, from the written table or else from the base. Without
-        a catalog name they are rewritten by a dynamic partition overwrite, which swaps a partition's
-        files in only after every task has read them; with one, each is written to a new folder and
-        switched in the catalog.
-        """
-        updates = updates.select(*self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures]).persist()
-        try:
-            # The touched partitions: one row per table and day, small whatever the data size.
-            touched = [tuple(r) for r in updates.select(*self.partitions).distinct().collect()]
-            if not touched:
-                return
-            present = set(self._stored_partitions())
-            written = [v for v in touched if v in present]
-            fresh = [v for v in touched if v not in present]
-            current = self._stored().where(self._within(written)) if written else self.spark.createDataFrame([], self.schema)
-            if self.base is not None and fresh:
-                current = current.unionByName(self.base.where(self._within(fresh)))
-            merged = set_measures(current, updates, self.key, self.measures)
-            if self.table:
-                self._commit_in_catalog(merged, touched)
-            else:
-                self._write(merged, "overwrite")
-        finally:
-            updates.unpersist()
-
-    def _commit_in_catalog(self, merged: DataFrame, touched) -> None:
-        """Write the merged partitions to a new folder, then point each partition at its new files."""
-        if not self.exists():
-            if files.exists(self.spark, self.path):
-                # The partition locations live in the catalog; registering the folder anew would
-                # point partitions back at superseded files.
-                raise RuntimeError(f"{self.path} holds a keyed table whose catalog entry {self.table} is missing; "
-                                   "use a catalog that keeps table entries across applications")
-            self._write(self.spark.createDataFrame([], self.schema), "errorifexists")
-            self._register()
-        # Version folders sort by the time they were written, so superseded ones can be cleared by age.
-        version = f"{self.path}/_v{time.time_ns() // 1_000_000:015d}_{uuid.uuid4().hex[:8]}"
-        self._write(merged, "errorifexists", version)
-        for values in touched:
-            folder = version + "".join(f"/{c}={v}" for c, v in zip(self.partitions, values))
-            spec = self._spec(values)
-            self.spark.sql(f"ALTER TABLE {self._quoted()} ADD IF NOT EXISTS PARTITION ({spec}) "
-                           f"LOCATION {_literal(folder)}")
-            self.spark.sql(f"ALTER TABLE {self._quoted()} PARTITION ({spec}) SET LOCATION {_literal(folder)}")
-
-
-def _literal(value: str) -> str:
-    """A SQL string literal."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        """Set the measures the update rows carry. A failed write leaves the table as it was."""
+        self._write(self._rows(updates), "change", self._next_version())
+
+    def fold(self) -> None:
+        """Sum all changes up in one folder, so that reads no longer open each of them."""
+        self._write(self._latest(with_base=False), "fold", self._next_version())

@@ -17,14 +17,11 @@ LOG_COLUMNS = tuple(f.name for f in LOG_SCHEMA.fields)
 def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """The log as a batch from Parquet files holding the four log columns.
 
-    Decoding JSON is the costly step, and a log kept in a few unsplittable files (one row group
-    each) would be decoded by a few tasks. With ``min_partitions`` such a scan is spread over that
-    many tasks first; a scan that already has as many splits is left as it is, with no shuffle.
+    ``min_partitions`` shares the messages over that many tasks before decoding, for a log kept in a
+    few files that can't be split.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(path)
-    if min_partitions and log.rdd.getNumPartitions() < min_partitions:
-        log = log.repartition(min_partitions)
-    return log
+    return log.repartition(min_partitions) if min_partitions else log
 
 
 def stream_log_files(

@@ -1,4 +1,4 @@
-"""Streams that watch the log: a console preview, zone counts and live distinct devices."""
+"""Streams that watch the log: zone counts and live distinct devices."""
 
 from __future__ import annotations
 
@@ -14,33 +14,22 @@ from adtally.operators.events import timed_events
 from adtally.streaming.starting import start_with_state_partitions
 
 
-def printer(rows_per_batch: int = 20, truncate: bool = True, capture: str | None = None, mode: str = "append"):
-    """A foreachBatch function that prints up to ``rows_per_batch`` rows of each batch, and with
-    ``capture`` also writes the whole batch as Parquet from the executors.
+def table_printer(capture: str):
+    """A foreachBatch function that stores each batch whole at ``capture`` and prints the stored rows.
 
-    Only the printed rows reach the driver. In append mode each batch is kept in a folder named
-    after its batch id, so a batch that runs again replaces its own rows (read the capture with
-    ``recursiveFileLookup``); in complete mode the capture holds the latest full table.
+    Rows pass through the driver a partition at a time.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(capture)
         print(f"Batch: {batch_id}")
-        batch.show(n=rows_per_batch, truncate=truncate)
-        if capture:
-            target = f"{capture}/batch-{batch_id}" if mode == "append" else capture
-            batch.write.mode("overwrite").parquet(target)
+        print(*batch.columns, sep="\t")
+        for row in batch.sparkSession.read.schema(batch.schema).parquet(capture).toLocalIterator():
+            print(*row, sep="\t")
 
     return show
 
 
-def start_preview(rows: DataFrame, checkpoint: str, rows_per_batch: int = 20,
-                  capture: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Print new decoded rows of each batch; nothing is deduplicated or filtered."""
-    writer = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(printer(rows_per_batch, True, capture, "append")))
-    return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
-
-
 def zone_counts(log: DataFrame) -> DataFrame:
     """Messages per zone and UTC day of the payload's own ``create_time``; a null zone is one group.
 
@@ -52,11 +41,11 @@ def zone_counts(log: DataFrame) -> DataFrame:
     return per_window.select("zone_id", "count", day_window_label(F.col("_day")).alias("pt"))
 
 
-def start_zone_counts(counts: DataFrame, checkpoint: str, capture: str | None = None,
+def start_zone_counts(counts: DataFrame, checkpoint: str, capture: str,
                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Print the whole running zone table after every batch (complete mode)."""
+    """Print the whole running zone table after every batch (complete mode); ``capture`` holds the latest one."""
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(printer(20, True, capture, "complete")))
+              .foreachBatch(table_printer(capture)))
     writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
     return start_with_state_partitions(counts.sparkSession, writer, state_partitions)
 

@@ -6,6 +6,8 @@ import collections
 import datetime as dt
 import json
 import os
+import subprocess
+import sys
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +20,6 @@ from adtally.operators import users as U
 from adtally.plans import counter_tables as P
 from adtally.plans.common import run_to_end
 from adtally.schema import COUNTER_KEY, LOG_SCHEMA, MEASURES
-from adtally.sinks import files
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.sources.log import stream_log_files
 from adtally.streaming.counters import running_totals, start_counters
@@ -68,7 +69,7 @@ def write_log_files(spark, df, folder, pieces):
 
 
 def counter_dataset(spark, root):
-    return KeyedTable(spark, f"{root}/counters", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"))
+    return KeyedTable(spark, f"{root}/counters", ("target", *COUNTER_KEY), MEASURES)
 
 
 def table_dict(df):
@@ -82,7 +83,7 @@ def per_target(df):
 
 def test_set_not_add_merge(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", ("k", "pt"), ("a", "b"))
-    table.create(spark.createDataFrame([("x", "d", 1, 7)], "k string, pt string, a bigint, b bigint"))
+    table.merge(spark.createDataFrame([("x", "d", 1, 7)], "k string, pt string, a bigint, b bigint"))
     update = spark.createDataFrame([("x", "d", 5), ("y", "d", 2)], "k string, pt string, a bigint").withColumn(
         "b", F.lit(None).cast("bigint"))
     for _ in range(2):
@@ -92,7 +93,7 @@ def test_set_not_add_merge(spark, scratch):
 
 def test_merge_keeps_quotes_and_other_days(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", ("k", "pt"), ("a",))
-    table.create(spark.createDataFrame([("it's", "d1", 1), ("z", "d2", 3)], "k string, pt string, a bigint"))
+    table.merge(spark.createDataFrame([("it's", "d1", 1), ("z", "d2", 3)], "k string, pt string, a bigint"))
     table.merge(spark.createDataFrame([("it's", "d1", 4)], "k string, pt string, a bigint"))
     assert sorted(map(tuple, table.read().collect())) == [("it's", "d1", 4), ("z", "d2", 3)]
 
@@ -194,21 +195,24 @@ def test_stream_resumes_without_loss_or_double_count(spark, scratch):
     log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(folder, "adlog_messages.parquet"))
     staged = write_log_files(spark, log, f"{scratch}/staged", 4)
     dataset = counter_dataset(spark, scratch)
-    dataset.create(
+    dataset.merge(
         spark.read.parquet(os.path.join(folder, "counter_rows.parquet")).where(F.col("target") == "data_cp_mid_count"))
     landing = f"{scratch}/landing"
     routes = {"data_cp_mid_count": F.lit(True)}
 
+    def move(source, target):
+        os.renames(source.removeprefix("file:"), target.removeprefix("file:"))
+
     def run():
         totals = running_totals(stream_log_files(spark, f"{landing}/*", files_per_trigger=1))
         run_to_end(start_counters(totals, dataset, f"{scratch}/ck", "2024-03-30", routes,
                                   trigger={"availableNow": True}))
 
-    files.rename(spark, staged[0], f"{landing}/piece-000")
-    files.rename(spark, staged[1], f"{landing}/piece-001")
+    move(staged[0], f"{landing}/piece-000")
+    move(staged[1], f"{landing}/piece-001")
     run()
-    files.rename(spark, staged[2], f"{landing}/piece-002")
-    files.rename(spark, staged[3], f"{landing}/piece-003")
+    move(staged[2], f"{landing}/piece-002")
+    move(staged[3], f"{landing}/piece-003")
     run()
     first = table_dict(dataset.read())
     assert first == expected_table(folder, "data_cp_mid_count", lambda f: True)
@@ -224,7 +228,7 @@ class FailingTable(KeyedTable):
 def test_sink_error_fails_the_batch(spark, scratch):
     src = f"{scratch}/log"
     write_log_files(spark, golden_log(spark), src, 1)
-    table = FailingTable(spark, f"{scratch}/t", ("target", *COUNTER_KEY), MEASURES, ("target", "pt"))
+    table = FailingTable(spark, f"{scratch}/t", ("target", *COUNTER_KEY), MEASURES)
     totals = running_totals(stream_log_files(spark, f"{src}/*"))
     query = start_counters(totals, table, f"{scratch}/ck", "2024-01-03", {"data_cp_mid_count": F.lit(True)},
                            trigger={"availableNow": True})
@@ -232,19 +236,43 @@ def test_sink_error_fails_the_batch(spark, scratch):
         run_to_end(query)
 
 
-def test_catalog_merge_switches_whole_partitions(spark, scratch):
-    name = "keyed_" + os.path.basename(scratch).replace("-", "_")
-    table = KeyedTable(spark, f"{scratch}/t", ("k", "pt"), ("a", "b"), table=name)
-    table.create(spark.createDataFrame([("x", "d1", 1, 7), ("z", "d2", 3, 3)], "k string, pt string, a bigint, b bigint"))
-    update = spark.createDataFrame([("x", "d1", 5), ("y", "d1", 2), ("w", "d3", 9)], "k string, pt string, a bigint")
-    update = update.withColumn("b", F.lit(None).cast("bigint"))
-    for _ in range(2):
-        table.merge(update)
-        assert sorted(map(tuple, table.read().collect())) == [
-            ("w", "d3", 9, None), ("x", "d1", 5, 7), ("y", "d1", 2, None), ("z", "d2", 3, 3)]
-    # The first contents stay in place; the catalog points the changed days at new folders.
-    first = spark.read.parquet(f"{scratch}/t").where(F.col("pt") == "d1").collect()
-    assert sorted(map(tuple, first)) == [("x", 1, 7, "d1")]
+RUN = """
+import sys
+from pyspark.sql import SparkSession
+from adtally.plans import counter_tables, user_reports
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").config("spark.checkpoint.dir", sys.argv[2]).getOrCreate())
+counters = counter_tables.ad_counters(spark, sys.argv[1], root=sys.argv[2] + "/counters")
+reports = user_reports.publish_user_reports(spark, sys.argv[1], root=sys.argv[2] + "/reports")
+counters.write.parquet(sys.argv[3] + "/counters")
+reports.write.parquet(sys.argv[3] + "/reports")
+"""
+
+
+def test_tables_live_on_in_another_application(spark, scratch):
+    root = scratch.removeprefix("file:")
+    for run in ("first", "second"):
+        subprocess.run([sys.executable, "-c", RUN, data_dir("sf0.001"), root, f"{root}/{run}"], check=True,
+                       env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}, timeout=300)
+    for name in ("counters", "reports"):
+        first, second = (sorted(map(repr, spark.read.parquet(f"{scratch}/{run}/{name}").collect())) for run in ("first", "second"))
+        assert first == second and first
+    assert table_dict(spark.read.parquet(f"{scratch}/second/counters")) == table_dict(P.ad_counters(spark, data_dir("sf0.001")))
+
+
+def test_unfinished_writes_do_not_count_and_folds_change_nothing(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ("k", "pt"), ("a", "b"))
+    schema = "k string, pt string, a bigint, b bigint"
+    table.merge(spark.createDataFrame([("x", "d1", 1, 7), ("z", "d2", 3, None)], schema))
+    table.merge(spark.createDataFrame([("x", "d1", 5, None), ("y", "d1", 2, None)], schema))
+    spark.createDataFrame([("x", "d1", 9, 9, 9)], schema + ", _version bigint").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/t/000000000009-change-cut")
+    rows = [("x", "d1", 5, 7), ("y", "d1", 2, None), ("z", "d2", 3, None)]
+    assert sorted(map(tuple, table.read().collect())) == rows
+    table.fold()
+    assert sorted(map(tuple, table.read().collect())) == rows
+    table.merge(spark.createDataFrame([("z", "d2", 4, None)], schema))
+    assert sorted(map(tuple, table.read().collect())) == [*rows[:2], ("z", "d2", 4, None)]
 
 
 def test_counter_state_holds_every_counted_key(spark, folder):
@@ -255,13 +283,11 @@ def test_counter_state_holds_every_counted_key(spark, folder):
     assert all(published == (pt >= "2024-03-29") for pt, (_, published) in got.items())
 
 
-@pytest.mark.parametrize("in_catalog", [False, True])
-def test_base_snapshot_writes_only_touched_partitions(spark, scratch, in_catalog):
+def test_merges_write_only_their_changes_over_a_base(spark, scratch):
     base = spark.createDataFrame(
         [("t1", "x", "d1", 1, 7), ("t1", "y", "d2", 2, None), ("t2", "x", "d1", 3, 3)],
         "target string, k string, pt string, a bigint, b bigint")
-    name = ("based_" + os.path.basename(scratch).replace("-", "_")) if in_catalog else None
-    table = KeyedTable(spark, f"{scratch}/t", ("target", "k", "pt"), ("a", "b"), ("target", "pt"), table=name, base=base)
+    table = KeyedTable(spark, f"{scratch}/t", ("target", "k", "pt"), ("a", "b"), base=base)
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, base.collect()))
     update = spark.createDataFrame([("t1", "x", "d1", 5), ("t1", "z", "d1", 4)], "target string, k string, pt string, a bigint")
     update = update.withColumn("b", F.lit(None).cast("bigint"))
@@ -270,8 +296,7 @@ def test_base_snapshot_writes_only_touched_partitions(spark, scratch, in_catalog
         assert sorted(map(tuple, table.read().collect()), key=repr) == sorted([
             ("t1", "x", "d1", 5, 7), ("t1", "z", "d1", 4, None), ("t1", "y", "d2", 2, None), ("t2", "x", "d1", 3, 3),
         ], key=repr)
-    written = sorted(os.listdir(f"{scratch.removeprefix('file:')}/t"))
-    assert [w for w in written if w.startswith("target=")] in ([], ["target=t1"])
+    assert spark.read.parquet(f"{scratch}/t/*").count() == 4
 
 
 def test_live_counters_rerun_on_same_root_changes_nothing(spark, scratch):

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from adtally.functions.payload import decode_strings, is_json_object
 from adtally.functions.times import event_time, plain_time
 from adtally.operators.events import archive_rows, counter_view, typed_fields, unreadable_messages
 from adtally.schema import ARCHIVE_FIELDS, LOG_SCHEMA
@@ -90,3 +91,27 @@ def test_archive_rows_keep_every_message(spark):
     assert sorted((r["server_time"], r["pt"]) for r in rows if r["pt"]) == [
         ("2024-03-01 10:00:00", "2024-03-01"), ("2024-03-01 10:00:00.125", "2024-03-01"),
         ("2024-03-01T23:59:59Z", "2024-03-01")]
+
+
+def test_text_around_an_object_is_rejected(spark):
+    # Deliberately damaged payloads, made up for the test.
+    bad = ['{"imei":"a"}{"imei":"b"}', '{"imei":"a"} text}', "{'imei':'a'}", '{"imei":"a"}] x}', '{"imei":"a"},{"imei":"b"}',
+           '{"imei":"a"}} x}', '[{"imei":"a"}]', "null", "1", "", '{"imei":NaN}']
+    good = ['{"imei":"a"}', ' \t{"imei":"a"}\r\n', "{}", '{"other":{"x":[1]},"imei":"a"}']
+    rows = spark.createDataFrame([(text.encode(), text in good) for text in bad + good], "value binary, ok boolean")
+    got = decode_strings(rows, ("imei",), keep=("value", "ok"), flag="payload_ok").collect()
+    assert [r.value for r in got if r.payload_ok != r.ok] == []
+    typed = rows.select("value", "ok", is_json_object(F.col("value")).alias("payload_ok")).collect()
+    assert [r.value for r in typed if r.payload_ok != r.ok] == []
+
+
+def test_times_with_a_line_break_are_rejected(spark):
+    rows = spark.createDataFrame([("2024-03-01 10:00:00\n",), ("2024-03-01 10:00:00",)], "t string")
+    got = rows.select(event_time(F.col("t")).isNull(), plain_time(F.col("t")).isNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]
+
+
+def test_other_topics_bring_their_own_fields(spark):
+    # A made-up event of another log.
+    log = spark.createDataFrame([(b'{"user":"u1","at":"2024-05-06 07:08:09"}',)], "value binary")
+    assert [tuple(r) for r in archive_rows(log, ("user", "at"), "at").collect()] == [("u1", "2024-05-06 07:08:09", "2024-05-06")]

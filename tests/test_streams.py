@@ -103,13 +103,26 @@ def sample():
     return data_dir("sf0.01")
 
 
-def test_preview_prints_every_archive_row(spark, sample, capsys):
-    printed = S.preview_events(spark, sample)
-    assert "Batch: 0" in capsys.readouterr().out
-    archived = S.archive_backfill(spark, sample)
-    cols = ["uuid", "imei", "event", "pt"]
-    assert collections.Counter(map(tuple, printed.select(cols).collect())) == collections.Counter(
-        map(tuple, archived.select(cols).collect()))
+def test_zone_table_is_printed_whole(spark, sample, capsys):
+    counts = S.zone_daily_counts(spark, sample)
+    printed = capsys.readouterr().out.split("Batch: ")[-1].splitlines()[2:]
+    assert sorted(printed) == sorted("\t".join(map(str, row)) for row in counts.collect())
+
+
+def test_streams_read_a_log_stored_as_a_folder(spark, scratch, sample):
+    log = spark.read.parquet(os.path.join(sample, "adlog_messages.parquet"))
+    log.repartition(3).write.parquet(f"{scratch}/adlog_messages.parquet")
+    for job in (S.archive_events, S.live_active_devices, S.zone_daily_counts):
+        whole, parts = (collections.Counter(map(tuple, job(spark, folder).collect())) for folder in (sample, scratch))
+        assert whole == parts and whole
+
+
+def test_archive_holds_all_fields_of_each_message(spark, sample):
+    fields = [name for name in S.archive_events(spark, sample).columns if name != "pt"]
+    want = collections.Counter(tuple(m["f"].get(name) for name in fields) + (m["pt"],)
+                               for m in brute.load_log(os.path.join(sample, "adlog_messages.parquet")))
+    for job in (S.archive_events, S.archive_backfill):
+        assert collections.Counter(map(tuple, job(spark, sample).select(*fields, "pt").collect())) == want
 
 
 def test_live_devices_within_tolerance(spark, sample):
@@ -127,20 +140,6 @@ def test_live_devices_within_tolerance(spark, sample):
         assert abs(got[key] - len(devices)) <= 0.05 * len(devices)
 
 
-def test_compaction_keeps_rows_and_shrinks_files(spark, scratch, sample):
-    out = f"{scratch}/archive"
-    rows = read_archive(spark, os.path.join(sample, "adlog_archive.parquet"))
-    rows.repartition(6).write.partitionBy("pt").parquet(out)
-    days = ["2024-02-01", "2024-02-02", "2024-02-03"]
-    before = collections.Counter(map(tuple, read_archive(spark, out).where(F.col("pt").isin(days)).collect()))
-    after_df = S.compact_archive(spark, out, days)
-    assert collections.Counter(map(tuple, after_df.collect())) == before
-    files = [f for f in os.listdir(f"{out.removeprefix('file:')}/pt=2024-02-01") if f.endswith(".parquet")]
-    assert len(files) == 1
-    untouched = read_archive(spark, out).where(F.col("pt") == "2024-01-15").count()
-    assert untouched == rows.where(F.col("pt") == "2024-01-15").count()
-
-
 def test_table_compaction_switches_days_in_the_catalog(spark, scratch, sample):
     from adtally.sinks.archive import register_archive
 

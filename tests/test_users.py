@@ -13,6 +13,7 @@ import brute
 from conftest import data_dir
 from adtally.operators import users as U
 from adtally.plans import user_reports as P
+from adtally.schema import ARCHIVE_SCHEMA
 from adtally.sources.archive import read_archive
 
 DAY = "2024-02-15"
@@ -125,10 +126,10 @@ def test_incremental_reports_equal_full_scans(spark, scratch, folder, rows):
         overall = U.day_report(rows, day).collect()[0]
         want[("all", None)] = (overall["new_user_count"], overall["active_user_count"])
         assert got == want
-    # The second day extended the history written by the first instead of rebuilding it.
-    extended = spark.read.parquet(f"{scratch}/through={second_day}")
-    full = U.pair_history(rows.where(F.col("pt") <= second_day))
-    assert sorted(map(tuple, extended.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    # The history kept for the next day holds every pair's first day.
+    kept = spark.read.parquet(f"{scratch}/{max(os.listdir(scratch.removeprefix('file:')))}")
+    want = {(r.imei, r.app_id, r.first_pt) for r in U.pair_history(rows).collect()}
+    assert {(r.imei, r.app_id, r.first_pt) for r in kept.collect()} == want and kept.count() == len(want)
 
 
 def test_reports_from_shared_pairs_equal_direct_reports(spark, rows):
@@ -195,3 +196,24 @@ def test_rolling_active_by_app_estimate_within_tolerance(spark, folder, rows):
     assert got.keys() == want.keys()
     for key, exact in want.items():
         assert abs(got[key] - exact) <= 0.05 * exact
+
+
+def test_incremental_reports_take_late_rows_in(spark, scratch):
+    # Made-up archive rows: a device seen on the 15th turns out, a run later, to have been there on the 13th.
+    folder, path = f"{scratch}/data", f"{scratch}/data/adlog_archive.parquet"
+
+    def add(imei, day):
+        row = spark.createDataFrame([(imei, "app", day)], "imei string, app_id string, pt string")
+        blank = [F.lit(None).cast("string").alias(f.name) for f in ARCHIVE_SCHEMA if f.name not in row.columns]
+        row.select("*", *blank).select(*ARCHIVE_SCHEMA.names).write.mode("append").parquet(path)
+
+    def reports(day):
+        rows = P.incremental_user_reports(spark, folder, day, root=f"{scratch}/history").where("scope = 'all'")
+        return rows.first().new_user_count, P.new_users(spark, folder, day=day).first().new_user_count
+
+    add("a", "2024-02-14")
+    assert reports("2024-02-14") == (1, 1)
+    add("b", "2024-02-15")
+    assert reports("2024-02-15") == (1, 1)
+    add("b", "2024-02-13")
+    assert reports("2024-02-15") == (0, 0)
