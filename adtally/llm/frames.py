@@ -53,7 +53,7 @@ def learning_sample(rows: DataFrame, by: str, per_value: int, columns: list[str]
         chosen = part if chosen is None else chosen.unionByName(part)
     if chosen is None:
         return known.select("doc_id", by, *columns).limit(0)
-    return known.select("doc_id", by, *columns).join(chosen.distinct(), "doc_id", "left_semi")
+    return known.select("doc_id", by, *columns).join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
