@@ -91,7 +91,9 @@ def exact_copies(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> Dat
         F.col("digest").alias("text_sha256"),
     )
     repeats = marked.where("repeat")
-    grouped = repeats.join(_winners(repeats), "digest").select(
+    # Read back from storage, the winners get a shuffle of their own, so that Spark can split a large group.
+    winners = stored(_winners(repeats), "text-winners")
+    grouped = repeats.join(winners, "digest").select(
         "doc_id",
         (-F.col("best.id")).alias("keep_id"),
         F.col("size").alias("group_size"),
