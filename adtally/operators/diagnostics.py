@@ -68,6 +68,26 @@ def duplicate_ids(log: DataFrame) -> DataFrame:
     return per_id.where(F.col("copies") >= 2)
 
 
+def archive_gaps(log: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per event day: messages, those whose id no archive row has, and those without an id to look up.
+
+    Messages are counted per id and day before the ids are looked up, so repeats are compared once.
+    """
+    per_id = decode_events(log, ("uuid", "server_time")).groupBy("uuid", "pt").agg(F.count("*").alias("n"))
+    held = archive.select("uuid").distinct().withColumn("held", F.lit(True))
+    looked_up = per_id.join(held, "uuid", "left")
+    no_id = F.col("uuid").isNull()
+
+    def total(cond) -> F.Column:
+        return F.sum(F.when(cond, F.col("n")).otherwise(0))
+
+    return looked_up.groupBy("pt").agg(
+        F.sum("n").alias("messages"),
+        total(~no_id & F.col("held").isNull()).alias("missing"),
+        total(no_id).alias("no_id"),
+    )
+
+
 def stale_events(counter_events: DataFrame) -> DataFrame:
     """Counted events that arrived two or more days after their day, per day and code: never published live."""
     stale = counter_events.where(F.to_date("pt") <= F.date_sub(arrival_day(), 2))

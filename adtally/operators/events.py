@@ -49,6 +49,16 @@ def archive_rows(log: DataFrame, fields=ARCHIVE_FIELDS, time_field: str = "serve
     return decoded.withColumn("pt", day_of(event_time(F.col(time_field))))
 
 
+def topic_rows(log: DataFrame, long_fields, string_fields, int_fields, time_field: str) -> DataFrame:
+    """Messages of any topic by its own field lists, in the order long, string, int, and the day ``pt``.
+
+    ``time_field`` is the string field that holds the event time. As in :func:`archive_rows`, every
+    message gives a row.
+    """
+    decoded = decode_typed(log, typed_struct(long_fields, string_fields, int_fields))
+    return decoded.withColumn("pt", day_of(event_time(F.col(time_field))))
+
+
 def typed_fields(log: DataFrame, long_fields, string_fields, int_fields, keep=("msg_offset",)) -> DataFrame:
     """The payload decoded against a schema built from long, string and int field lists, in that order."""
     return decode_typed(log, typed_struct(long_fields, string_fields, int_fields), keep=keep)

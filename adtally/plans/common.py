@@ -1,7 +1,8 @@
 """Inputs shared by the jobs: the tables of a data folder, read with the settings every job needs.
 
 A data folder holds one Parquet table per name: ``adlog_messages`` (the message log),
-``adlog_archive`` (the day-partitioned archive), ``counter_rows`` (the four counter tables),
+``adlog_archive`` (the day-partitioned archive), ``live_archive`` (message ids and days that the
+streaming archive holds of the log), ``counter_rows`` (the four counter tables),
 ``app_user_report`` and ``day_user_report`` (the published user reports).
 """
 
@@ -17,6 +18,7 @@ from adtally.sources.log import read_log, stream_log_files
 
 LOG = "adlog_messages"
 ARCHIVE = "adlog_archive"
+LIVE_ARCHIVE = "live_archive"
 COUNTER_ROWS = "counter_rows"
 APP_REPORT = "app_user_report"
 DAY_REPORT = "day_user_report"
@@ -31,10 +33,10 @@ def log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_stream(spark: SparkSession, data_dir: str, starting_offset: int | None = None,
-               files_per_trigger: int | None = None) -> DataFrame:
+               files_per_trigger: int | None = None, topic: str = LOG) -> DataFrame:
     use_utc(spark)
     # As a pattern, the path matches a single file as well as a folder of files.
-    path = table_path(data_dir, f"{{{LOG}") + "}"
+    path = table_path(data_dir, f"{{{topic}") + "}"
     return stream_log_files(spark, path, starting_offset=starting_offset, files_per_trigger=files_per_trigger)
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import counters as C
+from adtally.operators.diagnostics import late_days
+from adtally.operators.events import timed_events
 from adtally.plans.common import (
-    AVAILABLE_NOW, COUNTER_ROWS, archive_batch, log_stream, run_to_end, state_partitions, table, with_target,
+    AVAILABLE_NOW, COUNTER_ROWS, archive_batch, log_batch, log_stream, run_to_end, state_partitions, table, with_target,
 )
 from adtally.schema import (
     ALL_ADS_TABLE, APK_TABLE, COUNTER_KEY, COUNTER_TABLES, DIMENSIONS, EVENT_CODES, GS_TABLE, LINK_TABLE, MEASURES,
@@ -128,6 +130,21 @@ def counter_backfill(spark: SparkSession, data_dir: str, from_day: str = BACKFIL
     return read_counter_tables(keyed, (ALL_ADS_TABLE,), False)
 
 
+def late_counter_rerun(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recount every day that received late messages, from archive and log, and set the totals in all four tables.
+
+    The live counters no longer publish such days. Totals are set, not added, so it is safe to run again.
+    """
+    root = root or work_dir(spark, "late_counter_rerun")
+    log = log_batch(spark, data_dir)
+    columns = ("imei", "event", *DIMENSIONS, "pt")
+    events = archive_batch(spark, data_dir, columns).unionByName(timed_events(log).select(*columns))
+    late = events.join(late_days(log).select("pt"), "pt", "left_semi")
+    keyed = counter_tables(spark, data_dir, COUNTER_TABLES, root)
+    keyed.merge(C.route(C.wide_counts(C.counter_events(late))))
+    return read_counter_tables(keyed, COUNTER_TABLES, with_names=True)
+
+
 DRIFT_FROM = "2024-01-01"
 DRIFT_TO = "2024-02-29"
 

@@ -14,7 +14,7 @@ from adtally.operators import counters as C
 from adtally.operators import diagnostics as Q
 from adtally.operators.events import counter_view, timed_events, typed_fields, unreadable_messages
 from adtally.operators.ranking import top_k
-from adtally.plans.common import log_batch
+from adtally.plans.common import LIVE_ARCHIVE, log_batch, table
 from adtally.schema import ARCHIVE_FIELDS, DIMENSIONS
 from adtally.session import work_dir
 
@@ -117,6 +117,11 @@ def late_days_to_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.late_days(log_batch(spark, data_dir))
 
 
+def archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, log messages that the streaming archive lacks, to choose the days to backfill."""
+    return Q.archive_gaps(log_batch(spark, data_dir), table(spark, data_dir, LIVE_ARCHIVE))
+
+
 def duplicate_uuids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message ids delivered more than once, with copies and first and last offsets."""
     return Q.duplicate_ids(log_batch(spark, data_dir))

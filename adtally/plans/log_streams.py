@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.times import use_utc
-from adtally.operators.events import archive_rows
-from adtally.plans.common import AVAILABLE_NOW, log_batch, log_stream, run_to_end, state_partitions
+from adtally.operators.events import archive_rows, topic_rows
+from adtally.plans.common import AVAILABLE_NOW, LOG, log_batch, log_stream, run_to_end, state_partitions
 from adtally.session import work_dir
 from adtally.sinks.archive import backfill_archive, compact_table_days, start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
@@ -32,6 +32,22 @@ def archive_events(spark: SparkSession, data_dir: str, out: str | None = None, c
     return read_archive(spark, out)
 
 
+# What the zone counts need, which the archive of all events does not keep.
+ZONE_FIELDS = ("zone_id", "app_id", "ad_id", "event", "imei", "uuid", "create_time")
+
+
+def archive_topic(spark: SparkSession, data_dir: str, topic: str = LOG, long_fields=(), string_fields=ZONE_FIELDS,
+                  int_fields=(), time_field: str = "create_time", root: str | None = None) -> DataFrame:
+    """Archive a topic under its own field lists and time field; by default the log by creation time.
+
+    Run it again with the same ``root`` and it goes on after the last message archived.
+    """
+    root = root or work_dir(spark, "archive_topic")
+    rows = topic_rows(log_stream(spark, data_dir, topic=topic), long_fields, string_fields, int_fields, time_field)
+    run_to_end(start_archive_stream(rows, f"{root}/archive", f"{root}/_checkpoint", AVAILABLE_NOW))
+    return spark.read.schema(rows.schema).parquet(f"{root}/archive")
+
+
 def archive_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Batch-write the whole log as archive rows into a backfill folder, replacing only the days written."""
     out = out or f"{work_dir(spark, 'archive_backfill')}/backfill"

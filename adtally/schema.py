@@ -19,6 +19,12 @@ EVENT_FIELDS = (
 # The archive keeps the 32 event fields followed by these three.
 ARCHIVE_FIELDS = EVENT_FIELDS + ("description", "zone_id", "uuid")
 
+# Fields that can hold an id of the device.
+DEVICE_FIELDS = ("mac", "android_id", "gaid", "imei", "mid")
+
+# Device ids that many devices share.
+SHARED_IMEIS = ("000000000000000", "111111111111111")
+
 # Ad dimensions of the counter tables, in table column order.
 DIMENSIONS = ("location_id", "app_id", "provider", "ad_id", "ad_type", "data_source")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days, adaptive execution with skew handling, RocksDB state.
 RECOMMENDED_CONF = {
@@ -50,3 +50,10 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table of a data folder lives: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The frame written below the shared root and read back: computed once, and safe from lost executors."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

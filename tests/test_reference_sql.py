@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_dir
 from adtally.plans import counter_tables as C
+from adtally.plans import device_reports as D
 from adtally.plans import sql
 from adtally.plans import user_reports as U
 
@@ -31,6 +32,7 @@ JOBS = {
     "counter_day_totals": C.counter_day_totals,
     "counter_backfill": C.counter_backfill,
     "counter_drift": C.counter_drift,
+    "last_touch_conversions": D.last_touch_conversions,
 }
 TABLES = ("adlog_archive", "counter_rows", "app_user_report", "day_user_report")
 
