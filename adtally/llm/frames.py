@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally import session
 from adtally.session import table_path, work_dir
 
 # Labelled rows whose remainder here is 0 are never learned from, so that they can measure accuracy.
@@ -19,18 +20,22 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new folder below ``spark.checkpoint.dir``; a local session that names none gets a temporary one."""
+def _name_shared_folder(spark: SparkSession) -> None:
+    """Give a local session that names no ``spark.checkpoint.dir`` a temporary one."""
     if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.master.startswith("local["):
         spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="adtally-"))
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new folder below ``spark.checkpoint.dir``."""
+    _name_shared_folder(spark)
     return work_dir(spark, name)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The frame written to shared storage and read back: computed once, and safe from lost executors."""
-    folder = fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    _name_shared_folder(df.sparkSession)
+    return session.stored(df, name)
 
 
 def held_out(doc_id: str = "doc_id"):

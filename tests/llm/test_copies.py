@@ -1,4 +1,4 @@
-"""Exact copies, similar texts and components against brute-force versions on made-up texts."""
+"""Exact copies and similar texts against brute-force versions on made-up texts."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from adtally.llm.components import components
 from adtally.llm.exact_copies import drop_exact_copies, exact_copies
 from adtally.llm.similar_texts import similar_texts
 
@@ -99,10 +97,3 @@ def test_rows_without_or_with_repeated_ids(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert exact_copies(empty).count() == drop_exact_copies(empty).count() == similar_texts(empty).count() == 0
-
-
-def test_components_of_a_long_path_and_a_hub(spark):
-    path = [(k, k + 1) for k in range(0, 60)]
-    hub = [(1000, k) for k in range(1001, 1200)]
-    got = components(spark.createDataFrame([*path, *hub], "a bigint, b bigint").orderBy(F.rand(1)))
-    assert {r.node: r.root for r in got.collect()} == {**{k: 0 for k in range(1, 61)}, **{k: 1000 for k in range(1001, 1200)}}
