@@ -1,9 +1,9 @@
 """Secrets such as passwords and access keys in texts, told from harmless look-alikes by a random forest.
 
-A candidate is a run of at least 16 letters, digits and signs of Base64, with both letters and digits. The
-forest, trained on labelled findings, judges it by its length, how often its kind of character
-changes, how much of it is common words, the path it comes from and the words next to it. All steps are
-DataFrame functions.
+A candidate is a run of at least 16 letters, digits and signs of Base64, with both letters and digits, or
+the whole value after an equals sign or a colon, of any length and with any signs. The forest, trained on
+labelled findings, judges it by its length, how often its kind of character changes, how much of it is
+common words, the path it comes from and the words next to it. All steps are DataFrame functions.
 
 Null and empty texts hold no candidates. A candidate that occurs several times gives a row each time.
 """
@@ -18,7 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUN = r"[A-Za-z0-9+/_-]"
-CANDIDATE = rf"(?<!{RUN})(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z]){RUN}{{16,}}"
+LONG_RUN = rf"(?<!{RUN})(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z]){RUN}{{16,}}"
+# Behind an equals sign or a colon, with white space and an opening quote between; the first test is a quick one.
+ASSIGNED = r"(?<=[=:>\s\"'\\])(?=[^\s\"'\\=:>])(?<=[=:]>?\s{0,3}\\?[\"']?)"
+# A value in quotes goes to the closing quote of its line, past escaped ones unless its own quotes are escaped.
+QUOTED = (
+    r"(?<=\\[\"'])[^\"'\\\r\n]+(?=\\[\"'])"
+    r"|(?<=(?<!\\)\")[^\"\\\r\n]*+(?:\\.[^\"\\\r\n]*+){0,200}+(?=\")"
+    r"|(?<=(?<!\\)')[^'\\\r\n]*+(?:\\.[^'\\\r\n]*+){0,200}+(?=')"
+)
+# Other values go to white space, the next field or a closing quote. The bound keeps text without spaces linear.
+PLAIN = r"\S{1,4000}?(?=[&,;][\"']?[\w.-]+[\"']?[=:]|[.,;\"'}\]]*(?:\s|\z)|\\?[\"'][,;:)\]}>]|</|(?<=\S{4000}))"
+CANDIDATE = rf"(?=({ASSIGNED}(?:{QUOTED}|{PLAIN})|{LONG_RUN}))"
 CHANGE = "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[^A-Za-z0-9])(?=[A-Za-z0-9])"
 SECRET_WORDS = "pass(word|wd|phrase)?|pwd|secret|token|credential|auth|api.?key|access.?key|private"
 HARMLESS_WORDS = "commit|revision|checksum|digest|sha|md5|hash|uuid|guid|build|version|example|sample|dummy|placeholder"
@@ -37,19 +48,29 @@ def common_words(docs: DataFrame, n: int = DICTIONARY_WORDS) -> list[str]:
 
 
 def candidates(docs: DataFrame, keep: list[str], path: str = "source") -> DataFrame:
-    """Columns ``keep``, then ``path, before, candidate, after`` of each candidate in the texts."""
-    some = docs.where(F.col("text").rlike(CANDIDATE))
-    words = some.select(*keep, F.col(path).alias("path"), F.split("text", r"\s+").alias("words"))
-    at = words.select("*", F.posexplode("words").alias("at", "word")).where(F.col("word").rlike(CANDIDATE))
-
-    def word(offset: int) -> Column:
-        return F.coalesce(F.get("words", F.col("at") + offset), F.lit(""))
-
-    found = F.regexp_extract("word", CANDIDATE, 0)
-    head = F.call_function("substring_index", F.col("word"), found, F.lit(1))
-    return at.select(
-        *keep, "path", F.concat_ws(" ", word(-2), word(-1), head).alias("before"), found.alias("candidate"),
-        word(1).alias("after"),
+    """Columns ``keep``, then ``path, before, candidate, after`` of each candidate in the texts.
+
+    ``before`` is the name of the field and up to two words ahead of it, ``after`` the next word.
+    """
+    # Cut where candidates start, so that piece k + 1 starts with candidate k; the space keeps the first piece.
+    text = F.concat(F.lit(" "), F.col("text"))
+    sites = F.struct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(1)).alias("found"), F.split(text, CANDIDATE).alias("pieces"))
+
+    def around(site: Column) -> Column:
+        def one(found: Column, k: Column) -> Column:
+            ahead = F.concat(F.when(k > 0, F.right(F.get(site.pieces, k - 1), F.lit(200))).otherwise(""), F.right(F.get(site.pieces, k), F.lit(200)))
+            rest = F.substring(F.get(site.pieces, k + 1), F.length(found) + 1, F.lit(200))
+            return F.struct(ahead.alias("ahead"), found.alias("value"), rest.alias("rest"))
+
+        return F.transform(site.found, one)
+
+    each = docs.where("text is not null").select(*keep, F.col(path).alias("path"), F.explode(F.transform(F.array(sites), around)[0]).alias("at"))
+    # A long run at the start of a quoted sentence is a candidate besides the sentence.
+    run = F.when(F.col("at.value").rlike(r"\s"), F.regexp_extract("at.value", f"^{LONG_RUN}", 0)).otherwise("")
+    return each.select(
+        *keep, "path", F.regexp_extract("at.ahead", r"(?:\S+\s+){0,2}[^\s,;&?{}]*\z", 0).alias("before"),
+        F.explode(F.array_remove(F.array("at.value", run), "")).alias("candidate"),
+        F.regexp_extract("at.rest", r"^\S*\s+(\S+)", 1).alias("after"),
     )
 
 

@@ -104,3 +104,26 @@ def test_secrets_are_told_from_look_alikes(spark):
     later = made.where("id >= 400").select(F.col("id").alias("doc_id"), "text", F.lit(None).cast("string").alias("source"), "secret")
     found = secrets.find_secrets(later.unionByName(later.limit(1).withColumn("text", F.lit(None).cast("string"))), model, ["password"])
     assert {r.doc_id for r in found.collect()} == set(range(401, 600, 2))
+
+
+def test_every_secret_of_a_word_and_every_assigned_value_is_a_candidate(spark):
+    # Made-up credentials and look-alikes for the test.
+    code, token = "9fceb02d0ae598e95dc970b74767f19372d61af8", "abcd1234efgh5678ijkl"
+    texts = {
+        f'{{"commit":"{code}","token":"{token}"}}': {(code, 'commit":"'), (token, '"token":"')},
+        f"https://a.example/x?commit={code}&token={token} end": {(code, "commit="), (token, "token=")},
+        f"{code},{token}": {(code, ""), (token, "")},
+        "then password=S3cr3t!pass was": {("S3cr3t!pass", "then password=")},
+        "pwd=hunter2hunter": {("hunter2hunter", "pwd=")},
+        'password = "two words" ok': {("two words", 'password = "')},
+        f'note: "{token} is it"': {(f"{token} is it", 'note: "'), (token, 'note: "')},
+        r'{\"token\":\"abc!1\",\"n\":\"x\"}': {("abc!1", r'"token\":\"'), ("x", r'"n\":\"')},
+    }
+    rows = spark.createDataFrame([(k, text, "s") for k, text in enumerate(texts)], "doc_id int, text string, source string")
+    found = {k: set() for k in range(len(texts))}
+    for row in secrets.candidates(rows, ["doc_id"]).collect():
+        found[row.doc_id].add((row.candidate, row.before.strip()))
+    for k, (text, wanted) in enumerate(texts.items()):
+        assert {value for value, _ in wanted} <= {value for value, _ in found[k]}, (text, found[k])
+        for value, before in wanted:
+            assert any(v == value and b.endswith(before) for v, b in found[k]), (text, found[k])
