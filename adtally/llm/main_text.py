@@ -1,7 +1,7 @@
 """The main text of web pages, without menus, adverts, comments and other page furniture.
 
-A page is read into a tree, and parts that are furniture by their tag or by a word in their class, id
-or role are cut off. Each paragraph then passes points for its length and commas to the elements
+A page is read into a tree, and parts that are furniture by their tag or by their class, id or role are
+cut off, unless they turn out to be wrapped around the page's content. Each paragraph then passes points for its length and commas to the elements
 around it, fewer with each level, and an element's points are discounted by the share of its text that
 is linked. The element with the most points holds the article; siblings that score well, or that are
 paragraphs of running text, belong to it too.
@@ -31,9 +31,20 @@ FURNITURE_WORDS = {
     "cookie", "cookies", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "pagination", "popup", "promo", "recommended", "related", "respond", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    # Usual compounds; others, such as has-sidebar, often name what an element stands beside.
+    "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "author-bio", "comment-form", "comment-list",
+    "comment-respond", "comments-area", "comments-section", "cookie-banner", "cookie-consent", "cookie-notice",
+    "footer-widgets", "main-menu", "main-nav", "main-navigation", "nav-bar", "nav-links", "nav-menu", "newsletter-signup",
+    "page-footer", "page-header", "post-navigation", "related-articles", "related-posts", "share-buttons", "share-links",
+    "sidebar-left", "sidebar-right", "site-footer", "site-header", "site-nav", "site-navigation", "social-links",
+    "social-media", "social-share", "top-bar", "widget-area",
 }
+# Readers' comments can be longer than the article, and each can be an article element.
+COMMENT_WORDS = {word for word in FURNITURE_WORDS if word.startswith("comment")} | {"respond"}
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+VALUE = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)")
+HIDDEN = re.compile(r"(?<![\w:-])hidden(?![\w:-]|\s*=)", re.I)
+UNSEEN = re.compile(r"display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 EMPTY_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCK_TAGS = {
     "address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -56,10 +67,10 @@ MAX_DEPTH = 400
 class Element:
     """An element, the texts and elements in it, and the points that paragraphs have passed to it."""
 
-    __slots__ = ("tag", "parent", "parts", "furniture", "depth", "points", "size", "linked", "commas")
+    __slots__ = ("tag", "parent", "parts", "names", "furniture", "depth", "points", "size", "linked", "commas")
 
-    def __init__(self, tag: str, parent: Element | None, furniture: bool = False):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+    def __init__(self, tag: str, parent: Element | None, names: set[str] = frozenset(), furniture: bool = False):
+        self.tag, self.parent, self.names, self.furniture = tag, parent, names, furniture
         self.parts: list[str | Element] = []
         self.depth = parent.depth + 1 if parent else 0
         self.points, self.size, self.linked, self.commas = 0.0, 0, 0, 0
@@ -71,15 +82,22 @@ class Element:
         return at is not None
 
 
-def _is_furniture(tag: str, attributes: str, parent: Element) -> bool:
+def _names(attributes: str) -> set[str]:
+    """Whole class names, id and role, in lower case with hyphens and without a number at the end."""
+    names = " ".join("".join(found) for found in NAMED.findall(attributes)).lower().replace("_", "-")
+    return {name.rstrip("-0123456789") for name in names.split()}
+
+
+def _is_furniture(tag: str, attributes: str, names: set[str], parent: Element) -> bool:
     if tag in FURNITURE_TAGS:
         return True
     if tag == "header":
         return not parent.within(ARTICLE_TAGS)
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    words = (word for names in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", "".join(names).lower()))
-    return any(word in FURNITURE_WORDS for word in words) or bool(HIDDEN.search(attributes))
+    if not names.isdisjoint(FURNITURE_WORDS) or UNSEEN.search(attributes):
+        return True
+    return "hidden" in attributes.lower() and bool(HIDDEN.search(VALUE.sub("=", attributes)))
 
 
 def _close(at: Element, tags: set[str], stop: set[str]) -> Element:
@@ -113,15 +131,47 @@ def parse(html: str) -> Element:
             at = _close(at, {"p"}, {"td", "th", "table", "button"})
         if tag in SIBLINGS:
             at = _close(at, *SIBLINGS[tag])
-        element = Element(tag, at, _is_furniture(tag, match[4], at))
+        names = _names(match[4]) if match[4] else frozenset()
+        element = Element(tag, at, names, _is_furniture(tag, match[4], names, at))
         at.parts.append(element)
         if element.depth < MAX_DEPTH and (tag in BLOCK_TAGS or not match[4].endswith("/")):
             at = element
     if read < len(html):
         at.parts.append(html[read:])
+    _keep_wrappers(root)
     return root
 
 
+def _keep_wrappers(root: Element) -> None:
+    """Elements around the page's content are no furniture, whatever they are called.
+
+    They hold the main element, all article elements or most of the running text; beside an article
+    element, which can be shorter than an advert, that takes a long text and nearly all of it. Comments
+    only count as such around a main element.
+    """
+    order = [root]
+    for at in order:
+        order.extend(part for part in at.parts if not isinstance(part, str))
+    if not any(at.furniture for at in order):
+        return
+    held = {}
+    for at in reversed(order):
+        prose = 0 if at.tag in ("a", "nav", "footer") else sum(len(part) for part in at.parts if isinstance(part, str) and len(part.strip()) >= 25)
+        inner = [held[id(part)] for part in at.parts if not isinstance(part, str)]
+        held[id(at)] = (
+            (at.tag == "main") + sum(one[0] for one in inner),
+            (at.tag == "article") + sum(one[1] for one in inner),
+            prose + sum(one[2] for one in inner),
+        )
+    mains, articles, prose = held[id(root)]
+    for at in order:
+        if at.furniture:
+            own = held[id(at)]
+            most = own[2] > 0.8 * prose and own[2] >= 1000 if mains or articles else own[2] > 0.5 * prose
+            around = own[1] == articles > 0 or most
+            at.furniture = not (own[0] or (around and at.names.isdisjoint(COMMENT_WORDS)))
+
+
 def _measure(root: Element) -> None:
     """Sizes of all and of linked text below each element, and the points that paragraphs pass up."""
     stack = [(root, False, False)]

@@ -31,6 +31,25 @@ def test_article_without_page_furniture():
     assert main_text(page) == "\n".join(["Flood & fire", f"{prose} Second line", "Short one.", "One", "Two", prose])
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div style="overflow:hidden">', '<div class="overflow-hidden">', '<div class="content has-sidebar">', "<form>", '<div class="widget">',
+])
+def test_wrappers_keep_their_article(wrapper):
+    end = f"</{wrapper[1:].split()[0].strip('>')}>"
+    side = f'<div hidden><p>{PROSE}</div><div class="sidebar"><p>{PROSE}</div>'
+    for article in (f"<p>{PROSE}<p>{PROSE}<p>{PROSE}", f"<article><p>{PROSE}<p>{PROSE}<p>{PROSE}</article>"):
+        assert main_text(f"<body>{wrapper}{article}{end}{side}</body>") == "\n".join([PROSE.strip()] * 3)
+
+
+def test_long_comments_stay_out():
+    comments = f'<section id="comments"><article class="comment"><p>{PROSE * 9}</article></section>'
+    assert main_text(f"<body><div><p>{PROSE}<p>{PROSE}</div>{comments}</body>") == "\n".join([PROSE.strip()] * 2)
+
+
+def test_long_footer_of_a_short_article_stays_out():
+    assert main_text(f"<body><article><p>{PROSE}</article><footer>{PROSE * 3}<p>{PROSE * 3}</footer></body>") == PROSE.strip()
+
+
 def test_odd_pages(spark):
     odd = {None: "", "": "", "<div></div>": "", "plain text": "plain text", "<p>a<p>b</div>": "a\nb", "<b>" * 3000 + "deep": "deep",
            "<p>1 < 2 &lt; 3</p>": "1 < 2 < 3", "<!-- open": ""}
