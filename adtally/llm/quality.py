@@ -25,6 +25,8 @@ from adtally.llm.logistic import fit_logistic, probability
 MAX_PER_LABEL = 4000
 MAX_UNLABELLED = 10_000
 ROUNDS = 3
+# Words over which repetition is measured.
+STRETCH = 200
 # Share of the unlabelled documents that a classifier labels in a round, and how sure it has to be.
 TAUGHT, SURE = 0.1, 0.9
 KINDS = {
@@ -34,6 +36,16 @@ KINDS = {
 TEXT_FEATURES = [*KINDS, "distinct", "repeated", "word_length", "long_words"]
 
 
+def _distinct(words: list[str]) -> float:
+    """Share of distinct words in stretches of ``STRETCH`` words, averaged over the text whatever its length.
+
+    The last stretch ends with the text and may overlap the one before.
+    """
+    last = max(len(words) - STRETCH, 0)
+    shares = [len(set(words[at : at + STRETCH])) for at in (*range(0, last, STRETCH), last)]
+    return sum(shares) / len(shares) / min(len(words), STRETCH)
+
+
 def text_features(text: str | None) -> list[float]:
     words = (text or "").split()
     if not words:
@@ -43,7 +55,7 @@ def text_features(text: str | None) -> list[float]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     return [
         *(float(np.sqrt(counts[list(kind)].sum())) for kind in KINDS.values()),
-        len(set(words[:200])) / min(len(words), 200),
+        _distinct(words),
         sum(map(eq, words, words[1:])) / len(words),
         min(float(lengths.mean()), 20.0),
         float((lengths > 25).mean()),

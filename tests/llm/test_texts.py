@@ -104,6 +104,13 @@ def test_quality_of_held_out_documents(spark, folder):
     assert quality.quality(odd, model).where("score between 0 and 1").count() == 2
 
 
+def test_repetition_counts_wherever_it_stands():
+    at = quality.TEXT_FEATURES.index("distinct")
+    varied = " ".join(f"word{k}" for k in range(200))
+    assert quality.text_features(varied)[at] == quality.text_features(f"{varied} {varied}")[at] == 1
+    assert quality.text_features(varied + " buy it now" * 1000)[at] < 0.1
+
+
 def test_learning_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b c", "en", "s", 5)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
