@@ -1,13 +1,11 @@
 """Passages of a benchmark inside documents, found with DataFrame functions alone.
 
-Texts are compared as lower-case words without punctuation. Each document is cut into windows as long
-as the benchmark items, and windows get a 64-bit SimHash of their words. Two fingerprints within
-``RADIUS`` bits agree up to two bits in one of four blocks of 16; both sides try every change of one
-bit in each block, so a join on changed blocks finds all such pairs. Each pair is then compared by the
-exact weighted similarity of its five-word shingles, where shingles that many items share weigh less.
-
-Windows are placed only where they can match: an item that reaches the similarity keeps one of its first
-shingles, so a window starts where one of those would put the item. Items of fewer than five words
+Texts are compared as lower-case words without punctuation. An item that reaches the similarity keeps one
+of its rarest shingles of five words, so a window as long as the item starts where one of those would put
+it. Each window is then compared with that item by the exact weighted similarity of their shingles, where
+shingles that many items share weigh less.
+
+Items of fewer than five words
 can't be told from common phrases and are not searched. Null, empty and shorter texts hold no passage.
 Large benchmarks are searched in blocks of items, each with one scan of the documents.
 """
@@ -22,9 +20,7 @@ from pyspark.sql import functions as F
 from adtally.llm.frames import stored
 
 SHINGLE = 5
-RADIUS = 11
-BLOCKS, BLOCK_BITS = 4, 16
-# A block's first shingles are listed in the scan and its items broadcast.
+# A block's rarest shingles are listed in the scan and its items broadcast.
 ITEMS_PER_SCAN = 10_000
 
 
@@ -51,29 +47,6 @@ def _shingles(words: Column) -> Column:
     return _bound(words, lambda own: F.transform(_starts(own), lambda at: _shingle(own, at)))
 
 
-def simhash(words: Column) -> Column:
-    """64 bits, each set when more than half of the words' hashes have it."""
-    def bits(hashes: Column) -> Column:
-        def more(found: Column, bit: Column) -> Column:
-            votes = F.aggregate(hashes, F.lit(0), lambda n, x: n + F.getbit(x, bit).cast("int"))
-            flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-            return found.bitwiseOR(F.when(votes * 2 > F.size(hashes), flag).otherwise(F.lit(0).cast("bigint")))
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), more)
-
-    return _bound(F.transform(words, lambda word: F.xxhash64(word)), bits)
-
-
-def _changed_blocks(fingerprint: Column) -> Column:
-    """One row for each block and each change of at most one of its bits."""
-    keys = []
-    for block in range(BLOCKS):
-        own = F.shiftrightunsigned(fingerprint, block * BLOCK_BITS).bitwiseAND(F.lit(2**BLOCK_BITS - 1))
-        keys += [own.bitwiseXOR(F.lit(change)) + F.lit(block << BLOCK_BITS)
-                 for change in (0, *(1 << bit for bit in range(BLOCK_BITS)))]
-    return F.explode(F.array(*keys))
-
-
 def _items(benchmark: DataFrame) -> DataFrame:
     """Items with their weighted shingles, in order of first appearance."""
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE).distinct()
@@ -83,13 +56,19 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return first.join(several, "shingle")
 
 
+def _item_key() -> Column:
+    """Tells items apart that share an id; a null id can be joined by it too."""
+    return F.xxhash64("item_id", "words").alias("item_key")
+
+
 def _windows(docs: DataFrame, weighted: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id, start, words`` of each stretch of a document that could match an item."""
+    """``doc_id, start, words`` of each stretch of a document that could match an item, and the item."""
     by_item = Window.partitionBy("item_id", "words")
-    before = F.sum("weight").over(by_item.orderBy("at")) - F.col("weight")
+    before = F.sum("weight").over(by_item.orderBy(F.desc("weight"), "at")) - F.col("weight")
     can_miss = (1 - similarity) * F.sum("weight").over(by_item) + 1e-9
     first = weighted.withColumn("before", before).withColumn("can_miss", can_miss).where("before <= can_miss")
-    first = stored(first.select("shingle", F.col("at").alias("from"), F.size("words").alias("size")).distinct(), "first-shingles")
+    first = first.select("shingle", F.col("at").alias("from"), F.size("words").alias("size"), "item_id", _item_key())
+    first = stored(first, "rarest-shingles")
     known = ", ".join(f"{row.shingle}L" for row in first.select("shingle").distinct().collect())  # see ITEMS_PER_SCAN
     shingle = ", ".join(f"words[at + {k}]" for k in range(SHINGLE))
     # One expression over the words, so that each text is split once.
@@ -104,26 +83,17 @@ def _windows(docs: DataFrame, weighted: DataFrame, similarity: float) -> DataFra
     placed = each.withColumn("shingle", _shingle(F.col("words"), F.col("at"))).join(F.broadcast(first), "shingle")
     start = F.greatest(F.col("at") - F.col("from"), F.lit(0))
     size = F.col("at") - F.col("from") + F.col("size") - start
-    windows = placed.select("doc_id", start.alias("start"), F.slice("words", start + 1, size).alias("words"))
+    windows = placed.select("doc_id", start.alias("start"), F.slice("words", start + 1, size).alias("words"), "item_id", "item_key")
     return stored(windows.distinct(), "windows")
 
 
 def _matches(docs: DataFrame, weighted: DataFrame, similarity: float, outside: float) -> DataFrame:
-    windows = _windows(docs, weighted, similarity).withColumn("print", simhash(F.col("words")))
     items = weighted.groupBy("item_id", "words").agg(
         F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("weights"), F.sum("weight").alias("total")
     )
-    items = items.select("item_id", "weights", "total", simhash(F.col("words")).alias("item_print"))
-    items = stored(items, "items")
-    near = (
-        windows.withColumn("key", _changed_blocks(F.col("print")))
-        .join(items.select("item_id", "item_print", _changed_blocks(F.col("item_print")).alias("key")), "key")
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc_id", "start", "words", "item_id", "item_print")
-        .distinct()
-    )
+    items = stored(items.select(_item_key(), "weights", "total"), "items")
     own = F.array_distinct(_shingles(F.col("words")))
-    pairs = near.join(items, ["item_id", "item_print"]).withColumn("own", own)
+    pairs = _windows(docs, weighted, similarity).join(items, "item_key").withColumn("own", own)
     common = F.array_intersect("own", F.map_keys("weights"))
     shared = F.aggregate(common, F.lit(0.0), lambda total, x: total + F.element_at("weights", x))
     either = F.col("total") + F.lit(outside) * (F.size("own") - F.size(common))

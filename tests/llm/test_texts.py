@@ -71,6 +71,14 @@ def test_passages_are_found_whole_cased_and_slightly_changed(spark):
     assert len(got) == 4 and all(0.8 <= r.similarity <= 1 for r in got)
 
 
+def test_passages_with_another_ending_are_all_found(spark):
+    items = [(k, " ".join(f"w{(k * 7919 + j * j * 31 + j) % 5003}" for j in range(50))) for k in range(400)]
+    docs = [(k, " ".join(text.split()[:46] + [f"end{k}x{j}" for j in range(4)])) for k, text in items]
+    got = benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                             spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(k, k) for k, _ in items}
+
+
 def test_language_of_held_out_documents(spark, folder):
     docs = read(spark, folder, "documents")
     model = languages.learn(docs)
