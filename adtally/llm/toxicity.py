@@ -3,7 +3,7 @@
 Text is folded first: lower case, look-alike letters of other scripts and digits or signs written
 for letters become Latin letters, and everything else but letters becomes a space. A one can stand for i
 or l; a text with ones is read both ways and the stronger reading counts. Entries match at
-word starts, so one entry covers a word's inflections. An Aho-Corasick automaton finds all entries in
+word starts, so one entry covers a word's inflections; words of two and three letters match whole. An Aho-Corasick automaton finds all entries in
 one pass. An entry inside an exception phrase (learned from harmless documents, or given) does not
 count. The summed weights are divided by a slowly growing function of the length and turned into a
 probability.
@@ -23,8 +23,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import learning_sample
+from adtally.llm.frames import learning_sample, stored
 from adtally.llm.logistic import fit_logistic
+from adtally.llm.similar_texts import similar_texts
 
 # Letters of other scripts, digits and signs that stand in for Latin letters.
 LOOK_ALIKES = (
@@ -35,12 +36,13 @@ LOOK_ALIKES = (
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 STEM_LENGTHS = range(4, 10)
+SHORT_WORDS = range(2, 4)
 MAX_PER_LABEL = 4000
 MAX_ENTRIES = 2000
 # Twice the log-likelihood ratio from which an entry is taken to go with toxic documents.
 LEAST_EVIDENCE = 20.0
-# Rarer entries tell more about single documents and their copies than about toxic language.
-LEAST_SHARE = 0.02
+# Toxic documents, near copies aside, that have to hold an entry.
+LEAST_TOXIC = 3
 
 
 def fold(text: str) -> str:
@@ -96,14 +98,13 @@ class Lexicon:
         return sum(hit[2] for hit in hits)
 
 
-def _evidence(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
+def _evidence(n_toxic: int, n_clean: int) -> Column:
     """Twice the log-likelihood ratio of one rate for each label against one rate for both."""
-    total = 0.0
-    rate = (toxic + clean) / (n_toxic + n_clean)
-    for seen, n in ((toxic, n_toxic), (clean, n_clean)):
+    rate = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
+    total = F.lit(0.0)
+    for seen, n in ((F.col("toxic"), n_toxic), (F.col("clean"), n_clean)):
         for count, expected in ((seen, n * rate), (n - seen, n * (1 - rate))):
-            if count and expected:
-                total += 2 * count * math.log(count / expected)
+            total += F.when((count > 0) & (expected > 0), 2 * count * F.ln(count / expected)).otherwise(0.0)
     return total
 
 
@@ -124,33 +125,43 @@ def _count(sample: DataFrame, phrases_of) -> DataFrame:
 
 def _stems(folded: str) -> set[str]:
     words = set(folded.split())
-    return {word[:size] for word in words for size in STEM_LENGTHS if len(word) >= size}
+    stems = {word[:size] for word in words for size in STEM_LENGTHS if len(word) >= size}
+    return stems | {f"{word} " for word in words if len(word) in SHORT_WORDS}
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One document of each label from each group of similar texts."""
+    groups = similar_texts(sample.select("doc_id", "text")).select("doc_id", "component_id")
+    labelled = sample.select("doc_id", "toxic").join(groups, "doc_id")
+    kept = stored(labelled.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")), "without-near-copies")
+    return sample.join(F.broadcast(kept.select("doc_id", "toxic")), ["doc_id", "toxic"], "left_semi")
 
 
 def learn(docs: DataFrame, labels: DataFrame, exceptions: set[str] = frozenset(),
           max_per_label: int = MAX_PER_LABEL) -> Lexicon:
     """A lexicon from at most ``max_per_label`` documents of each label, held-out ones left out.
 
-    An entry is a word start seen in toxic documents far more often than chance allows; of entries
-    that contain each other only the best stays. Two-word phrases around an entry that only harmless
+    An entry is a word start, or a whole short word, seen in toxic documents far more often than chance
+    allows, however rare it is; near copies count once. Of entries that contain each other only the best stays. Two-word phrases around an entry that only harmless
     documents hold become exceptions. Without labels of both kinds the lexicon is empty.
     """
     chosen = learning_sample(labels.select("doc_id", "toxic"), "toxic", max_per_label, [])
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]).persist()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
+    sample = _without_near_copies(stored(labelled, "labelled")).persist()
     try:
         n = {int(row.toxic): row["count"] for row in sample.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect()}
         n_clean, n_toxic = n.get(0, 0), n.get(1, 0)
         if not n_clean or not n_toxic:
             return Lexicon({}, set(exceptions))
-        often = F.col("toxic") >= max(3, LEAST_SHARE * n_toxic)
-        common = _count(sample, _stems).where(often & (F.col("toxic") * n_clean > 3 * F.col("clean") * n_toxic))
-        rows = common.orderBy(F.desc("toxic"), "phrase").limit(50 * MAX_ENTRIES).collect()
-        ranked = sorted(((_evidence(r.toxic, r.clean, n_toxic, n_clean), len(r.phrase), r) for r in rows), key=lambda x: (-x[0], -x[1], x[2].phrase))
+        often = (F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") * n_clean > 3 * F.col("clean") * n_toxic)
+        telling = _count(sample, _stems).where(often).withColumn("evidence", F.round(_evidence(n_toxic, n_clean), 6))
+        telling = telling.where(F.col("evidence") >= LEAST_EVIDENCE)
+        ranked = telling.orderBy(F.desc("evidence"), F.desc(F.length("phrase")), "phrase").limit(50 * MAX_ENTRIES).collect()
         weights: dict[str, float] = {}
         starts: set[str] = set()
-        for evidence, _, row in ranked:
+        for row in ranked:
             entry = row.phrase
-            if evidence < LEAST_EVIDENCE or len(weights) == MAX_ENTRIES:
+            if len(weights) == MAX_ENTRIES:
                 break
             if entry in starts or any(entry[:size] in weights for size in range(1, len(entry))):
                 continue
@@ -172,7 +183,7 @@ def _harmless_phrases(sample: DataFrame, weights: dict[str, float], least: int =
 
     def around(folded: str) -> set[str]:
         words = folded.split()
-        at = [i for i, word in enumerate(words) if word.startswith(entries)]
+        at = [i for i, word in enumerate(words) if f"{word} ".startswith(entries)]
         return {" ".join(words[i : i + 2]) for k in at for i in (k - 1, k) if 0 <= i < len(words) - 1}
 
     held = _count(sample, around).where((F.col("toxic") == 0) & (F.col("clean") >= least))

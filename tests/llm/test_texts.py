@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +105,18 @@ def test_toxicity_of_held_out_documents(spark, folder):
     assert lexicon.strength(lexicon.automaton(), f"such a {entry} thing") == 0 == lexicon.strength(matcher, None)
 
 
+def test_rare_and_short_toxic_words_are_learned(spark):
+    # Made-up words stand in for insults: each in 1 % of the toxic documents, one of them of three letters.
+    insults = ["zug"] + [f"{a}{b}orgel" for a in "bdfgklmnprst" for b in "aeiou"] + [f"{a}ikkel" for a in "bdfgklmnprst"]
+    draw = random.Random(7)
+    plain = ["w" + "".join(draw.choices("abcdefgh", k=5)) for _ in range(500)]
+    rows = [(k, " ".join(draw.choices(plain, k=20) + [insults[k // 2 % len(insults)]] * (k % 2)), k % 2) for k in range(5000)]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    lexicon = toxicity.learn(made.select("doc_id", "text"), made.select("doc_id", "toxic"))
+    tests = spark.createDataFrame([(k, f"you {word} there") for k, word in enumerate(insults)] + [(99, "you zugspitze there")], "doc_id bigint, text string")
+    assert {r.doc_id for r in toxicity.toxicity(tests, lexicon).where("predicted = 1").collect()} == set(range(len(insults)))
+
+
 def test_quality_of_held_out_documents(spark, folder):
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     model = quality.learn(docs, labels)
