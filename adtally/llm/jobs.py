@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.llm import exact_copies as copies
 from adtally.llm import languages, packing, quality, similar_texts, token_files, toxicity
 from adtally.llm.benchmark_overlap import benchmark_passages
+from adtally.llm.fill_in_middle import fill_in_middle, original_text
 from adtally.llm.frames import fresh_folder, held_out, read
 from adtally.llm.main_text import extract_main_text
+from adtally.llm.repeated_passages import without_repeated_passages
 from adtally.llm.tokens import tokenizer_file
 
 
@@ -65,3 +68,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with its place in the document."""
     return benchmark_passages(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes that an earlier one holds."""
+    cut = without_repeated_passages(read(spark, data_dir, "documents"))
+    gone = F.aggregate(F.zip_with("span_starts", "span_ends", lambda a, b: b - a), F.lit(0).cast("bigint"), lambda n, x: n + x)
+    return cut.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("span_starts").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rewritten for fill-in-the-middle training, with digests of the result and of its way back."""
+    made = fill_in_middle(read(spark, data_dir, "documents"))
+    back = original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
