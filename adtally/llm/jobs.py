@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adtally.llm import exact_copies as copies
 from adtally.llm import languages, packing, quality, similar_texts, token_files, toxicity
 from adtally.llm.benchmark_overlap import benchmark_passages
+from adtally.llm.collocations import collocations
 from adtally.llm.fill_in_middle import fill_in_middle, original_text
 from adtally.llm.frames import fresh_folder, held_out, read
 from adtally.llm.main_text import extract_main_text
@@ -85,3 +86,8 @@ def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
                        F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read(spark, data_dir, "documents"))
