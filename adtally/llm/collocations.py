@@ -39,6 +39,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 4 << 20
 # Text whose chunks a task counts before it sends them on.
 HELD_BYTES = 64 << 20
+# Parts of a language's phrases that are ranked on their own before the best of all are.
+SHARES = 64
 
 
 def chunks(text: bytes, overlap: int) -> list[bytes]:
@@ -197,11 +199,15 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered_per
         .groupBy("lang", F.expr("substring_index(substring_index(phrase, ' ', end), ' ', -length)").alias("phrase"))
         .agg(F.max("a").alias("longer"))
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("worst.score"), F.desc("a"), "phrase")
+    best = [F.desc("worst.score"), F.desc("a"), F.asc("phrase")]
+    # Ranked in shares first, so that no task sorts all phrases of a language.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
     kept = (
         scored.join(inside, ["lang", "phrase"], "left")
         .where(f"longer is null or 100 * cast(longer as decimal(20, 0)) < {int(covered_percent)} * cast(a as decimal(20, 0))")
-        .withColumn("rank", F.row_number().over(best))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*best)))
+        .where(F.col("rank") <= per_language)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)))
         .where(F.col("rank") <= per_language)
     )
     words = common.where("phrase = ''").select("lang", F.col("a").alias("n"))
