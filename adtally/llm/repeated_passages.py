@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -37,6 +38,8 @@ BLOCK_BYTES = 4 << 20
 STEP = 1 << 16
 # Strings in a stretch at most; longer ones come from texts that repeat themselves.
 MAX_STRETCH = 64
+# Stretches whose suffixes are sorted at once, in bytes, unless more share a hash.
+SORT_BYTES = 1 << 20
 LAST_ID = np.iinfo(np.int64).max
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 FOUND = np.dtype([("stretch", "<i4"), ("from", "<i4"), ("to", "<i4")])
@@ -63,6 +66,12 @@ def _smallest(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def _string_hashes(data: bytes, length: int) -> np.ndarray:
+    """For the string from each position on, the smallest hash of the shorter grams inside it."""
+    gram = max(1, length // 2)
+    return _smallest(_gram_hashes(np.frombuffer(data, np.uint8), gram), length - gram + 1)
+
+
 class Block:
     """Some documents in ascending order of id, and their stretches of strings with one smallest hash."""
 
@@ -79,11 +88,10 @@ class Block:
         self.distinct, self.which = np.unique(self.hashes, return_inverse=True)
 
     def _stretches(self, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        data = np.frombuffer(self.data[at : at + STEP + self.length - 1], np.uint8)
+        data = self.data[at : at + STEP + self.length - 1]
         if len(data) < self.length:
             return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-        gram = max(1, self.length // 2)
-        least = _smallest(_gram_hashes(data, gram), self.length - gram + 1)
+        least = _string_hashes(data, self.length)
         whole = np.ones(len(least) + 2, bool)  # strings that lie in one document
         whole[0] = whole[-1] = False
         first, last = np.searchsorted(self.ends, [at, at + len(data)], "right")
@@ -142,23 +150,42 @@ def _first_holders(stretches: dict[bytes, int], length: int) -> list[np.ndarray]
     return np.split(first[strings], np.cumsum(sizes)[:-1])
 
 
+def _first_holders_where_mixed(best: dict[bytes, int], length: int) -> dict[bytes, np.ndarray]:
+    """:func:`_first_holders` of the stretches that share their hash with another; all others hold no string of those."""
+    stretches = list(best)
+    sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+    hashes = _string_hashes(b"".join(stretches), length)[np.cumsum(sizes) - sizes]
+    _, which, sharing = np.unique(hashes, return_inverse=True, return_counts=True)
+    mixed = np.argsort(which, kind="stable")
+    mixed = mixed[sharing[which[mixed]] > 1]
+    new = np.flatnonzero(np.diff(which[mixed], prepend=-1))
+    parts = (np.cumsum(sizes[mixed]) // SORT_BYTES)[new]
+    firsts = {}
+    for part in np.split(mixed, new[1:][np.diff(parts) > 0]) if len(mixed) else []:
+        own = {stretches[at]: best[stretches[at]] for at in part.tolist()}
+        firsts.update(zip(own, _first_holders(own, length)))
+    return firsts
+
+
 def _compare(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Which strings of each block's stretches a document before all of the block's own holds."""
     held, best = [], {}
-    for data, sizes, ids in zip(rows["stretches"], rows["sizes"], rows["ids"]):
-        ends = np.cumsum(np.frombuffer(sizes, "<i4")).tolist()
+    for data, counts, ids in zip(rows["stretches"], rows["counts"], rows["ids"]):
+        ends = np.cumsum(np.frombuffer(counts, np.uint8) + np.int64(length - 1)).tolist()
+        data = pa.decompress(data, ends[-1], "zstd", asbytes=True)
         own = [data[a:b] for a, b in zip([0, *ends], ends)]
         ids = np.frombuffer(ids, "<i8").tolist()
         held.append((own, ids))
         for stretch, doc_id in zip(own, ids):
             if best.setdefault(stretch, doc_id) > doc_id:
                 best[stretch] = doc_id
-    firsts = dict(zip(best, _first_holders(best, length)))
-    bounds = {stretch: (int(first.min()), int(first.max())) for stretch, first in firsts.items()}
+    firsts = _first_holders_where_mixed(best, length)
+    bounds = {stretch: (doc_id, doc_id) for stretch, doc_id in best.items()}
+    bounds |= {stretch: (int(first.min()), int(first.max())) for stretch, first in firsts.items()}
     found = []
-    for (own, ids), numbers in zip(held, rows["numbers"]):
+    for own, ids in held:
         ranges = []
-        for stretch, doc_id, number in zip(own, ids, np.frombuffer(numbers, "<i4").tolist()):
+        for number, (stretch, doc_id) in enumerate(zip(own, ids)):
             low, high = bounds[stretch]
             if high < doc_id:
                 ranges.append((number, 0, len(stretch) - length + 1))
@@ -166,7 +193,15 @@ def _compare(rows: pd.DataFrame, length: int) -> pd.DataFrame:
                 steps = np.flatnonzero(np.diff(firsts[stretch] < doc_id, prepend=False, append=False))
                 ranges += [(number, a, b) for a, b in steps.reshape(-1, 2).tolist()]
         found.append(np.array(ranges, FOUND).tobytes())
-    return pd.DataFrame({"block": rows["block"], "found": found})
+    return pd.DataFrame({"block": rows["block"], "grp": rows["grp"], "found": found})
+
+
+def _groups(places: list[tuple[int, int]], groups: int) -> dict[int, np.ndarray]:
+    """The numbers of a block's distinct stretches, by the group where each is compared."""
+    group = np.array([place % groups for _, place in places], np.int64)
+    order = np.argsort(group, kind="stable")
+    firsts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    return dict(zip(group[order][firsts].tolist(), np.split(order, firsts[1:])))
 
 
 def _cut(block: Block, repeated: tuple, found: np.ndarray) -> pd.DataFrame:
@@ -224,26 +259,28 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: in
     def stretches(key: tuple, docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         own = Block(docs, length)
         _, _, known, places = own.repeated(tallies.joined(totals), spread_from)
-        groups: dict[int, list] = {}
-        for (stretch, number), (doc, place) in zip(known.items(), places):
-            groups.setdefault(place % blocks, []).append((stretch, number, own.ids[doc]))
-        packed = [
-            (key[0], group, b"".join(held), np.fromiter(map(len, held), "<i4").tobytes(),
-             np.array(ids, "<i8").tobytes(), np.array(numbers, "<i4").tobytes())
-            for group, (held, numbers, ids) in ((group, zip(*members)) for group, members in groups.items())
-        ]
-        return pd.DataFrame(packed, columns=["block", "grp", "stretches", "sizes", "ids", "numbers"])
+        texts, firsts = list(known), own.ids[[doc for doc, _ in places]] if places else own.ids[:0]
+        packed = []
+        for group, numbers in _groups(places, blocks).items():
+            held = [texts[number] for number in numbers.tolist()]
+            counts = np.fromiter(map(len, held), np.int64, len(held)) - (length - 1)
+            packed.append((key[0], group, pa.compress(b"".join(held), "zstd", asbytes=True),
+                           counts.astype(np.uint8).tobytes(), firsts[numbers].astype("<i8").tobytes()))
+        return pd.DataFrame(packed, columns=["block", "grp", "stretches", "counts", "ids"])
 
     def cut(key: tuple, docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        totals = answers[answers["totals"].notna()]
-        found = b"".join(answers["found"].dropna())
         own = Block(docs, length)
-        return _cut(own, own.repeated(tallies.joined(totals), spread_from), np.frombuffer(found, FOUND))
+        repeated = own.repeated(tallies.joined(answers[answers["totals"].notna()]), spread_from)
+        groups, found = _groups(repeated[3], blocks), [np.empty(0, FOUND)]
+        for group, ranges in answers.loc[answers["found"].notna(), ["grp", "found"]].itertuples(index=False):
+            found.append(np.frombuffer(ranges, FOUND).copy())
+            found[-1]["stretch"] = groups[int(group)][found[-1]["stretch"]]
+        return _cut(own, repeated, np.concatenate(found))
 
     totals = tallies.totals(rows.groupBy("block").applyInPandas(send, tallies.SENT))
     sent = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(
-        stretches, "block bigint, grp bigint, stretches binary, sizes binary, ids binary, numbers binary")
-    found = sent.groupBy("grp").applyInPandas(lambda rows: _compare(rows, length), "block bigint, found binary")
+        stretches, "block bigint, grp bigint, stretches binary, counts binary, ids binary")
+    found = sent.groupBy("grp").applyInPandas(lambda rows: _compare(rows, length), "block bigint, grp bigint, found binary")
     answers = totals.withColumn("found", F.lit(None).cast("binary")).unionByName(found, allowMissingColumns=True)
     return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         cut, "doc_id bigint, n_bytes bigint, span_starts array<bigint>, span_ends array<bigint>, kept binary")

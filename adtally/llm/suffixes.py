@@ -27,9 +27,11 @@ def _smaller_than_next(text: np.ndarray) -> np.ndarray:
 
 def sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes, ordered by their first ``depth`` symbols at least; ends come first."""
-    data = text.tobytes()
+    padded = np.append(text, np.zeros(depth, np.uint8))
+    strings = np.ndarray(len(text), f"S{depth}", padded, strides=(1,))
     smaller = _smaller_than_next(text) & (text != END)
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda at: data[at : at + depth]), np.int64)
+    direct = np.flatnonzero(smaller)
+    direct = direct[np.argsort(strings[direct], kind="stable")]
     symbols = np.flatnonzero(np.bincount(text, minlength=256))
     cuts = np.searchsorted(text[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtally.llm import tallies
+from adtally.llm import repeated_passages, tallies
 from adtally.llm.repeated_passages import without_repeated_passages
 from adtally.llm.suffixes import common_prefixes, joined_symbols, sorted_suffixes
 
@@ -70,6 +70,7 @@ def documents():
 @pytest.mark.parametrize("length, block_bytes, spread_from", [(50, 20_000, 255), (50, 10_000, 3), (7, 30_000, 255), (50, 1 << 22, 255)])
 def test_passages_equal_brute_force(spark, monkeypatch, length, block_bytes, spread_from):
     monkeypatch.setattr(tallies, "HASHES_PER_RANGE", 2_000)
+    monkeypatch.setattr(repeated_passages, "SORT_BYTES", 3_000)
     docs = documents()
     frame = spark.createDataFrame(docs, "doc_id bigint, text string, block string")
     got = without_repeated_passages(frame, length, block_bytes, spread_from).collect()
