@@ -198,38 +198,48 @@ def extend_first_seen(table: DataFrame, later_rows: DataFrame, keep_null_devices
     )
 
 
+def device_key(imei: str = "imei"):
+    """A device as text that is never null, so that joins and bucketing treat a null device as one of its own."""
+    return F.coalesce(F.concat(F.lit("="), F.col(imei)), F.lit(""))
+
+
 def reports_from_history(history: DataFrame, rows: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
-    """The per-app and overall reports of ``day`` from the pair history of earlier days and the day's rows.
+    """The per-app and overall reports of ``day`` from the pairs of earlier days and the day's rows.
 
-    Only the report day's rows and one row per known pair are read, instead of every earlier row;
-    the results equal :func:`app_day_report` and :func:`day_report`.
+    ``history`` names devices by :func:`device_key` in ``device``, or else by ``imei``. Only the report
+    day's rows are shuffled if it is bucketed by ``device``. The results equal :func:`app_day_report` and
+    :func:`day_report`.
     """
-    today = rows.where(F.col("pt") == F.lit(day)).select("app_id", "imei").distinct().alias("t")
-    known = history.select("app_id", "imei").alias("k")
-    new_pairs = today.join(known, _pair_match("t", "k"), how="left_anti")
-    active = today.groupBy("app_id").agg(F.count("imei").alias("active_user_count"))
-    new = new_pairs.groupBy("app_id").agg(F.count("imei").alias("new_user_count"))
-    apps = active.join(new, on="app_id", how="left").select(
-        "app_id", "new_user_count", "active_user_count", F.lit(day).alias("pt"),
+    if "device" not in history.columns:
+        history = history.withColumn("device", device_key())
+    today = rows.where(F.col("pt") == F.lit(day)).select("app_id", device_key().alias("device")).distinct()
+    known = history.groupBy("device").agg(F.collect_set("app_id").alias("apps"))
+    marked = today.join(known, on="device", how="left").select(
+        "app_id", "device", F.col("apps").isNull().alias("new_device"),
+        F.coalesce(~F.array_contains("apps", F.col("app_id")), F.lit(True)).alias("new_pair"),
     )
-    devices = today.where(F.col("imei").isNotNull()).select("imei").distinct()
-    seen = history.where(F.col("imei").isNotNull()).select("imei").distinct().withColumn("_seen", F.lit(True))
-    marked = devices.join(seen, on="imei", how="left")
-    overall = marked.agg(
-        F.count(F.when(F.col("_seen").isNull(), F.col("imei"))).alias("new_user_count"),
-        F.count("imei").alias("active_user_count"),
-    ).select("new_user_count", "active_user_count", F.lit(day).alias("pt"))
+    real = F.col("device") != ""
+    apps = marked.groupBy("app_id").agg(
+        F.when(F.bool_or("new_pair"), F.count_if(real & F.col("new_pair"))).alias("new_user_count"),
+        F.count_if(real).alias("active_user_count"),
+    ).withColumn("pt", F.lit(day))
+    overall = marked.where(real).select("device", "new_device").distinct().agg(
+        F.count_if("new_device").alias("new_user_count"), F.count(F.lit(1)).alias("active_user_count"),
+    ).withColumn("pt", F.lit(day))
     return apps, overall
 
 
-def first_days(rows: DataFrame) -> DataFrame:
-    """First day of every (device, app) pair with a day; a null device is one pair."""
-    return earliest_days(rows.where(F.col("pt").isNotNull()).select("imei", "app_id", F.col("pt").alias("first_pt")))
-
+def earlier_pairs(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """What rows add to a history of first days: pairs it lacks or knows from a later day only.
 
-def earliest_days(pairs: DataFrame) -> DataFrame:
-    """Pairs given with several first days, each with the earliest of them."""
-    return pairs.groupBy("imei", "app_id").agg(F.min("first_pt").alias("first_pt"))
+    Returns ``device, app_id, first_pt``. Rows without a day add nothing. Only the rows are shuffled if the
+    history is bucketed by ``device``.
+    """
+    firsts = rows.where(F.col("pt").isNotNull()).groupBy(device_key().alias("device"), "app_id").agg(
+        F.min("pt").alias("first_pt"))
+    known = history.groupBy("device").agg(F.collect_set(F.struct("app_id", "first_pt")).alias("known"))
+    covered = F.exists("known", lambda k: (k["app_id"] == F.col("app_id")) & (k["first_pt"] <= F.col("first_pt")))
+    return firsts.join(known, on="device", how="left").where(~F.coalesce(covered, F.lit(False))).drop("known")
 
 
 def rolling_active(rows: DataFrame, days: int = 7) -> DataFrame:

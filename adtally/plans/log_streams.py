@@ -13,7 +13,9 @@ from adtally.functions.times import use_utc
 from adtally.operators.events import archive_rows, topic_rows
 from adtally.plans.common import AVAILABLE_NOW, LOG, log_batch, log_stream, run_to_end, state_partitions
 from adtally.session import work_dir
-from adtally.sinks.archive import backfill_archive, compact_table_days, start_archive_stream
+from adtally.sinks.archive import (
+    backfill_archive, compact_table_days, folding_archive, start_archive_stream, start_folding_archive,
+)
 from adtally.sinks.keyed_table import KeyedTable
 from adtally.sources.archive import read_archive
 from adtally.streaming.monitors import (
@@ -32,6 +34,18 @@ def archive_events(spark: SparkSession, data_dir: str, out: str | None = None, c
     return read_archive(spark, out)
 
 
+def self_compacting_archive(spark: SparkSession, data_dir: str, root: str | None = None,
+                            files_per_trigger: int | None = None) -> DataFrame:
+    """Archive every message of the log, merging the small files of archived days on the way.
+
+    Run it again with the same ``root`` and it goes on after the last message archived.
+    """
+    archive = folding_archive(spark, f"{root or work_dir(spark, 'self_compacting_archive')}/archive")
+    log = log_stream(spark, data_dir, files_per_trigger=files_per_trigger)
+    run_to_end(start_folding_archive(archive_rows(log), archive, AVAILABLE_NOW))
+    return archive.read().drop("segment")
+
+
 # What the zone counts need, which the archive of all events does not keep.
 ZONE_FIELDS = ("zone_id", "app_id", "ad_id", "event", "imei", "uuid", "create_time")
 
@@ -63,7 +77,7 @@ def compact_archive_table(spark: SparkSession, table: str, days, new_root: str)
 
 
 def zone_daily_counts(spark: SparkSession, data_dir: str, capture: str | None = None) -> DataFrame:
-    """Messages per zone and creation day, printed as a whole running table after each batch."""
+    """Messages per zone and creation day, stored as a whole running table after each batch."""
     root = work_dir(spark, "zone_daily_counts")
     capture = capture or f"{root}/latest"
     run_to_end(start_zone_counts(zone_counts(log_stream(spark, data_dir)), f"{root}/_checkpoint", capture,

@@ -6,7 +6,7 @@ written, not even a zero row.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,13 @@ from adtally.operators import diagnostics as Q
 from adtally.operators import users as U
 from adtally.operators.events import archive_rows
 from adtally.plans.common import (
-    APP_REPORT, AVAILABLE_NOW, DAY_REPORT, archive_batch, archive_if_exists, empty, log_stream, run_to_end, table,
+    APP_REPORT, ARCHIVE, AVAILABLE_NOW, DAY_REPORT, archive_batch, archive_if_exists, empty, log_stream, run_to_end, table,
 )
 from adtally.schema import APP_REPORT_KEY, DAY_REPORT_KEY, REPORT_MEASURES
-from adtally.session import work_dir
-from adtally.sinks import files
+from adtally.session import table_path, work_dir
 from adtally.sinks.archive import start_archive_stream
 from adtally.sinks.keyed_table import KeyedTable
-from adtally.sources.archive import read_archive
+from adtally.sources.archive import read_archive, stream_archive
 
 # The day the daily reports cover unless another is given.
 REPORT_DAY = "2024-02-15"
@@ -206,28 +205,45 @@ def user_reports_with_log(spark: SparkSession, data_dir: str, day: str = LOG_REP
     return apps.unionByName(overall)
 
 
+# Buckets of the kept history: tasks that read it, each its own devices.
+HISTORY_BUCKETS = 64
+
+
+def first_day_history(spark: SparkSession, root: str, buckets: int = HISTORY_BUCKETS) -> str:
+    """Name of the table ``device, app_id, first_pt`` below ``root``, bucketed by device and made if missing.
+
+    A pair can have several rows; its earliest day counts.
+    """
+    location = f"{root}/first-days-{buckets}"
+    name = f"first_days_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+    quoted = location.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (device STRING, app_id STRING, first_pt STRING) USING parquet "
+              f"CLUSTERED BY (device) INTO {int(buckets)} BUCKETS LOCATION '{quoted}'")
+    spark.catalog.refreshTable(name)  # other sessions and applications add files too
+    return name
+
+
 def incremental_user_reports(spark: SparkSession, data_dir: str, day: str = REPORT_DAY,
-                             root: str | None = None) -> DataFrame:
+                             root: str | None = None, buckets: int = HISTORY_BUCKETS) -> DataFrame:
     """The day's per-app and overall reports from a kept history of first days.
 
-    The history below ``root`` holds the first day of every (device, app) pair. Each run reads only the
-    archive files written since the last one, whatever days their rows are of, so late rows count; a
-    file read twice changes nothing. Results equal the daily reports read from the whole archive.
+    Each run reads the archive files that no run has read before, whatever their age and the days of their
+    rows, and adds the new (device, app) pairs to the history below ``root``. A checkpoint there records the
+    files read; one read twice changes nothing. The history is bucketed by device, so neither adding to it
+    nor the reports shuffle or rewrite it. Results equal the daily reports read from the whole archive.
     """
     root = root or work_dir(spark, "pair_history")
-    archive = archive_if_exists(spark, data_dir)
-    if archive is None:
+    if archive_if_exists(spark, data_dir) is None:
         return empty(spark, "scope string, app_id string, pt string, new_user_count bigint, active_user_count bigint")
-    written = F.unix_micros("_metadata.file_modification_time")
-    kept = sorted(name for name in files.list_dirs(spark, root) if files.exists(spark, f"{root}/{name}/_SUCCESS"))
-    since = int(kept[-1].split("-")[1]) if kept else 0
-    newest = archive.agg(F.max(written)).first()[0] or 0
-    history = U.first_days(U.user_rows(archive.where(written >= since)))
-    if kept:
-        history = U.earliest_days(history.unionByName(spark.read.parquet(f"{root}/{kept[-1]}")))
-    path = f"{root}/written-{newest:020d}-{uuid.uuid4().hex[:8]}"
-    history.write.parquet(path)
-    before = spark.read.parquet(path).where(F.col("first_pt") < F.lit(day))
+
+    def add(batch: DataFrame, number: int) -> None:
+        known = first_day_history(batch.sparkSession, root, buckets)
+        U.earlier_pairs(U.user_rows(batch), batch.sparkSession.table(known)).write.insertInto(known)
+
+    new_rows = stream_archive(spark, table_path(data_dir, ARCHIVE)).select(*USER_COLUMNS)
+    run_to_end(new_rows.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(add)
+               .trigger(**AVAILABLE_NOW).start())
+    before = spark.table(first_day_history(spark, root, buckets)).where(F.col("first_pt") < F.lit(day))
     apps, overall = U.reports_from_history(before, _rows(spark, data_dir), day)
     return apps.select(F.lit("app").alias("scope"), "app_id", "pt", "new_user_count", "active_user_count").unionByName(
         overall.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("app_id"), "pt",

@@ -11,6 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.schema import ARCHIVE_SCHEMA
 from adtally.sinks import files
+from adtally.sinks.segments import Segments
+
+# Batches whose rows are folded together at most: beyond that a day's files are large enough.
+WIDEST_FOLD = 4096
 
 
 def start_archive_stream(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -23,6 +27,26 @@ def start_archive_stream(rows: DataFrame, out: str, checkpoint: str, trigger: di
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(out)
 
 
+def folding_archive(spark: SparkSession, path: str) -> Segments:
+    """An archive whose small files are merged, day by day, while a stream appends to it.
+
+    Read it with ``folding_archive(...).read()``: every message archived so far is there exactly once,
+    whatever is being written or merged at that moment.
+    """
+    return Segments(spark, path, ARCHIVE_SCHEMA, lambda rows: rows, WIDEST_FOLD)
+
+
+def start_folding_archive(rows: DataFrame, archive: Segments, trigger: dict | None = None) -> StreamingQuery:
+    """Append streaming archive rows to a :func:`folding_archive`.
+
+    The checkpoint lies in the archive, as batches are told apart by their numbers: one that is run again
+    after a stop is not written twice.
+    """
+    writer = (rows.writeStream.option("checkpointLocation", f"{archive.path}/_checkpoint")
+              .foreachBatch(lambda batch, number: archive.append(batch, number)))
+    return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
+
+
 def day_spread(rows: DataFrame, files_per_day: int) -> DataFrame:
     """Rows grouped into ``files_per_day`` tasks per day, so a busy day is written by many tasks.
 

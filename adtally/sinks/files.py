@@ -26,3 +26,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly below ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file that must not exist yet."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, False).close()

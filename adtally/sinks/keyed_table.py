@@ -1,36 +1,29 @@
-"""Keyed tables whose measures are set by merges, stored as a log of changes.
+"""Keyed tables whose measures are set by merges, stored as a log of changes by day.
 
 A merge sets each measure its update carries, inserts new keys with the other measures null and keeps
 every other row and value. Setting totals instead of adding them makes a replayed batch harmless.
 
-Each merge writes its update as Parquet into a folder of its own and touches nothing else; a folder
-counts once its write has finished. A read takes, for each key and measure, the latest value that is
-not null, from the changes or else from the base: the rows the table starts from. Everything is in the
-table's folder, so another application goes on where the last one stopped.
-
-:meth:`KeyedTable.fold` sums the changes up in one folder, from which later reads start. Folders that
-a fold has replaced stay for their owner to remove once no reader uses them.
+Each merge writes its update alone, as a segment of :mod:`adtally.sinks.segments`, laid out by day. A read
+takes, for each key and measure, the latest value that is not null, from the changes or else from the base:
+the rows the table starts from. Changes are folded by themselves, so a read opens few folders however many
+merges there were, and one that asks for certain days opens the files of those days only. Everything is in
+the table's folder, so another application goes on where the last one stopped.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtally.sinks import files
-
-_VERSION = "_version"
+from adtally.sinks.segments import Segments
 
 
 class KeyedTable:
-    """A Parquet table with non-null string keys and nullable bigint measures; one writer at a time."""
+    """A Parquet table with non-null string keys, the day ``pt`` among them and never empty, and nullable
+    bigint measures; one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, key, measures, base: DataFrame | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
         self.key = tuple(key)
         self.measures = tuple(measures)
         self.schema = T.StructType(
@@ -38,6 +31,7 @@ class KeyedTable:
             + [T.StructField(m, T.LongType()) for m in self.measures]
         )
         self.base = base
+        self.changes = Segments(spark, path, self.schema, self._latest)
 
     @property
     def columns(self) -> list[str]:
@@ -46,43 +40,22 @@ class KeyedTable:
     def _rows(self, df: DataFrame) -> DataFrame:
         return df.select(*self.key, *[F.col(m).cast("bigint").alias(m) for m in self.measures])
 
-    def _finished(self) -> list[tuple[int, str, str]]:
-        """Version, kind (``change`` or ``fold``) and folder of each finished write since the last fold, in order."""
-        found = []
-        for name in files.list_dirs(self.spark, self.path):
-            version, kind, _ = name.split("-", 2)
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append((int(version), kind, f"{self.path}/{name}"))
-        found.sort()
-        folds = [at for at, (_, kind, _) in enumerate(found) if kind == "fold"]
-        return found[folds[-1]:] if folds else found
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(folder)
-
-    def _latest(self, with_base: bool) -> DataFrame:
-        finished = self._finished()
-        schema = T.StructType([*self.schema.fields, T.StructField(_VERSION, T.LongType())])
-        changes = (self.spark.read.schema(schema).parquet(*[folder for _, _, folder in finished])
-                   if finished else self.spark.createDataFrame([], schema))
-        if with_base and self.base is not None:
-            changes = changes.unionByName(self._rows(self.base).withColumn(_VERSION, F.lit(-1).cast("bigint")))
+    def _latest(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self.key).agg(
-            *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col(_VERSION))).alias(m) for m in self.measures]
+            *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col("segment"))).alias(m) for m in self.measures]
         )
 
-    def _next_version(self) -> int:
-        return max((version for version, _, _ in self._finished()), default=-1) + 1
-
     def read(self) -> DataFrame:
         """The table's rows, in key-then-measures column order."""
-        return self._latest(with_base=True).select(*self.columns)
+        changes = self.changes.read()
+        if self.base is not None:
+            changes = changes.unionByName(self._rows(self.base).withColumn("segment", F.lit("")))
+        return self._latest(changes).select(*self.columns)
 
     def merge(self, updates: DataFrame) -> None:
         """Set the measures the update rows carry. A failed write leaves the table as it was."""
-        self._write(self._rows(updates), "change", self._next_version())
+        self.changes.append(self._rows(updates))
 
     def fold(self) -> None:
-        """Sum all changes up in one folder, so that reads no longer open each of them."""
-        self._write(self._latest(with_base=False), "fold", self._next_version())
+        """Sum all changes up in one segment at once."""
+        self.changes.fold()

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.schema import ARCHIVE_SCHEMA
+from adtally.sinks.files import is_dir
 
 
 def read_archive(spark: SparkSession, path: str, columns=None) -> DataFrame:
@@ -28,6 +29,14 @@ def read_archive_if_exists(spark: SparkSession, path: str, columns=None) -> Data
         raise
 
 
+def stream_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's files as a stream, each read once however old it is when it turns up."""
+    # A pattern also matches an archive that is a single file; a folder given plainly keeps its partitions.
+    head, name = path.rstrip("/").rsplit("/", 1)
+    found = path if is_dir(spark, path) else f"{head}/{{{name}}}"
+    return spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFileAge", "36500d").parquet(found)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A published table stored as Parquet."""
     return spark.read.parquet(path)

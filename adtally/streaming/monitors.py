@@ -14,20 +14,13 @@ from adtally.operators.events import timed_events
 from adtally.streaming.starting import start_with_state_partitions
 
 
-def table_printer(capture: str):
-    """A foreachBatch function that stores each batch whole at ``capture`` and prints the stored rows.
+def table_keeper(path: str):
+    """A foreachBatch function that stores each batch, a whole running table, at ``path`` in place of the last."""
 
-    Rows pass through the driver a partition at a time.
-    """
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(capture)
-        print(f"Batch: {batch_id}")
-        print(*batch.columns, sep="\t")
-        for row in batch.sparkSession.read.schema(batch.schema).parquet(capture).toLocalIterator():
-            print(*row, sep="\t")
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
 
-    return show
+    return keep
 
 
 def zone_counts(log: DataFrame) -> DataFrame:
@@ -43,9 +36,9 @@ def zone_counts(log: DataFrame) -> DataFrame:
 
 def start_zone_counts(counts: DataFrame, checkpoint: str, capture: str,
                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Print the whole running zone table after every batch (complete mode); ``capture`` holds the latest one."""
+    """Keep the whole running zone table of the latest batch (complete mode) at ``capture``."""
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(table_printer(capture)))
+              .foreachBatch(table_keeper(capture)))
     writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
     return start_with_state_partitions(counts.sparkSession, writer, state_partitions)
 

@@ -265,8 +265,8 @@ def test_unfinished_writes_do_not_count_and_folds_change_nothing(spark, scratch)
     schema = "k string, pt string, a bigint, b bigint"
     table.merge(spark.createDataFrame([("x", "d1", 1, 7), ("z", "d2", 3, None)], schema))
     table.merge(spark.createDataFrame([("x", "d1", 5, None), ("y", "d1", 2, None)], schema))
-    spark.createDataFrame([("x", "d1", 9, 9, 9)], schema + ", _version bigint").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/t/000000000009-change-cut")
+    spark.createDataFrame([("x", "d1", 9, 9)], schema).write.partitionBy("pt").parquet(
+        f"{scratch}/t/segment=000000000009-000000000009-cut")
     rows = [("x", "d1", 5, 7), ("y", "d1", 2, None), ("z", "d2", 3, None)]
     assert sorted(map(tuple, table.read().collect())) == rows
     table.fold()
@@ -275,6 +275,27 @@ def test_unfinished_writes_do_not_count_and_folds_change_nothing(spark, scratch)
     assert sorted(map(tuple, table.read().collect())) == [*rows[:2], ("z", "d2", 4, None)]
 
 
+def test_many_merges_are_read_from_few_folders(spark, scratch):
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    table, want = KeyedTable(spark, f"{scratch}/t", ("k", "pt"), ("a", "b")), {}
+    for number in range(75):
+        a, b = (number, None) if number % 3 else (None, number)
+        rows = [(f"k{number % 7}", f"2024-01-0{1 + number % 2}", a, b), ("same", "2024-01-03", a, b)]
+        table.merge(spark.createDataFrame(rows, "k string, pt string, a bigint, b bigint"))
+        for k, pt, a, b in rows:
+            old = want.get((k, pt), (None, None))
+            want[k, pt] = (old[0] if a is None else a, old[1] if b is None else b)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert {(r.k, r.pt): (r.a, r.b) for r in table.read().collect()} == want
+    # 75 is 1 * 64 + 1 * 8 + 3.
+    assert [last - first + 1 for first, last, _ in table.changes.live()] == [64, 8, 1, 1, 1]
+    assert len(table.changes.replaced()) == 72 + 8
+    one_day = table.read().where("pt = '2024-01-03'")
+    assert one_day.collect() == [("same", "2024-01-03", *want["same", "2024-01-03"])]
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pt" in plan
+
+
 def test_counter_state_holds_every_counted_key(spark, folder):
     got = {r["pt"]: (r["state_rows"], r["published"]) for r in P.counter_state_size(spark, folder).collect()}
     keys = collections.Counter(key[-1] for key in brute.wide_counts(
@@ -296,7 +317,7 @@ def test_merges_write_only_their_changes_over_a_base(spark, scratch):
         assert sorted(map(tuple, table.read().collect()), key=repr) == sorted([
             ("t1", "x", "d1", 5, 7), ("t1", "z", "d1", 4, None), ("t1", "y", "d2", 2, None), ("t2", "x", "d1", 3, 3),
         ], key=repr)
-    assert spark.read.parquet(f"{scratch}/t/*").count() == 4
+    assert table.changes.read().count() == 4
 
 
 def test_live_counters_rerun_on_same_root_changes_nothing(spark, scratch):

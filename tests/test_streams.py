@@ -103,10 +103,12 @@ def sample():
     return data_dir("sf0.01")
 
 
-def test_zone_table_is_printed_whole(spark, sample, capsys):
-    counts = S.zone_daily_counts(spark, sample)
-    printed = capsys.readouterr().out.split("Batch: ")[-1].splitlines()[2:]
-    assert sorted(printed) == sorted("\t".join(map(str, row)) for row in counts.collect())
+def test_zone_table_equals_a_batch_count(spark, sample):
+    from adtally.plans.common import log_batch
+    from adtally.streaming.monitors import zone_counts
+
+    counts, once = S.zone_daily_counts(spark, sample), zone_counts(log_batch(spark, sample))
+    assert sorted(map(repr, counts.collect())) == sorted(map(repr, once.collect()))
 
 
 def test_streams_read_a_log_stored_as_a_folder(spark, scratch, sample):
@@ -156,6 +158,43 @@ def test_table_compaction_switches_days_in_the_catalog(spark, scratch, sample):
     assert spark.table(table).inputFiles().__len__() < spark.read.parquet(out).inputFiles().__len__()
 
 
+def test_archive_is_whole_while_it_folds_itself(spark, scratch, sample, monkeypatch):
+    from adtally.sinks import files
+    from adtally.sinks.archive import folding_archive
+
+    messages = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(sample, "adlog_messages.parquet"))
+    landing, root = f"{scratch}/landing", f"{scratch}/job"
+    path = f"{landing}/adlog_messages.parquet"
+    messages.repartitionByRange(20, "msg_offset").write.parquet(path)
+    want = collections.Counter(map(tuple, archive_rows(messages).collect()))
+    archived = lambda: folding_archive(spark, f"{root}/archive").read().drop("segment")
+    seen, finish = [], files.create_empty
+
+    def watched(session, name):
+        # Just before and just after a segment counts, be it new or folded.
+        before = archived().count()
+        if len(seen) == 9:
+            seen.append((name, before, before))
+            raise OSError("made up: the application stops after writing a fold, before it counts")
+        finish(session, name)
+        seen.append((name, before, archived().count()))
+
+    monkeypatch.setattr(files, "create_empty", watched)
+    with pytest.raises(Exception):
+        S.self_compacting_archive(spark, landing, root, files_per_trigger=1)
+    got = S.self_compacting_archive(spark, landing, root, files_per_trigger=1)
+    assert collections.Counter(map(tuple, got.collect())) == want
+    widths = [last - first + 1 for first, last, _ in folding_archive(spark, f"{root}/archive").live()]
+    assert sum(widths) == 20 and max(widths) == 8 and len(widths) < 12
+    for name, before, after in seen:
+        first, last = map(int, name.rsplit("/", 1)[1].split("-")[:2])
+        assert (after == before) if last > first else (after >= before)
+    # Late messages for days already folded are added to them.
+    assert S.self_compacting_archive(spark, landing, root).count() == sum(want.values())
+    messages.limit(50).write.mode("append").parquet(path)
+    assert S.self_compacting_archive(spark, landing, root).count() == sum(want.values()) + 50
+
+
 def test_live_devices_resume_across_restarts(spark, scratch, sample):
     from adtally.sinks.keyed_table import KeyedTable
     from adtally.streaming.monitors import live_devices, start_live_devices

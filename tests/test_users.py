@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -127,9 +129,9 @@ def test_incremental_reports_equal_full_scans(spark, scratch, folder, rows):
         want[("all", None)] = (overall["new_user_count"], overall["active_user_count"])
         assert got == want
     # The history kept for the next day holds every pair's first day.
-    kept = spark.read.parquet(f"{scratch}/{max(os.listdir(scratch.removeprefix('file:')))}")
-    want = {(r.imei, r.app_id, r.first_pt) for r in U.pair_history(rows).collect()}
-    assert {(r.imei, r.app_id, r.first_pt) for r in kept.collect()} == want and kept.count() == len(want)
+    kept = spark.table(P.first_day_history(spark, scratch))
+    want = {(r.device, r.app_id, r.first_pt) for r in U.pair_history(rows).withColumn("device", U.device_key()).collect()}
+    assert {(r.device, r.app_id, r.first_pt) for r in kept.collect()} == want and kept.count() == len(want)
 
 
 def test_reports_from_shared_pairs_equal_direct_reports(spark, rows):
@@ -217,3 +219,30 @@ def test_incremental_reports_take_late_rows_in(spark, scratch):
     assert reports("2024-02-15") == (1, 1)
     add("b", "2024-02-13")
     assert reports("2024-02-15") == (0, 0)
+    # A file that turns up with an old modification time is read too.
+    add("c", "2024-02-15")
+    assert reports("2024-02-16") == (0, 0)
+    add("c", "2024-02-14")
+    newest = max(glob.glob(f"{path.removeprefix('file:')}/part-*"), key=os.path.getmtime)
+    os.utime(newest, (10**9, 10**9))
+    assert reports("2024-02-15") == (0, 0)
+    # Only new pairs and earlier days were added.
+    history = spark.table(P.first_day_history(spark, f"{scratch}/history"))
+    assert sorted((r.device, r.first_pt) for r in history.collect()) == [
+        ("=a", "2024-02-14"), ("=b", "2024-02-13"), ("=b", "2024-02-15"), ("=c", "2024-02-14"), ("=c", "2024-02-15")]
+
+
+def test_kept_history_is_not_shuffled(spark, scratch, rows):
+    name = P.first_day_history(spark, scratch, buckets=4)
+    U.earlier_pairs(rows, spark.table(name)).write.insertInto(name)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = spark.table(name)
+        for report in (*U.reports_from_history(history, rows, DAY), U.earlier_pairs(rows, history)):
+            plan = report._jdf.queryExecution().executedPlan().toString()
+            # The join's right side, which is printed last, holds the history.
+            side = plan[plan.rindex("\n", 0, plan.rindex("+- ", 0, plan.index("Aggregate(keys=[device", plan.rindex("Join")))) :]
+            assert "Bucketed: true" in side and "first_days" in side
+            assert "Exchange" not in side[side.index("collect_set") :], plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
