@@ -16,12 +16,12 @@ from adtally.llm.token_files import read_token_files, write_token_files
 from adtally.llm.tokens import encoder, tokenizer_file
 
 KINDS = {"word_bpe_49k.json": False, "byte_bpe_50k.json": True}
-TEXTS = [None, "", " ", "  two  spaces ", "It's 12 o'clock, isn't it?!", "a \n b\n\nc \n", "Éa ß İ ﬁ  x", "word " * 9000, "<|endoftext|>"]
+TEXTS = [None, "", " ", "  two  spaces ", "It's 12 o'clock, isn't it?!", "a \n b\n\nc \n", "Éa ß İ ﬁ  x", "word " * 9000, "<|endoftext|>",
+         "ab <|endoftext|>.\nNew <|startoftext|>", "one.\nTwo\nthree,\n\nfour \n five\n", "été Été ÉTÉ straße ŉ ǅ", "x" * 3000]
 
 
 def plain(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
