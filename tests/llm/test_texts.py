@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from adtally.llm.main_text import extract_main_text, main_text
 from conftest import data_dir
 
 PROSE = "The river rose in the night, and by morning the lower fields, the road and the mill were under water. "
+COMMON = "the of and to in a is that it was for on with as by at from this be are".split()
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +72,8 @@ def test_passages_are_found_whole_cased_and_slightly_changed(spark):
             (5, " ".join(items[0].split()[:30])), (6, None), (7, ""), (8, "too short"), (None, items[0]), (1, f"{filler} {items[0]} {filler}")]
     got = benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string"),
                              spark.createDataFrame(list(items.items()), "item_id bigint, text string")).collect()
-    assert {(r.doc_id, r.item_id, r.start) for r in got} == {(1, 0, 200), (2, 1, 0), (3, 2, 200), (None, 0, 0)}
-    assert len(got) == 4 and all(0.8 <= r.similarity <= 1 for r in got)
+    assert {(r.doc_id, r.item_id, r.start) for r in got} == {(1, 0, 200), (2, 1, 0), (3, 2, 200), (None, 0, 0), (8, 3, 0)}
+    assert len(got) == 5 and all(0.8 <= r.similarity <= 1 for r in got)
 
 
 def test_passages_with_another_ending_are_all_found(spark):
@@ -81,6 +84,47 @@ def test_passages_with_another_ending_are_all_found(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(k, k) for k, _ in items}
 
 
+def test_passages_equal_a_search_of_all_windows(spark):
+    rng = random.Random(8)
+    word = lambda: rng.choice(COMMON) if rng.random() < 0.5 else f"w{rng.randrange(3000)}"
+    items = [(k, " ".join(word() for _ in range(rng.randrange(5, 90)))) for k in range(150)]
+    items += [(150, items[0][1]), (None, "no id but seven words in it"), (151, None), (152, "")]
+
+    def edited(text):
+        words = text.split()
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = [word()] * rng.randrange(2)
+        return " ".join(words)
+
+    filler = lambda: " ".join(word() for _ in range(rng.randrange(60)))
+    docs = [(k, f"{filler()} {edited(rng.choice(items[:152])[1])} {filler()}") for k in range(300)]
+    got = benchmark_passages(spark.createDataFrame([(*doc, "clash") for doc in docs], "doc_id bigint, text string, item string"),
+                             spark.createDataFrame(items, "item_id bigint, text string"))
+    got = {(r.doc_id, r.item_id): r.similarity for r in got.collect()}
+
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))}
+
+    sets = {(k, text): shingles(text.split()) for k, text in items if text}
+    held = Counter(x for own in sets.values() for x in own)
+    weight = lambda own: sum(math.log1p(len(sets) / held[x]) if held[x] else math.log1p(len(sets)) for x in own)
+    want = {}
+    for doc_id, text in docs:
+        words = text.split()
+        for (k, item), own in sets.items():
+            if own & shingles(words):
+                size = len(item.split())
+                windows = (shingles(words[max(at, 0) : at + size]) for at in range(1 - size, len(words)))
+                best = max(weight(own & x) / weight(own | x) for x in windows)
+                if best >= 0.8 - 1e-9:
+                    want[doc_id, k] = best
+    assert len(want) > 150 and len(got.keys() & want.keys()) >= 0.97 * len(want)
+    assert all(key in want and value <= want[key] + 1e-9 for key, value in got.items())
+    assert benchmark_passages(spark.createDataFrame(docs[:0], "doc_id bigint, text string"),
+                              spark.createDataFrame(items[:1], "item_id bigint, text string")).count() == 0
+
+
 def test_language_of_held_out_documents(spark, folder):
     docs = read(spark, folder, "documents")
     model = languages.learn(docs)
