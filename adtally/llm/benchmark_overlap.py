@@ -43,10 +43,6 @@ def _bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _shingle(words: Column, at: Column) -> Column:
-    return F.xxhash64(*[F.get(words, at + k) for k in range(SHINGLE)])
-
-
 def _starts(words: Column) -> Column:
     """Positions at which a shingle starts."""
     return F.when(F.size(words) > 0, F.sequence(F.lit(0), F.greatest(F.size(words) - SHINGLE, F.lit(0)))).otherwise(
@@ -54,7 +50,12 @@ def _starts(words: Column) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    return _bound(words, lambda own: F.transform(_starts(own), lambda at: _shingle(own, at)))
+    """A hash of the shingle at each of its starts, made from the words' hashes."""
+    def joined(hashes: Column) -> Column:
+        each = F.transform(hashes, lambda first, at: F.xxhash64(first, *[F.get(hashes, at + k) for k in range(1, SHINGLE)]))
+        return F.slice(each, 1, F.greatest(F.size(hashes) - (SHINGLE - 1), F.lit(1)))
+
+    return _bound(F.transform(words, lambda word: F.xxhash64(word)), joined)
 
 
 def simhash(words: Column, seed: int) -> Column:
@@ -138,12 +139,13 @@ def _windows(docs: DataFrame, anchors: DataFrame, longest: int) -> DataFrame:
 
             return F.transform(F.filter(_starts(words), known), around)
 
-        return _bound(F.transform(_starts(words), lambda at: _shingle(words, at)), of)
+        return _bound(_shingles(words), of)
 
     # The optimizer puts the table, one constant, into the expression that reads it.
     rows = docs.select("doc_id", F.struct(_words(F.col("text")).alias("words"), table.alias("table")).alias("row"))
     found = rows.select("doc_id", _bound(F.col("row"), hits).alias("hits"))
-    placed = found.select("doc_id", F.inline("hits")).join(anchors, "shingle")
+    # Not plain inline, for which Spark would compute the hits again to see if there are any.
+    placed = found.select("doc_id", F.inline_outer("hits")).join(anchors, "shingle")
     start = F.greatest(F.col("at") - F.col("from"), F.lit(0))
     size = F.col("at") - F.col("from") + F.col("size") - start
     windows = placed.select("doc_id", start.alias("start"), F.slice("near", start - F.col("first") + 1, size).alias("words"))
