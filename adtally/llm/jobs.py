@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm import exact_copies as copies
-from adtally.llm import languages, packing, quality, similar_texts, token_files, toxicity
+from adtally.llm import languages, packing, quality, secrets, similar_texts, token_files, toxicity
 from adtally.llm.benchmark_overlap import benchmark_passages
 from adtally.llm.collocations import collocations
 from adtally.llm.fill_in_middle import fill_in_middle, original_text
@@ -59,6 +59,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0, spaces_kept=True)
 
 
+def labelled_findings(spark: SparkSession, data_dir: str, most: int = 50_000) -> DataFrame:
+    """Findings that people labelled: ``finding_id, text, path, finding, secret``; at most ``most``, chosen by a hash."""
+    secret = F.when(F.col("label") == "secret", 1).when(F.col("label") == "harmless", 0)
+    rows = read(spark, data_dir, "labelled_findings").where(secret.isNotNull())
+    chosen = rows.orderBy(F.xxhash64("finding_id")).limit(most)
+    return chosen.select("finding_id", "text", F.lit(None).cast("string").alias("path"), "finding", secret.alias("secret"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All findings in the documents that a forest, trained on labelled findings, takes for secrets."""
+    docs = read(spark, data_dir, "documents")
+    dictionary = secrets.common_words(docs)
+    model = secrets.learn(labelled_findings(spark, data_dir), dictionary)
+    return secrets.find_secrets(docs, model, dictionary)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, by classifiers of its text and of its page data."""
     docs = read(spark, data_dir, "documents")

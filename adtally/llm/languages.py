@@ -32,7 +32,7 @@ UNDETERMINED = "und"
 def triples(text: str | None) -> np.ndarray:
     """Hashes of the letter triples of a text, word borders included; empty without letters."""
     letters = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # fractions and the like are word characters, but no letters
         return np.empty(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), "<u4").astype(np.uint32)
     mixed = (codes[:-2] * np.uint32(0x9E3779B1) ^ codes[1:-1]) * np.uint32(0x85EBCA77) ^ codes[2:]

@@ -95,9 +95,14 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     })
 
 
-def learn(findings: DataFrame, dictionary: list[str], trees: int = 40, depth: int = 6) -> PipelineModel:
-    """A forest from labelled findings: ``text`` with a candidate, ``path``, and ``secret``, 1 or 0."""
-    labelled = _features(candidates(findings.where("secret is not null"), ["secret"], "path"), dictionary)
+def learn(findings: DataFrame, dictionary: list[str], trees: int = 40, depth: int = 8) -> PipelineModel:
+    """A forest from labelled findings: ``text``, ``path``, ``secret`` (1, 0 or null) and maybe ``finding``.
+
+    Where ``finding`` is given, the label is that of this candidate alone, else of all in the text.
+    """
+    given = "finding" in findings.columns
+    rows = candidates(findings.where("secret is not null"), ["secret", *["finding"] * given], "path")
+    labelled = _features(rows.where("candidate = finding") if given else rows, dictionary)
     forest = RandomForestClassifier(featuresCol="features", labelCol="secret", numTrees=trees, maxDepth=depth, seed=7)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled)
 

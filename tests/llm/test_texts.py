@@ -133,7 +133,7 @@ def test_language_of_held_out_documents(spark, folder):
     texts = {r.lang: r.text for r in docs.where("length(text) > 1500").dropDuplicates(["lang"]).collect()}
     mixed = model.shares(texts["en"][:1500] + " " + texts["de"][:1500])
     assert set(mixed) == {"en", "de"} and 0.3 < mixed["en"] < 0.7
-    assert [model.predict(text) for text in (None, "", "12 % 7")] == [("und", 0.0)] * 3
+    assert [model.predict(text) for text in (None, "", "12 % 7", "½ ²")] == [("und", 0.0)] * 4
 
 
 def test_toxicity_of_held_out_documents(spark, folder):
@@ -198,6 +198,19 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert {r.doc_id for r in found.collect()} == set(range(401, 600, 2))
 
 
+def test_forest_on_labelled_findings_held_out(spark, folder):
+    from adtally.llm.jobs import labelled_findings
+
+    findings = labelled_findings(spark, folder).withColumn("aside", F.pmod(F.xxhash64("text", "finding"), F.lit(4)) == 0)
+    dictionary = secrets.common_words(read(spark, folder, "documents"))
+    model = secrets.learn(findings.where("not aside"), dictionary)
+    aside = findings.where("aside").select(F.col("finding_id").alias("doc_id"), "text", F.col("path").alias("source"), "finding", "secret")
+    scores = secrets.find_secrets(aside, model, dictionary, least=0.0)
+    judged = aside.join(scores, "doc_id").where("candidate = finding")
+    right = judged.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("secret")).cast("int"))).first()[0]
+    assert judged.count() > 0.8 * aside.count() and right > 0.8, (judged.count(), aside.count(), right)
+
+
 def test_every_secret_of_a_word_and_every_assigned_value_is_a_candidate(spark):
     # Made-up credentials and look-alikes for the test.
     code, token = "9fceb02d0ae598e95dc970b74767f19372d61af8", "abcd1234efgh5678ijkl"
