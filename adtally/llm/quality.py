@@ -2,10 +2,11 @@
 
 One classifier sees the text (shares of kinds of characters, repetition, word lengths), the other what
 is known about the page (source, language, length). Both start from the labelled documents. In each
-round each of them labels the documents without a label that it is surest of, and the other learns from
+round each of them labels all documents without a label that it is sure of, and the other learns from
 those too. Their outputs are calibrated on labelled documents set aside, and combined.
 
-A null or empty text has all text features at 0; null page data is a value of its own.
+Documents are described once, in a stored table that all rounds read. A null or empty text has all text
+features at 0; null page data is a value of its own. Equal documents get equal scores.
 """
 
 from __future__ import annotations
@@ -16,19 +17,22 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import learning_sample
-from adtally.llm.logistic import fit_logistic, probability
+from adtally.llm.frames import learning_sample, stored
+from adtally.llm.logistic import fit_logistic
 
 MAX_PER_LABEL = 4000
-MAX_UNLABELLED = 10_000
 ROUNDS = 3
 # Words over which repetition is measured.
 STRETCH = 200
-# Share of the unlabelled documents that a classifier labels in a round, and how sure it has to be.
-TAUGHT, SURE = 0.1, 0.9
+# How sure a classifier has to be of a document to teach it.
+SURE = 0.9
+VIEWS = ("text", "page")
 KINDS = {
     "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "stops": b".,;:?'\"", "breaks": b"\n",
     "signs": b"!#$%&*+/<=>@[\\]^_`{|}~",
@@ -69,94 +73,86 @@ def _page_values(source, lang, n_chars) -> list[str]:
 
 @dataclass
 class QualityModel:
-    text: np.ndarray
-    centre: np.ndarray
-    scale: np.ndarray
-    page: dict[str, float]
-    combined: np.ndarray
+    """A classifier for each view, and weights that combine their logits; without classifiers all scores are 0.5."""
 
-    def scores(self, features: np.ndarray, pages: list[list[str]]) -> np.ndarray:
-        """Columns: text score, page score, combined score."""
-        logits = np.column_stack([
-            np.column_stack([(features - self.centre) / self.scale, np.ones(len(features))]) @ self.text,
-            np.array([sum(self.page.get(value, 0.0) for value in ["", *values]) for values in pages]),
-        ])
-        logits = np.clip(logits, -10, 10)
-        return probability(np.column_stack([logits, np.column_stack([logits, np.ones(len(logits))]) @ self.combined]))
+    views: dict[str, LogisticRegressionModel]
+    combined: list[float]
 
 
-def _described(docs: DataFrame, more: list[str]) -> pd.DataFrame:
-    """Features and page data of a bounded sample of documents."""
+def _described(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and a vector for each view of every document."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             page = [_page_values(*row) for row in batch[["source", "lang", "n_chars"]].itertuples(index=False)]
-            yield batch[more].assign(features=[text_features(text) for text in batch["text"]], page=page)
+            yield batch[["doc_id"]].assign(features=[text_features(text) for text in batch["text"]], values=page)
 
-    columns = "".join(f"{name} int, " for name in more)
-    rows = docs.select("text", "source", "lang", "n_chars", *[F.col(name).cast("int") for name in more])
-    return rows.mapInPandas(describe, f"{columns}features array<double>, page array<string>").toPandas()
+    rows = docs.select("doc_id", "text", "source", "lang", "n_chars")
+    rows = rows.mapInPandas(describe, "doc_id bigint, features array<double>, values array<string>")
+    rows = rows.withColumn("text", array_to_vector("features"))
+    return HashingTF(inputCol="values", outputCol="page", numFeatures=1 << 12, binary=True).transform(rows).select("doc_id", *VIEWS)
 
 
-def learn(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, max_per_label: int = MAX_PER_LABEL,
-          max_unlabelled: int = MAX_UNLABELLED) -> QualityModel:
-    """Learn from at most ``max_per_label`` documents of each label and ``max_unlabelled`` without one.
+def _judged(rows: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
+    """The rows with each view's logit, from -10 to 10, as ``<view>_logit``."""
+    for view, model in models.items():
+        own = model.copy().setPredictionCol("").setProbabilityCol("").setRawPredictionCol("raw")
+        logit = F.greatest(F.least(vector_to_array("raw")[1], F.lit(10.0)), F.lit(-10.0))
+        rows = own.transform(rows).withColumn(f"{view}_logit", logit).drop("raw")
+    return rows
 
-    Held-out documents are left out. Without labels of both kinds every score is 0.5.
+
+def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
+    """Both labels weigh the same, among labelled documents (``part`` 0) as among taught ones (1)."""
+    sizes = {(r.part, r.label): r["count"] for r in rows.groupBy("part", "label").count().collect()}
+    weight = F.lit(0.0)
+    for (part, label), size in sizes.items():
+        weight = F.when((F.col("part") == part) & (F.col("label") == label), F.lit(1000.0 / size)).otherwise(weight)
+    fit = LogisticRegression(featuresCol=view, labelCol="label", weightCol="weight", regParam=1e-3, maxIter=25)
+    return fit.fit(rows.withColumn("weight", weight))
+
+
+def learn(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, max_per_label: int = MAX_PER_LABEL) -> QualityModel:
+    """Learn from at most ``max_per_label`` documents of each label and all documents without one.
+
+    Held-out documents are left out of the labelled ones. Without labels of both kinds every score is 0.5.
     """
     chosen = learning_sample(labels.select("doc_id", "quality"), "quality", max_per_label, [])
-    known = _described(docs.join(F.broadcast(chosen), "doc_id"), ["quality"])
-    size = len(TEXT_FEATURES)
-    if known["quality"].nunique() < 2:
-        return QualityModel(np.zeros(size + 1), np.zeros(size), np.ones(size), {}, np.zeros(3))
-    others = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-    others = others.orderBy(F.xxhash64("doc_id")).limit(max_unlabelled)
-    free = _described(docs.join(F.broadcast(others.distinct()), "doc_id", "left_semi"), [])
-
-    y = (known["quality"] > 0).to_numpy(float)
-    aside = np.arange(len(y)) % 4 == 0
-    features = np.array([*known["features"], *free["features"]], float)
-    centre, scale = features[: len(y)].mean(axis=0), features[: len(y)].std(axis=0) + 1e-6
-    pages = [*known["page"], *free["page"]]
-    values = sorted({value for page in pages for value in page})
-    column = {value: k for k, value in enumerate(values)}
-    seen = np.zeros((len(pages), len(values)))
-    for row, page in enumerate(pages):
-        seen[row, [column[value] for value in page]] = 1
-    views = [(features - centre) / scale, seen]
-    # Labels that each classifier learns from; those of documents set aside and unlabelled ones are unknown.
-    taught = [np.concatenate([np.where(aside, np.nan, y), np.full(len(free), np.nan)]) for _ in views]
-    for round_ in range(rounds + 1):
-        fits = []
-        for view, label in zip(views, taught):
-            rows = ~np.isnan(label)
-            fits.append(fit_logistic(view[rows], label[rows], np.ones(rows.sum())))
-        sure = [probability(np.column_stack([view, np.ones(len(view))]) @ fit) for view, fit in zip(views, fits)]
-        if round_ == rounds:
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            open_ = np.isnan(taught[pupil])
-            open_[: len(y)] = False
-            for label, certainty in ((1.0, sure[teacher]), (0.0, 1 - sure[teacher])):
-                ranked = np.where(open_ & (certainty >= SURE))[0]
-                ranked = ranked[np.argsort(-certainty[ranked], kind="stable")][: int(TAUGHT * len(free) / 2)]
-                taught[pupil][ranked] = label
-    page = {value: float(weight) for value, weight in zip([*values, ""], fits[1])}
-    logits = [np.clip(np.column_stack([view, np.ones(len(view))]) @ fit, -10, 10)[: len(y)][aside] for view, fit in zip(views, fits)]
-    combined = fit_logistic(np.column_stack(logits), y[aside], np.ones(aside.sum())) if len(set(y[aside])) > 1 else np.array([0.5, 0.5, 0.0])
-    return QualityModel(fits[0], centre, scale, page, combined)
+    chosen = chosen.groupBy("doc_id").agg(F.max((F.col("quality") > 0).cast("double")).alias("label"))
+    described = stored(_described(docs), "described")
+    known = stored(described.join(F.broadcast(chosen), "doc_id").withColumn("part", F.lit(0)), "labelled")
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    first = known.where(~aside)
+    if first.select("label").distinct().count() < 2:
+        return QualityModel({}, [0.0, 0.0, 0.0])
+    free = stored(described.join(labels.select("doc_id"), "doc_id", "left_anti"), "unlabelled")
+    models = {view: _fit(first, view) for view in VIEWS}
+    sure = float(np.log(SURE / (1 - SURE)))
+    for _ in range(rounds):
+        judged = _judged(free, models)
+        taught = {}
+        for pupil, teacher in zip(VIEWS, reversed(VIEWS)):
+            logit = F.col(f"{teacher}_logit")
+            lessons = judged.where(F.abs(logit) >= sure).select(
+                "doc_id", *VIEWS, (logit > 0).cast("double").alias("label"), F.lit(1).alias("part"))
+            taught[pupil] = _fit(first.select(lessons.columns).unionByName(lessons), pupil)
+        models = taught
+    tests = _judged(known.where(aside), models).select("label", *[f"{view}_logit" for view in VIEWS]).toPandas()  # labelled rows
+    combined = [0.5, 0.5, 0.0]
+    if tests["label"].nunique() > 1:
+        logits = tests[[f"{view}_logit" for view in VIEWS]].to_numpy()
+        combined = fit_logistic(logits, tests["label"].to_numpy(), np.ones(len(tests))).tolist()
+    return QualityModel(models, combined)
 
 
 def quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """One row per document: ``doc_id``, scores from 0 to 1 by text, by page and by both, and ``predicted``."""
+    judged = _judged(_described(docs), model.views)
+    text, page = (F.col(f"{view}_logit") if model.views else F.lit(0.0) for view in VIEWS)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            features = np.array([text_features(text) for text in batch["text"]], float).reshape(-1, len(TEXT_FEATURES))
-            page = [_page_values(*row) for row in batch[["source", "lang", "n_chars"]].itertuples(index=False)]
-            text, page, both = model.scores(features, page).T
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_score": text, "page_score": page, "score": both,
-                                "predicted": (both >= 0.5).astype(int)})
+    def score(logit: Column) -> Column:
+        return 1 / (1 + F.exp(-logit))
 
-    schema = "doc_id bigint, text_score double, page_score double, score double, predicted int"
-    return docs.select("doc_id", "text", "source", "lang", "n_chars").mapInPandas(score, schema)
+    both = score(text * model.combined[0] + page * model.combined[1] + model.combined[2])
+    return judged.select("doc_id", score(text).alias("text_score"), score(page).alias("page_score"), both.alias("score"),
+                         (both >= 0.5).cast("int").alias("predicted"))

@@ -198,6 +198,16 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert {r.doc_id for r in found.collect()} == set(range(401, 600, 2))
 
 
+def test_quality_views_teach_each_other_on_all_documents(spark):
+    # Made-up pages: only the last unlabelled ones come from "late", and their texts are plainly bad.
+    rows = [(k, PROSE * 5 if k % 2 else "BUY!!! $$$ NOW " * 30, f"site{k % 2}", "en", 500, "clash") for k in range(400)]
+    rows += [(k, "BUY!!! $$$ NOW " * 30, "late", "en", 500, "clash") for k in range(400, 460)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, n_chars int, quality string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id bigint, quality int")
+    scores = {r.doc_id: r for r in quality.quality(docs, quality.learn(docs, labels)).collect()}
+    assert scores[459].page_score < 0.3 and scores[459].predicted == 0 and scores[399].predicted == 1
+
+
 def test_forest_on_labelled_findings_held_out(spark, folder):
     from adtally.llm.jobs import labelled_findings
 
