@@ -25,7 +25,7 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][\w:-]*)([^<>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^<>\"']*)*)>",
     re.S | re.I,
 )
-FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "figcaption"}
+FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",

@@ -55,6 +55,11 @@ def test_long_footer_of_a_short_article_stays_out():
     assert main_text(f"<body><article><p>{PROSE}</article><footer>{PROSE * 3}<p>{PROSE * 3}</footer></body>") == PROSE.strip()
 
 
+def test_captions_belong_to_the_article():
+    page = f"<body><article><p>{PROSE}<figure><img src=a><figcaption>The mill, at noon.</figcaption></figure><p>{PROSE}</article></body>"
+    assert main_text(page) == f"{PROSE.strip()}\nThe mill, at noon.\n{PROSE.strip()}"
+
+
 def test_odd_pages(spark):
     odd = {None: "", "": "", "<div></div>": "", "plain text": "plain text", "<p>a<p>b</div>": "a\nb", "<b>" * 3000 + "deep": "deep",
            "<p>1 < 2 &lt; 3</p>": "1 < 2 < 3", "<!-- open": ""}
