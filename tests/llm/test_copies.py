@@ -7,8 +7,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from adtally.llm.exact_copies import drop_exact_copies, exact_copies
+from adtally.llm.exact_copies import drop_exact_copies, exact_copies, mark_repeats
 from adtally.llm.similar_texts import similar_texts
 
 SCHEMA = "doc_id bigint, text string, digest string, n int"
@@ -77,12 +78,23 @@ def test_exact_copies_equal_grouping(spark):
         keep = min(same, key=lambda y: (-size[y], y))
         want[x] = (keep, len(same), keep == x, hashlib.sha256(text.encode()).hexdigest())
     frame = spark.createDataFrame(docs, SCHEMA)
-    for bits in (64, 2**20):  # a filter far too small sends more rows through the shuffle and changes nothing
+    for bits in (512, 2**20):  # several small filters by hash range, or one
         got = exact_copies(frame, max_filter_bits=bits).collect()
         assert {r.doc_id: tuple(r[1:]) for r in got} == want and len(got) == len(docs)
-    kept = drop_exact_copies(frame)
-    assert kept.columns == frame.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(x for x in want if want[x][2])
+        kept = drop_exact_copies(frame, max_filter_bits=bits)
+        assert kept.columns == frame.columns
+        assert sorted(r.doc_id for r in kept.collect()) == sorted(x for x in want if want[x][2])
+
+
+def test_filter_marks_all_repeats_and_few_others(spark):
+    # Ids from 20,000 on repeat earlier ones, in other partitions and in their own.
+    rows = spark.range(0, 25_000, 1, 7).select("id", F.sha2((F.col("id") % 20_000).cast("string"), 256).alias("digest"))
+    for bits in (2**16, 2**20):
+        marked = mark_repeats(rows.unionByName(rows.where("id % 1000 = 7")), 25_025, bits)
+        repeats = {r.id for r in marked.where("repeat").collect()}
+        true = {k for k in range(25_000) if k < 5_000 or k >= 20_000 or k % 1000 == 7}
+        assert true <= repeats and len(repeats - true) < 0.06 * 15_000
+        assert marked.count() == 25_025
 
 
 def test_rows_without_or_with_repeated_ids(spark):
