@@ -3,8 +3,9 @@
 A page is read into a tree, and parts that are furniture by their tag or by their class, id or role are
 cut off, unless they turn out to be wrapped around the page's content. Each paragraph then passes points for its length and commas to the elements
 around it, fewer with each level, and an element's points are discounted by the share of its text that
-is linked. The element with the most points holds the article; siblings that score well, or that are
-paragraphs of running text, belong to it too.
+is linked. The element with the most points holds the article. Siblings that score well belong to it
+too, and where no article element marks its bounds, so do headings and unlinked text beside it and the
+page's heading above it.
 
 Null, empty and textless pages give an empty text.
 """
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 
 # A comment, a doctype or other declaration, an element whose content isn't markup, or a tag.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe|object|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(-->|\Z)|<[!?][^>]*>"
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe|object|select)\b[^>]*>.*?(</\2\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)([^<>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^<>\"']*)*)>",
     re.S | re.I,
 )
@@ -59,27 +60,53 @@ SIBLINGS = {
     "body": ({"head"}, set()),
 }
 PARAGRAPHS = {"p", "pre", "blockquote", "td", "dd", "li"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE_TAGS = {"article", "main"}
-# Elements nested deeper than this are not descended into; their text stays with the element around them.
-MAX_DEPTH = 400
 
 
 class Element:
     """An element, the texts and elements in it, and the points that paragraphs have passed to it."""
 
-    __slots__ = ("tag", "parent", "parts", "names", "furniture", "depth", "points", "size", "linked", "commas")
+    __slots__ = ("tag", "parent", "parts", "names", "furniture", "points", "size", "linked", "commas")
 
     def __init__(self, tag: str, parent: Element | None, names: set[str] = frozenset(), furniture: bool = False):
         self.tag, self.parent, self.names, self.furniture = tag, parent, names, furniture
         self.parts: list[str | Element] = []
-        self.depth = parent.depth + 1 if parent else 0
         self.points, self.size, self.linked, self.commas = 0.0, 0, 0, 0
 
-    def within(self, tags: set[str]) -> bool:
-        at = self
-        while at is not None and at.tag not in tags:
-            at = at.parent
-        return at is not None
+    def unlinked(self) -> bool:
+        return self.size > 0 and self.linked < 0.25 * self.size
+
+
+class OpenElements:
+    """The elements open at a place of the page, outermost first, and where each tag is open."""
+
+    def __init__(self, root: Element):
+        self.elements = [root]
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def last(self, tags: set[str]) -> int:
+        """The place of the innermost open element with one of the tags, or 0."""
+        if tags is BLOCK_TAGS:
+            return self.blocks[-1] if self.blocks else 0
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def open(self, element: Element) -> None:
+        self.places.setdefault(element.tag, []).append(len(self.elements))
+        if element.tag in BLOCK_TAGS:
+            self.blocks.append(len(self.elements))
+        self.elements.append(element)
+
+    def close(self, tags: set[str], stop: set[str]) -> None:
+        """Close the innermost element with one of the tags and all in it, unless one of ``stop`` lies between."""
+        found = self.last(tags)
+        if found > self.last(stop):
+            while len(self.elements) > found:
+                tag = self.elements.pop().tag
+                self.places[tag].pop()
+                if tag in BLOCK_TAGS:
+                    self.blocks.pop()
 
 
 def _names(attributes: str) -> set[str]:
@@ -88,11 +115,11 @@ def _names(attributes: str) -> set[str]:
     return {name.rstrip("-0123456789") for name in names.split()}
 
 
-def _is_furniture(tag: str, attributes: str, names: set[str], parent: Element) -> bool:
+def _is_furniture(tag: str, attributes: str, names: set[str], around: OpenElements) -> bool:
     if tag in FURNITURE_TAGS:
         return True
     if tag == "header":
-        return not parent.within(ARTICLE_TAGS)
+        return not around.last(ARTICLE_TAGS)
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
     if not names.isdisjoint(FURNITURE_WORDS) or UNSEEN.search(attributes):
@@ -100,44 +127,40 @@ def _is_furniture(tag: str, attributes: str, names: set[str], parent: Element) -
     return "hidden" in attributes.lower() and bool(HIDDEN.search(VALUE.sub("=", attributes)))
 
 
-def _close(at: Element, tags: set[str], stop: set[str]) -> Element:
-    """The parent of the nearest open element with one of the tags, or ``at`` if there is none before ``stop``."""
-    found = at
-    while found.parent is not None and found.tag not in stop:
-        if found.tag in tags:
-            return found.parent
-        found = found.parent
-    return at
-
-
 def parse(html: str) -> Element:
     """The page as a tree; tags that are left open or closed twice are mended as browsers do."""
-    root = at = Element("", None)
+    root = Element("", None)
+    around = OpenElements(root)
     read = 0
-    for match in MARKUP.finditer(html):
+    # No markup but an open comment can follow the last ">", and looking for it would take long.
+    for match in MARKUP.finditer(html, 0, html.rfind(">") + 1):
+        at = around.elements[-1]
         if match.start() > read:
             at.parts.append(html[read : match.start()])
         read = match.end()
-        tag = (match[3] or "").lower()
+        if match[1] == "" or match[3] == "":  # a comment or script that is never closed
+            read = len(html)
+            break
+        tag = (match[5] or "").lower()
         if not tag:
             continue
-        if match[2]:
-            at = _close(at, {tag}, set() if tag in BLOCK_TAGS else BLOCK_TAGS)
+        if match[4]:
+            around.close({tag}, set() if tag in BLOCK_TAGS else BLOCK_TAGS)
             continue
         if tag in EMPTY_TAGS:
             at.parts.append(Element("hr", at) if tag == "hr" else " ")
             continue
         if tag in BLOCK_TAGS:
-            at = _close(at, {"p"}, {"td", "th", "table", "button"})
+            around.close({"p"}, {"td", "th", "table", "button"})
         if tag in SIBLINGS:
-            at = _close(at, *SIBLINGS[tag])
-        names = _names(match[4]) if match[4] else frozenset()
-        element = Element(tag, at, names, _is_furniture(tag, match[4], names, at))
+            around.close(*SIBLINGS[tag])
+        names = _names(match[6]) if match[6] else frozenset()
+        at = around.elements[-1]
+        element = Element(tag, at, names, _is_furniture(tag, match[6], names, around))
         at.parts.append(element)
-        if element.depth < MAX_DEPTH and (tag in BLOCK_TAGS or not match[4].endswith("/")):
-            at = element
-    if read < len(html):
-        at.parts.append(html[read:])
+        if tag in BLOCK_TAGS or not match[6].endswith("/"):
+            around.open(element)
+    around.elements[-1].parts.append(html[read:].partition("<!--")[0])
     _keep_wrappers(root)
     return root
 
@@ -228,15 +251,39 @@ def _article(root: Element) -> list[Element]:
         best = around
     if best.parent is None:
         return [best]
+    marked = best.tag in ARTICLE_TAGS
     least = max(10.0, 0.2 * _score(best))
     kept = []
     for part in best.parent.parts:
         if isinstance(part, str) or part.furniture:
             continue
-        prose = part.tag == "p" and part.size >= 80 and part.linked < 0.25 * part.size
-        if part is best or _score(part) >= least or (prose and best.tag not in ARTICLE_TAGS):
+        text = part.tag in HEADINGS or part.tag in PARAGRAPHS or part.points > 0
+        if part is best or _score(part) >= least or (not marked and text and part.unlinked()):
             kept.append(part)
-    return kept
+    return _heading_above(best if marked else best.parent, marked, kept) + kept
+
+
+def _heading_above(at: Element, marked: bool, kept: list[Element]) -> list[Element]:
+    """The last main heading ahead of ``at`` or of an element around it, if the article has none.
+
+    A main element bounds the search; an article element outside of one has its heading in it.
+    """
+    around = at
+    while around is not None and around.tag != "main":
+        around = around.parent
+    if (marked and around is None) or any(element.tag == "h1" for part in kept for element in _elements(part)):
+        return []
+    while at.parent is not None and at.tag != "main":
+        ahead = []
+        for part in at.parent.parts:
+            if part is at:
+                break
+            if not isinstance(part, str) and part.tag == "h1" and not part.furniture and part.unlinked():
+                ahead.append(part)
+        if ahead:
+            return ahead[-1:]
+        at = at.parent
+    return []
 
 
 def _blocks(element: Element) -> list[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -60,6 +61,26 @@ def test_captions_belong_to_the_article():
     assert main_text(page) == f"{PROSE.strip()}\nThe mill, at noon.\n{PROSE.strip()}"
 
 
+def test_headings_and_short_sections_beside_the_article_stay():
+    body = f"<p>{PROSE}<p>{PROSE}<p>{PROSE}"
+    menu = "<div><a href=a>One of the other pages here</a> <a href=b>And another one of them</a></div>"
+    page = f"<body><h1>Flood</h1><div><h2>At night</h2><div>{body}</div><div><h2>Later</h2><p>The water fell again by noon.</div>{menu}</div></body>"
+    prose = [PROSE.strip()] * 3
+    assert main_text(page).split("\n") == ["Flood", "At night", *prose, "Later", "The water fell again by noon."]
+    assert main_text(f"<main><h1>Flood</h1><article>{body}</article></main>").split("\n") == ["Flood", *prose]
+    assert main_text(f"<h1>Site</h1><article>{body}</article>").split("\n") == prose
+
+
+def test_deep_pages_and_open_markup():
+    menu = "<nav><a href=/>Home</a></nav>"
+    deep = "<div>" * 3000 + f"{menu}<p>{PROSE}<p>Short one." + "</div>" * 3000
+    assert main_text(f"<body>{deep}</body>") == f"{PROSE.strip()}\nShort one."
+    start = time.perf_counter()
+    for opened in ("<!", "<script ", "<a ", "<div>", "<b>", "</p><b>"):
+        main_text(f"<p>{PROSE}</p>" + opened * (1_000_000 // len(opened)))
+    assert time.perf_counter() - start < 60  # about ten; looking ahead from each tag would take hours
+
+
 def test_odd_pages(spark):
     odd = {None: "", "": "", "<div></div>": "", "plain text": "plain text", "<p>a<p>b</div>": "a\nb", "<b>" * 3000 + "deep": "deep",
            "<p>1 < 2 &lt; 3</p>": "1 < 2 < 3", "<!-- open": ""}
