@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon, learned from labelled documents.
 
-Text is folded first: lower case, look-alike letters of other scripts and digits or signs written
-for letters become Latin letters, and everything else but letters becomes a space. A one can stand for i
+Text is folded first: accents and invisible characters go, full-width and other styled letters become
+plain ones, look-alike letters of other scripts and digits or signs written for letters become lower-case
+Latin letters, and everything else but letters becomes a space. A one can stand for i
 or l; a text with ones is read both ways and the stronger reading counts. Entries match at
 word starts, so one entry covers a word's inflections; words of two and three letters match whole. An Aho-Corasick automaton finds all entries in
 one pass. An entry inside an exception phrase (learned from harmless documents, or given) does not
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -33,12 +35,13 @@ LOOK_ALIKES = (
     | str.maketrans("αβεικνορτυχ", "abeiknoptux")
     | str.maketrans("0134578@$|", "oieastbasi")
 )
+# Accents as characters of their own, soft hyphens, and characters that show nothing.
+UNSEEN = re.compile("[\u0300-\u036f\u00ad\u034f\u061c\u180e\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 STEM_LENGTHS = range(4, 10)
 SHORT_WORDS = range(2, 4)
 MAX_PER_LABEL = 4000
-MAX_ENTRIES = 2000
 # Twice the log-likelihood ratio from which an entry is taken to go with toxic documents.
 LEAST_EVIDENCE = 20.0
 # Toxic documents, near copies aside, that have to hold an entry.
@@ -47,6 +50,8 @@ LEAST_TOXIC = 3
 
 def fold(text: str) -> str:
     """Folded words, each after one space, with a space at the end."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", UNSEEN.sub("", unicodedata.normalize("NFKD", text)))
     return f" {NOT_LETTERS.sub(' ', text.lower().translate(LOOK_ALIKES)).strip()} "
 
 
@@ -142,12 +147,13 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: set[str] = frozenset()
     """A lexicon from at most ``max_per_label`` documents of each label, held-out ones left out.
 
     An entry is a word start, or a whole short word, seen in toxic documents far more often than chance
-    allows, however rare it is; near copies count once. Of entries that contain each other only the best stays. Two-word phrases around an entry that only harmless
-    documents hold become exceptions. Without labels of both kinds the lexicon is empty.
+    allows, however rare it is; near copies count once, and equal texts with different labels as toxic. Of entries that contain each other only the best stays. Two-word phrases around an entry that only harmless
+    documents hold become exceptions. The sample alone bounds the number of entries. Without labels of both kinds the lexicon is empty.
     """
     chosen = learning_sample(labels.select("doc_id", "toxic"), "toxic", max_per_label, [])
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"])
-    sample = _without_near_copies(stored(labelled, "labelled")).persist()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(
+        F.max(F.struct("toxic", "doc_id")).alias("one"))
+    sample = _without_near_copies(stored(labelled.select("one.doc_id", "text", "one.toxic"), "labelled")).persist()
     try:
         n = {int(row.toxic): row["count"] for row in sample.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).count().collect()}
         n_clean, n_toxic = n.get(0, 0), n.get(1, 0)
@@ -156,13 +162,11 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: set[str] = frozenset()
         often = (F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") * n_clean > 3 * F.col("clean") * n_toxic)
         telling = _count(sample, _stems).where(often).withColumn("evidence", F.round(_evidence(n_toxic, n_clean), 6))
         telling = telling.where(F.col("evidence") >= LEAST_EVIDENCE)
-        ranked = telling.orderBy(F.desc("evidence"), F.desc(F.length("phrase")), "phrase").limit(50 * MAX_ENTRIES).collect()
+        ranked = telling.orderBy(F.desc("evidence"), F.desc(F.length("phrase")), "phrase").collect()
         weights: dict[str, float] = {}
         starts: set[str] = set()
         for row in ranked:
             entry = row.phrase
-            if len(weights) == MAX_ENTRIES:
-                break
             if entry in starts or any(entry[:size] in weights for size in range(1, len(entry))):
                 continue
             weights[entry] = math.log((row.toxic + 0.5) / (n_toxic + 1)) - math.log((row.clean + 0.5) / (n_clean + 1))
@@ -177,17 +181,17 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: set[str] = frozenset()
 
 def _harmless_phrases(sample: DataFrame, weights: dict[str, float], least: int = 3) -> set[str]:
     """Two-word phrases with an entry that several harmless documents hold and no toxic one."""
-    entries = tuple(weights)
-    if not entries:
+    if not weights:
         return set()
+    entries, sizes = set(weights), sorted(set(map(len, weights)))
 
     def around(folded: str) -> set[str]:
         words = folded.split()
-        at = [i for i, word in enumerate(words) if f"{word} ".startswith(entries)]
+        at = [i for i, word in enumerate(words) if any(f"{word} "[:size] in entries for size in sizes)]
         return {" ".join(words[i : i + 2]) for k in at for i in (k - 1, k) if 0 <= i < len(words) - 1}
 
     held = _count(sample, around).where((F.col("toxic") == 0) & (F.col("clean") >= least))
-    return {row.phrase for row in held.orderBy(F.desc("clean"), "phrase").limit(MAX_ENTRIES).collect()}
+    return {row.phrase for row in held.collect()}
 
 
 def _strength(text: Column, lexicon: Lexicon) -> Column:

@@ -187,6 +187,27 @@ def test_rare_and_short_toxic_words_are_learned(spark):
     assert {r.doc_id for r in toxicity.toxicity(tests, lexicon).where("predicted = 1").collect()} == set(range(len(insults)))
 
 
+def test_disguised_words_fold_to_plain_ones():
+    # A made-up word in full-width and accented letters, with look-alikes and with invisible characters.
+    for disguised in ("ｚｏｒｇｅｌ", "zórgèl", "Z0RG3L", "zоrgеl", "zor\u200bg\u00adel", "𝐳𝐨𝐫𝐠𝐞𝐥"):
+        assert toxicity.fold(f"a {disguised}!") == " a zorgel "
+    assert toxicity.fold("한국어 텍스트") == " 한국어 텍스트 "
+
+
+def test_no_toxic_word_is_left_out_of_a_large_lexicon(spark):
+    # 2,600 made-up insults, each in 30 of 2,000 toxic documents.
+    insults = [f"{a}{b}{c}{d}rgel" for a in "bdfgklmnprstz" for b in "aeiou" for c in "bdfgklmnpr" for d in "aeio"]
+    draw = random.Random(5)
+    chosen = [draw.sample(range(2000), 30) for _ in insults]
+    held = [[word for word, docs in zip(insults, chosen) if k in docs] for k in range(2000)]
+    rows = [(2 * k + 1, " ".join(words), 1) for k, words in enumerate(held)]
+    rows += [(2 * k, " ".join(draw.choices(COMMON, k=12)) + f" plain{k}", 0) for k in range(2000)]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    matcher = toxicity.learn(made.select("doc_id", "text"), made.select("doc_id", "toxic"))
+    automaton = matcher.automaton()
+    assert all(matcher.strength(automaton, word) > 0 for word in insults)
+
+
 def test_quality_of_held_out_documents(spark, folder):
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     model = quality.learn(docs, labels)
