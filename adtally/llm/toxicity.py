@@ -48,11 +48,21 @@ LEAST_EVIDENCE = 20.0
 LEAST_TOXIC = 3
 
 
+class _Folding(dict):
+    """What each character folds to, worked out when it is first met."""
+
+    def __missing__(self, code: int) -> str:
+        plain = unicodedata.normalize("NFC", UNSEEN.sub("", unicodedata.normalize("NFKD", chr(code))))
+        self[code] = plain.lower().translate(LOOK_ALIKES)
+        return self[code]
+
+
+FOLDING = _Folding()
+
+
 def fold(text: str) -> str:
     """Folded words, each after one space, with a space at the end."""
-    if not text.isascii():
-        text = unicodedata.normalize("NFC", UNSEEN.sub("", unicodedata.normalize("NFKD", text)))
-    return f" {NOT_LETTERS.sub(' ', text.lower().translate(LOOK_ALIKES)).strip()} "
+    return f" {NOT_LETTERS.sub(' ', text.lower().translate(FOLDING)).strip()} "
 
 
 # A one inside a word.
