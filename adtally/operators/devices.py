@@ -1,14 +1,15 @@
-"""Device ids of archived events: which belong to one device, what a device did before, and pseudonyms."""
+"""Devices of archived events: their ids, what they did before, how often they saw an ad, audiences, and pseudonyms."""
 
 from __future__ import annotations
 
 import hashlib
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from adtally.functions.labels import null_label
+from adtally.functions.labels import default_app, null_label
 from adtally.functions.times import day_of, event_time
 from adtally.operators.components import components
 from adtally.schema import DEVICE_FIELDS, SHARED_IMEIS
@@ -16,6 +17,8 @@ from adtally.session import stored
 
 # Columns whose ids are linked into devices.
 LINKED_FIELDS = ("android_id", "gaid", "imei", "mid")
+# Columns by which audiences are counted.
+AUDIENCE_FIELDS = ("app_id", "provider", "ad_type", "data_source")
 
 
 def device_ids(events: DataFrame) -> DataFrame:
@@ -42,6 +45,12 @@ def device_ids(events: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash(events: DataFrame) -> Column:
+    """A hash of all columns, equal for copies of a row."""
+    # Nulls do not change a hash, so their places are hashed too.
+    return F.xxhash64(*events.columns, *[F.col(name).isNull() for name in events.columns])
+
+
 def last_touches(events: DataFrame, touch: str, outcome: str, days: int) -> DataFrame:
     """``pt, ad_id, conversions``: outcomes per day and the ad their device touched last, at most ``days`` days before.
 
@@ -50,8 +59,7 @@ def last_touches(events: DataFrame, touch: str, outcome: str, days: int) -> Data
     ``days`` days, each of which also gets the last touch of the span before it.
     """
     span = days * 86_400
-    # Nulls do not change a hash, so their places are hashed too.
-    row = F.xxhash64(*events.columns, *[F.col(name).isNull() for name in events.columns])
+    row = _row_hash(events)
     code, device = F.col("event"), F.col("imei")
     known = events.where(code.isin(touch, outcome) & (device != "") & ~device.isin(*SHARED_IMEIS))
     timed = known.select("imei", event_time(F.col("server_time")).alias("at"), "event",
@@ -73,6 +81,32 @@ def last_touches(events: DataFrame, touch: str, outcome: str, days: int) -> Data
         F.sum("outcomes").alias("conversions"))
 
 
+def ad_frequencies(events: DataFrame, exposure: str) -> DataFrame:
+    """``ad_id, frequency, devices``: how many devices saw an ad exactly ``frequency`` times.
+
+    Rows that are equal in all columns count once, and imeis that many devices share are left out. Copies are
+    removed before the shuffle by device and ad, so a busy device or ad stays spread over the tasks.
+    """
+    device = F.col("imei")
+    shown = events.where((F.col("event") == exposure) & (device != "") & ~device.isin(*SHARED_IMEIS))
+    shown = shown.select("imei", null_label(F.col("ad_id")).alias("ad_id"), _row_hash(events).alias("row"))
+    seen = shown.groupBy("imei", "ad_id").agg(F.count_distinct("row").alias("frequency"))
+    return seen.groupBy("ad_id", "frequency").agg(F.count("*").alias("devices"))
+
+
+def audiences(events: DataFrame) -> DataFrame:
+    """Distinct devices per month for each choice of held values of ``AUDIENCE_FIELDS``; an open field is null.
+
+    Repeated events are removed first, so only one row per month, values and device is counted at all levels.
+    """
+    labels = {name: null_label(F.col(name)) for name in AUDIENCE_FIELDS} | {"app_id": default_app(F.col("app_id"))}
+    month = F.substring("pt", 1, 7).alias("month")
+    seen = events.where("pt is not null").select(month, *[label.alias(name) for name, label in labels.items()], "imei").distinct()
+    levels = [["month", *held] for n in range(len(labels) + 1) for held in combinations(labels, n)]
+    counted = seen.groupingSets(levels, "month", *labels).agg(F.count_distinct("imei").alias("devices"))
+    return counted.select("month", *labels, "devices")
+
+
 def pseudonym(name: str, key: bytes) -> Column:
     """The HMAC-SHA-256 of a column's name and text under a secret key, as hex; null stays null."""
     block = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")

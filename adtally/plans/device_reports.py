@@ -1,4 +1,4 @@
-"""Jobs over the devices of the archive: identities, conversions and a copy without real device ids."""
+"""Jobs over the devices of the archive: identities, conversions, audiences and a copy without real device ids."""
 
 from __future__ import annotations
 
@@ -23,6 +23,16 @@ def last_touch_conversions(spark: SparkSession, data_dir: str, touch: str = "101
     return D.last_touches(archive_batch(spark, data_dir), touch, outcome, days)
 
 
+def ad_frequency(spark: SparkSession, data_dir: str, exposure: str = "100") -> DataFrame:
+    """How many devices saw each ad once, twice and so on, to set frequency caps."""
+    return D.ad_frequencies(archive_batch(spark, data_dir), exposure)
+
+
+def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly distinct devices at every level over app, provider, ad type and data source, as they can't be added up."""
+    return D.audiences(archive_batch(spark, data_dir, [*D.AUDIENCE_FIELDS, "imei", "pt"]))
+
+
 def shareable_archive(spark: SparkSession, data_dir: str, key: bytes | None = None, out: str | None = None) -> DataFrame:
     """Write a copy of the archive with pseudonyms for device ids, partitioned by day, and return it.
 

@@ -33,6 +33,8 @@ JOBS = {
     "counter_backfill": C.counter_backfill,
     "counter_drift": C.counter_drift,
     "last_touch_conversions": D.last_touch_conversions,
+    "ad_frequency": D.ad_frequency,
+    "audience_cube": D.audience_cube,
 }
 TABLES = ("adlog_archive", "counter_rows", "app_user_report", "day_user_report")
 
