@@ -21,7 +21,8 @@ remove each other's text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,17 @@ def _string_hashes(data: bytes, length: int) -> np.ndarray:
     return _smallest(_gram_hashes(np.frombuffer(data, np.uint8), gram), length - gram + 1)
 
 
+class Repeated(NamedTuple):
+    """Places of a block's repeated stretches, and the distinct ones among these."""
+
+    starts: np.ndarray
+    numbers: np.ndarray  # which distinct stretch lies at each start
+    firsts: np.ndarray  # where each distinct one starts first
+    sizes: np.ndarray  # its strings
+    docs: np.ndarray  # its first document
+    places: np.ndarray  # the hash that decides where it is compared
+
+
 class Block:
     """Some documents in ascending order of id, and their stretches of strings with one smallest hash."""
 
@@ -113,23 +125,37 @@ class Block:
         np.maximum.at(high, self.which, self.doc)
         return 1 + (high > low)
 
-    def repeated(self, totals: np.ndarray, spread_from: int) -> tuple[np.ndarray, np.ndarray, dict[bytes, int], list[int]]:
-        """Stretches whose hash other documents have too: start, number of the distinct one, all distinct
-        ones with their numbers, and for each distinct one its first document and the hash that places it."""
+    def repeated(self, totals: np.ndarray, spread_from: int) -> Repeated:
+        """Stretches whose hash other documents have too."""
         of_all = totals[self.which]
-        keep, common = of_all > 1, of_all >= spread_from
-        starts, numbers, known, places = [], [], {}, []
-        stretches = zip(self.starts[keep].tolist(), self.stops[keep].tolist(), self.doc[keep].tolist(),
-                        self.hashes[keep].tolist(), common[keep].tolist())
-        for start, stop, doc, hashed, spread in stretches:
-            for a, b in ((k, k + 1) for k in range(start, stop)) if spread else ((start, stop),):
-                stretch = self.data[a : b + self.length - 1]
-                number = known.setdefault(stretch, len(known))
-                if number == len(places):
-                    places.append((doc, xxh3_64_intdigest(stretch) if spread else hashed))
-                starts.append(a)
-                numbers.append(number)
-        return np.array(starts, np.int64), np.array(numbers, np.int64), known, places
+        # By hash, as equal stretches have equal ones: only those of one hash are held as texts at a time.
+        keep = np.flatnonzero(of_all > 1)
+        keep = keep[np.argsort(self.which[keep], kind="stable")]
+        starts, numbers, firsts, sizes, docs, places = (array(kind) for kind in "qiqiqQ")
+        known, last = {}, None
+        for at in range(0, len(keep), STEP):
+            part = keep[at : at + STEP]
+            stretches = zip(self.starts[part].tolist(), self.stops[part].tolist(), self.doc[part].tolist(),
+                            self.hashes[part].tolist(), (of_all[part] >= spread_from).tolist())
+            for start, stop, doc, hashed, spread in stretches:
+                if hashed != last:
+                    known, last = {}, hashed
+                for a, b in ((k, k + 1) for k in range(start, stop)) if spread else ((start, stop),):
+                    stretch = self.data[a : b + self.length - 1]
+                    number = known.setdefault(stretch, len(docs))
+                    if number == len(docs):
+                        firsts.append(a)
+                        sizes.append(b - a)
+                        docs.append(doc)
+                        places.append(xxh3_64_intdigest(stretch) if spread else hashed)
+                    starts.append(a)
+                    numbers.append(number)
+        return Repeated(*map(np.array, (starts, numbers, firsts, sizes, docs, places)))
+
+    def texts(self, starts: np.ndarray, sizes: np.ndarray) -> bytes:
+        """The stretches of so many strings from these positions on, in a row."""
+        ends = starts + sizes + (self.length - 1)
+        return b"".join(self.data[a:b] for a, b in zip(starts.tolist(), ends.tolist()))
 
 
 def _first_holders(stretches: dict[bytes, int], length: int) -> list[np.ndarray]:
@@ -196,22 +222,20 @@ def _compare(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"block": rows["block"], "grp": rows["grp"], "found": found})
 
 
-def _groups(places: list[tuple[int, int]], groups: int) -> dict[int, np.ndarray]:
+def _groups(places: np.ndarray, groups: int) -> dict[int, np.ndarray]:
     """The numbers of a block's distinct stretches, by the group where each is compared."""
-    group = np.array([place % groups for _, place in places], np.int64)
+    group = (places % np.uint64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
     firsts = np.flatnonzero(np.diff(group[order], prepend=-1))
     return dict(zip(group[order][firsts].tolist(), np.split(order, firsts[1:])))
 
 
-def _cut(block: Block, repeated: tuple, found: np.ndarray) -> pd.DataFrame:
-    starts, numbers, known, places = repeated
-    sizes = np.fromiter(map(len, known), np.int64, len(known)) - block.length + 1
-    steps = np.zeros(len(block.data) + 1, np.int64)
+def _cut(block: Block, repeated: Repeated, found: np.ndarray) -> pd.DataFrame:
+    starts, numbers, sizes = repeated.starts, repeated.numbers, repeated.sizes
+    steps = np.zeros(len(block.data) + 1, np.int32)
     # Strings that an earlier document of the same block holds.
     docs = np.searchsorted(block.ends, starts, "right")
-    firsts = np.array([doc for doc, _ in places], np.int64)
-    later = block.ids[docs] > block.ids[firsts[numbers]] if len(numbers) else np.empty(0, bool)
+    later = block.ids[docs] > block.ids[repeated.docs[numbers]]
     np.add.at(steps, starts[later], 1)
     np.add.at(steps, starts[later] + sizes[numbers[later]] + block.length - 1, -1)
     # Strings found in other blocks' documents: each place of a stretch meets all ranges found for it.
@@ -221,7 +245,7 @@ def _cut(block: Block, repeated: tuple, found: np.ndarray) -> pd.DataFrame:
     ranges = found[np.arange(len(places_of)) - np.repeat(np.cumsum(high - low) - high, high - low)]
     np.add.at(steps, places_of + ranges["from"], 1)
     np.add.at(steps, places_of + ranges["to"] + block.length - 1, -1)
-    removed = np.cumsum(steps)[:-1] > 0
+    removed = np.cumsum(steps, out=steps)[:-1] > 0
 
     data, spans, kept = np.frombuffer(block.data, np.uint8), [], []
     for start, end in zip([0, *block.ends], block.ends):
@@ -258,20 +282,19 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, block_bytes: in
 
     def stretches(key: tuple, docs: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         own = Block(docs, length)
-        _, _, known, places = own.repeated(tallies.joined(totals), spread_from)
-        texts, firsts = list(known), own.ids[[doc for doc, _ in places]] if places else own.ids[:0]
-        packed = []
-        for group, numbers in _groups(places, blocks).items():
-            held = [texts[number] for number in numbers.tolist()]
-            counts = np.fromiter(map(len, held), np.int64, len(held)) - (length - 1)
-            packed.append((key[0], group, pa.compress(b"".join(held), "zstd", asbytes=True),
+        repeated = own.repeated(tallies.joined(totals), spread_from)
+        firsts, packed = own.ids[repeated.docs], []
+        for group, numbers in _groups(repeated.places, blocks).items():
+            counts = repeated.sizes[numbers]
+            held = own.texts(repeated.firsts[numbers], counts)
+            packed.append((key[0], group, pa.compress(held, "zstd", asbytes=True),
                            counts.astype(np.uint8).tobytes(), firsts[numbers].astype("<i8").tobytes()))
         return pd.DataFrame(packed, columns=["block", "grp", "stretches", "counts", "ids"])
 
     def cut(key: tuple, docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         own = Block(docs, length)
         repeated = own.repeated(tallies.joined(answers[answers["totals"].notna()]), spread_from)
-        groups, found = _groups(repeated[3], blocks), [np.empty(0, FOUND)]
+        groups, found = _groups(repeated.places, blocks), [np.empty(0, FOUND)]
         for group, ranges in answers.loc[answers["found"].notna(), ["grp", "found"]].itertuples(index=False):
             found.append(np.frombuffer(ranges, FOUND).copy())
             found[-1]["stretch"] = groups[int(group)][found[-1]["stretch"]]

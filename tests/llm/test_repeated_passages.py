@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,5 +81,18 @@ def test_passages_equal_brute_force(spark, monkeypatch, length, block_bytes, spr
     assert sorted(plain, key=key) == sorted(expected(docs, length), key=key)
 
 
+def test_a_block_takes_little_memory():
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(3_000)).encode() for _ in range(20)]
+    block = repeated_passages.Block(pd.DataFrame({"doc_id": range(20), "text": texts}), 50)
+    tracemalloc.start()
+    repeated = block.repeated(np.full(len(block.distinct), 2, np.uint8), 255)
+    cut = repeated_passages._cut(block, repeated, np.empty(0, repeated_passages.FOUND))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert b"".join(cut["kept"]) == b"".join(texts)
+    assert peak < 16 * len(block.data)
+
+
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
