@@ -7,8 +7,8 @@ the position of the shared shingle and by small sketches of their sets, and only
 reach the threshold are verified, once each, on the whole sets.
 
 Equal sets count as one node from the start. A large group of near copies is mostly joined by comparing
-each member with a few leaders for each shared shingle; after that only pairs from different components
-are looked at, so no group is expanded into all its pairs and no link between components is lost.
+each member with a few leaders for each shared shingle, and those still apart with new ones; after that
+only pairs from different components are looked at, so no group is expanded into all its pairs and no link between components is lost.
 
 Null, empty and blank texts have no shingles and link with nothing. Rows with a null id take part, but
 a component is named after its smallest id. Shingles are compared by 64-bit hashes.
@@ -32,6 +32,8 @@ COMMON_SHARE = 0.001
 MAX_COMMON = 200_000
 # Sets that each set in a list of one shingle is compared with, before components are compared.
 LEADERS = 8
+# Times that sets of different components meet new leaders, as long as this links some.
+TURNS = 5
 # 64-bit words of a set's sketch.
 SKETCH = 8
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -204,12 +206,22 @@ def _with_root(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each set with the leaders of its shingles; the same sets tend to lead all lists they are in."""
-    leaders = [F.min_by(F.struct("node", "n", "sketch", "at"), F.xxhash64("node", F.lit(k))) for k in range(LEADERS)]
+def _leader_pairs(postings: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of each set with leaders of its shingles, new ones each turn, that lie in other components.
+
+    The same sets tend to lead all lists they are in.
+    """
+    order = [F.xxhash64("node", F.lit(turn * LEADERS + k)) for k in range(LEADERS)]
+    leaders = [F.min_by(F.struct("node", "n", "sketch", "at", "root"), by) for by in order]
     led = postings.groupBy("shingle").agg(F.array_distinct(F.array(*leaders)).alias("leaders"))
     others = _second(led.select("shingle", F.inline("leaders")))
-    return _pairs(postings, others, F.col("node") != F.col("node2"), percent)
+    return _pairs(postings, others, F.col("root") != F.col("root2"), percent)
+
+
+def _long_mixed_lists(postings: DataFrame) -> DataFrame:
+    """Postings of shingles whose sets lie in several components and are more than their leaders."""
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("root").alias("x"), F.max("root").alias("y"))
+    return postings.join(lists.where((F.col("sets") > LEADERS) & (F.col("x") != F.col("y"))).select("shingle"), "shingle")
 
 
 def _pairs_between(postings: DataFrame, percent: int) -> DataFrame:
@@ -223,9 +235,15 @@ def _pairs_between(postings: DataFrame, percent: int) -> DataFrame:
 
 def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Node and root of every node that links with another, directly or not."""
-    led = stored(_leader_pairs(prefixes, percent), "pairs")
-    links = stored(_verified(led, sets, percent), "links")
-    postings = stored(_with_root(prefixes, components(links)), "postings")
+    postings, led, links = prefixes.withColumn("root", F.col("node")), None, None
+    for turn in range(TURNS):
+        lists = _long_mixed_lists(postings) if turn else postings
+        pairs = stored(_leader_pairs(lists, percent, turn), "pairs")
+        found = stored(_verified(pairs, sets, percent), "links")
+        led, links = (pairs, found) if led is None else (led.unionByName(pairs), links.unionByName(found))
+        if found.isEmpty():
+            break
+        postings = stored(_with_root(prefixes, components(links)), "postings")
     rest = stored(_pairs_between(postings, percent).join(led, ["a", "b"], "left_anti"), "pairs")
     return components(links.unionByName(_verified(rest, sets, percent)))
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.llm.exact_copies import drop_exact_copies, exact_copies, mark_repeats
+from adtally.llm.similar_texts import _leader_pairs as leader_pairs
 from adtally.llm.similar_texts import similar_texts
 
 SCHEMA = "doc_id bigint, text string, digest string, n int"
@@ -68,6 +69,14 @@ def test_similar_texts_equal_all_pairs(spark, words, percent):
     assert len(got) == len(ids) and len(linked) > 100
 
 
+def test_sets_still_apart_meet_new_leaders(spark):
+    rows = [(1, node, 100, [0] * 8, 1, 0 if node < 30 else node) for node in range(40)]
+    postings = spark.createDataFrame(rows, "shingle bigint, node bigint, n int, sketch array<bigint>, at int, root bigint")
+    turns = [{(a, b) for a, b in leader_pairs(postings, 85, turn).collect()} for turn in range(2)]
+    assert turns[0] - turns[1] and turns[1] - turns[0]
+    assert all(b >= 30 for pairs in turns for _, b in pairs)  # the first 30 are one component
+
+
 def test_exact_copies_equal_grouping(spark):
     docs = documents()
     bare = {row[0]: re.sub(r"[\x20\x09-\x0D]", "", row[1] or "") for row in docs}
