@@ -15,6 +15,8 @@ from adtally.sinks.segments import Segments
 
 # Batches whose rows are folded together at most: beyond that a day's files are large enough.
 WIDEST_FOLD = 4096
+# Rows of a compacted day that one task writes, more or less.
+ROWS_PER_FILE = 250_000
 
 
 def start_archive_stream(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -47,16 +49,20 @@ def start_folding_archive(rows: DataFrame, archive: Segments, trigger: dict | No
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
 
 
-def day_spread(rows: DataFrame, files_per_day: int) -> DataFrame:
-    """Rows grouped into ``files_per_day`` tasks per day, so a busy day is written by many tasks.
+def _piece(rows: DataFrame, pieces):
+    """Which of ``pieces`` parts of its day a row belongs to.
 
-    The spread is a hash of the whole row, not a random number, so a retried task sends every row
-    to the same place again and nothing is lost or written twice.
+    It is a hash of the whole row, not a random number, so a retried task sends every row to the same
+    place again and nothing is lost or written twice.
     """
+    return F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), pieces)
+
+
+def day_spread(rows: DataFrame, files_per_day: int) -> DataFrame:
+    """Rows grouped into ``files_per_day`` tasks per day, so a busy day is written by many tasks."""
     if files_per_day <= 1:
         return rows.repartition(F.col("pt"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(files_per_day))
-    return rows.repartition(F.col("pt"), salt)
+    return rows.repartition(F.col("pt"), _piece(rows, F.lit(files_per_day)))
 
 
 def backfill_archive(rows: DataFrame, out: str, files_per_day: int | None = None) -> None:
@@ -93,7 +99,10 @@ def compact_table_days(spark: SparkSession, table: str, days, new_root: str) ->
             raise ValueError(f"not a yyyy-MM-dd day: {day!r}")
     target = f"{new_root.rstrip('/')}/_compacted_{uuid.uuid4().hex}"
     rows = spark.table(table).where(F.col("pt").isin(days))
-    rows.hint("rebalance", "pt").write.mode("errorifexists").partitionBy("pt").parquet(target)
+    pieces = rows.groupBy("pt").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("pieces"))
+    spread = rows.join(F.broadcast(pieces), "pt", "left").withColumn("piece", _piece(rows, F.col("pieces")))
+    balanced = spread.drop("pieces").hint("rebalance", "pt", "piece").drop("piece")
+    balanced.write.mode("errorifexists").partitionBy("pt").parquet(target)
     quoted = ".".join(f"`{part}`" for part in table.split("."))
     for day in days:
         folder = f"{target}/pt={day}"

@@ -158,6 +158,30 @@ def test_table_compaction_switches_days_in_the_catalog(spark, scratch, sample):
     assert spark.table(table).inputFiles().__len__() < spark.read.parquet(out).inputFiles().__len__()
 
 
+def test_compaction_spreads_a_long_day_over_several_tasks(spark, scratch, monkeypatch):
+    from adtally.schema import ARCHIVE_SCHEMA
+    from adtally.sinks import archive
+
+    monkeypatch.setattr(archive, "ROWS_PER_FILE", 100, raising=False)
+    values = {"uuid": F.col("id").cast("string"), "pt": F.lit("2024-02-03")}
+    columns = [values.get(name, F.lit(None).cast("string")).alias(name) for name in ARCHIVE_SCHEMA.names]
+    # One file, so that a single task reads the whole day.
+    spark.range(1_000).select(*columns).coalesce(1).write.partitionBy("pt").parquet(f"{scratch}/archive")
+    table = "archive_" + os.path.basename(scratch).replace("-", "_")
+    archive.register_archive(spark, table, f"{scratch}/archive")
+    # Spark would write so few rows with one task.
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        after = S.compact_archive_table(spark, table, ["2024-02-03"], f"{scratch}/compacted")
+    finally:
+        spark.conf.set(merge, before)
+    sizes = [row["count"] for row in after.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == after.select("uuid").distinct().count() == 1_000
+    assert max(sizes) <= 500
+
+
 def test_archive_is_whole_while_it_folds_itself(spark, scratch, sample, monkeypatch):
     from adtally.sinks import files
     from adtally.sinks.archive import folding_archive
