@@ -6,9 +6,10 @@ puts rare shingles first, so unrelated texts seldom meet. Texts that meet are co
 the position of the shared shingle and by small sketches of their sets, and only pairs that could still
 reach the threshold are verified, once each, on the whole sets.
 
-Equal sets count as one node from the start. A large group of near copies is mostly joined by comparing
-each member with a few leaders for each shared shingle, and those still apart with new ones; after that
-only pairs from different components are looked at, so no group is expanded into all its pairs and no link between components is lost.
+Equal sets count as one node from the start. Sets that share a shingle with few others are compared with
+all of them. A large group of near copies is mostly joined by comparing each member with a few leaders for
+each shared shingle, and those still apart with new ones; after that only pairs from different components
+are looked at, so no group is expanded into all its pairs and no link between components is lost.
 
 Null, empty and blank texts have no shingles and link with nothing. Rows with a null id take part, but
 a component is named after its smallest id. Shingles are compared by 64-bit hashes.
@@ -30,7 +31,8 @@ from adtally.operators.components import components
 # Shingles in at least this share of all documents come last in the order.
 COMMON_SHARE = 0.001
 MAX_COMMON = 200_000
-# Sets that each set in a list of one shingle is compared with, before components are compared.
+# Sets that each set in a long list of one shingle is compared with, before components are compared. Lists
+# of no more documents than this are short: all their sets are compared at once.
 LEADERS = 8
 # Times that sets of different components meet new leaders, as long as this links some.
 TURNS = 5
@@ -130,7 +132,10 @@ def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -
 
 
 def _prefixes(signed: DataFrame, percent: int) -> DataFrame:
-    """``shingle, node, n, sketch, at``: shingles that several sets hold and that lie in the prefix, with their position."""
+    """``shingle, node, n, sketch, at, df``: shingles that several sets hold and that lie in the prefix.
+
+    ``at`` is the shingle's position in the set, ``df`` the number of documents that hold it.
+    """
     held = signed.where("node is not null").select(F.explode("opening").alias("shingle"), "node")
     some = F.shiftright("node", 32).cast("int")  # enough to tell whether several sets hold a shingle
     shared = held.groupBy("shingle").agg(F.count("*").alias("df"), F.min(some).alias("x"), F.max(some).alias("y"))
@@ -147,7 +152,7 @@ def _prefixes(signed: DataFrame, percent: int) -> DataFrame:
     # Shingles that only one set holds come before the others of their class.
     at = (before + F.get("held", F.col("kind")) - F.col("several") + F.col("rank")).cast("int")
     last = F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1
-    return placed.withColumn("at", at).where(F.col("at") <= last).select("shingle", "node", "n", "sketch", "at")
+    return placed.withColumn("at", at).where(F.col("at") <= last).select("shingle", "node", "n", "sketch", "at", "df")
 
 
 def _could_link(percent: int):
@@ -178,7 +183,8 @@ def _second(postings: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that link, by their whole sets."""
     one = sets.select(F.col("node").alias("a"), F.col("own").alias("s1"))
-    two = sets.select(F.col("node").alias("b"), F.col("own").alias("s2"))
+    # Few pairs are broadcast here, so that only the sets they name are shuffled.
+    two = sets.select(F.col("node").alias("b"), F.col("own").alias("s2")).join(pairs.select("b"), "b", "left_semi")
     both, total = F.size(F.array_intersect("s1", "s2")), F.size("s1") + F.size("s2")
     return pairs.join(one, "a").join(two, "b").where(both * 100 >= (total - both) * percent).select("a", "b")
 
@@ -218,10 +224,16 @@ def _leader_pairs(postings: DataFrame, percent: int, turn: int) -> DataFrame:
     return _pairs(postings, others, F.col("root") != F.col("root2"), percent)
 
 
-def _long_mixed_lists(postings: DataFrame) -> DataFrame:
-    """Postings of shingles whose sets lie in several components and are more than their leaders."""
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("root").alias("x"), F.max("root").alias("y"))
-    return postings.join(lists.where((F.col("sets") > LEADERS) & (F.col("x") != F.col("y"))).select("shingle"), "shingle")
+def _short_list_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets that share a shingle of few documents."""
+    short = postings.where(F.col("df") <= LEADERS)
+    return _pairs(short, _second(short), F.col("node") < F.col("node2"), percent)
+
+
+def _mixed_lists(postings: DataFrame) -> DataFrame:
+    """Postings of shingles whose sets lie in several components."""
+    roots = postings.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y"))
+    return postings.join(roots.where("x != y").select("shingle"), "shingle", "left_semi")
 
 
 def _pairs_between(postings: DataFrame, percent: int) -> DataFrame:
@@ -234,18 +246,28 @@ def _pairs_between(postings: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Node and root of every node that links with another, directly or not."""
-    postings, led, links = prefixes.withColumn("root", F.col("node")), None, None
-    for turn in range(TURNS):
-        lists = _long_mixed_lists(postings) if turn else postings
-        pairs = stored(_leader_pairs(lists, percent, turn), "pairs")
-        found = stored(_verified(pairs, sets, percent), "links")
-        led, links = (pairs, found) if led is None else (led.unionByName(pairs), links.unionByName(found))
-        if found.isEmpty():
+    """Node and root of every node that links with another, directly or not.
+
+    Components only grow, so a list whose sets all lie in one is done with and left out from then on.
+    """
+    postings = prefixes.where(F.col("df") > LEADERS).drop("df").withColumn("root", F.col("node"))
+    pairs = _leader_pairs(postings, percent, 0).unionByName(_short_list_pairs(prefixes, percent)).distinct()
+    led = stored(pairs, "pairs")
+    links = found = stored(_verified(led, sets, percent), "links")
+    roots = components(links)
+    for turn in range(1, TURNS + 1):
+        postings = stored(_mixed_lists(_with_root(postings.drop("root"), roots)), "postings")
+        if turn == TURNS or found.isEmpty() or postings.isEmpty():
             break
-        postings = stored(_with_root(prefixes, components(links)), "postings")
+        pairs = stored(_leader_pairs(postings, percent, turn).join(led, ["a", "b"], "left_anti"), "pairs")
+        found = stored(_verified(pairs, sets, percent), "links")
+        led, links = led.unionByName(pairs), links.unionByName(found)
+        roots = roots if found.isEmpty() else components(links)
+    if postings.isEmpty():
+        return roots
     rest = stored(_pairs_between(postings, percent).join(led, ["a", "b"], "left_anti"), "pairs")
-    return components(links.unionByName(_verified(rest, sets, percent)))
+    found = stored(_verified(rest, sets, percent), "links")
+    return roots if found.isEmpty() else components(links.unionByName(found))
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
+import os
 import random
 import re
+import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from adtally.llm.exact_copies import drop_exact_copies, exact_copies, mark_repeats
 from adtally.llm.similar_texts import _leader_pairs as leader_pairs
 from adtally.llm.similar_texts import similar_texts
+from adtally.session import stored
 
 SCHEMA = "doc_id bigint, text string, digest string, n int"
 
@@ -118,3 +123,41 @@ def test_rows_without_or_with_repeated_ids(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert exact_copies(empty).count() == drop_exact_copies(empty).count() == similar_texts(empty).count() == 0
+
+
+def test_settled_shingles_are_not_looked_at_again(spark, monkeypatch):
+    from adtally.llm import similar_texts as module
+
+    rng, rows, sizes = random.Random(5), [], {}
+    for k in range(30):
+        base = [f"w{rng.randrange(5_000)}" for _ in range(100)]
+        rows += [(2 * k, " ".join(base), "", 0), (2 * k + 1, " ".join(base[:-1]), "", 0)]
+    store = module.stored
+
+    def counted(frame, name):
+        kept = store(frame, name)
+        sizes.setdefault(name, []).append(kept.count())
+        return kept
+
+    monkeypatch.setattr(module, "stored", counted)
+    found = similar_texts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(60)}
+    assert sizes["prefixes"][0] > 0
+    assert sum(sizes["postings"][1:]) == 0
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark, tmp_path):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    files = lambda: set(glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+    counts = lambda: spark.range(1_000).groupBy((F.col("id") % 7).alias("key")).count()
+    before = files()
+    counts().write.parquet(f"{tmp_path}/plain")
+    plain = files()
+    assert plain - before
+    assert len(stored(counts(), "counts").collect()) == 7
+    for _ in range(50):  # files are deleted in the background
+        left = files() - plain
+        if not left:
+            break
+        time.sleep(0.2)
+    assert not left
