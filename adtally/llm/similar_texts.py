@@ -36,6 +36,8 @@ MAX_COMMON = 200_000
 LEADERS = 8
 # Times that sets of different components meet new leaders, as long as this links some.
 TURNS = 5
+# Links that one task joins into components at once; the components of several tasks are joined by shuffles.
+LINKS_PER_TASK = 1_000_000
 # 64-bit words of a set's sketch.
 SKETCH = 8
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -245,6 +247,33 @@ def _pairs_between(postings: DataFrame, percent: int) -> DataFrame:
     return _pairs(mixed.where("root != main"), _second(mixed), (F.col("root") != F.col("root2")) & once, percent)
 
 
+def _smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes of the links ``a, b`` and for each the smallest node that it is linked with, directly or not."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, two, root = ends[: len(a)], ends[len(a) :], np.arange(len(nodes))
+    while len(one):
+        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+        while (root[root] != root).any():
+            root = root[root]
+        one, two = root[one], root[two]
+        one, two = one[one != two], two[one != two]
+    return nodes, nodes[root]
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """:func:`components` of the links; each task first joins those that it reads, which is all there is to do for one task."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [(batch.column("a").to_numpy(), batch.column("b").to_numpy()) for batch in batches]
+        if own:
+            node, root = _smallest_linked(*map(np.concatenate, zip(*own)))
+            yield pa.record_batch({"a": node[node != root], "b": root[node != root]})
+
+    tasks = -(-links.count() // LINKS_PER_TASK)
+    joined = stored(links.coalesce(max(1, tasks)).mapInArrow(join, "a bigint, b bigint"), "joined-links")
+    return components(joined) if tasks > 1 else joined.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
 def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Node and root of every node that links with another, directly or not.
 
@@ -254,7 +283,7 @@ def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = _leader_pairs(postings, percent, 0).unionByName(_short_list_pairs(prefixes, percent)).distinct()
     led = stored(pairs, "pairs")
     links = found = stored(_verified(led, sets, percent), "links")
-    roots = components(links)
+    roots = _roots(links)
     for turn in range(1, TURNS + 1):
         postings = stored(_mixed_lists(_with_root(postings.drop("root"), roots)), "postings")
         if turn == TURNS or found.isEmpty() or postings.isEmpty():
@@ -262,12 +291,12 @@ def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = stored(_leader_pairs(postings, percent, turn).join(led, ["a", "b"], "left_anti"), "pairs")
         found = stored(_verified(pairs, sets, percent), "links")
         led, links = led.unionByName(pairs), links.unionByName(found)
-        roots = roots if found.isEmpty() else components(links)
+        roots = roots if found.isEmpty() else _roots(links)
     if postings.isEmpty():
         return roots
     rest = stored(_pairs_between(postings, percent).join(led, ["a", "b"], "left_anti"), "pairs")
     found = stored(_verified(rest, sets, percent), "links")
-    return roots if found.isEmpty() else components(links.unionByName(found))
+    return roots if found.isEmpty() else _roots(links.unionByName(found))
 
 
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

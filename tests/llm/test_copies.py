@@ -82,6 +82,21 @@ def test_sets_still_apart_meet_new_leaders(spark):
     assert all(b >= 30 for pairs in turns for _, b in pairs)  # the first 30 are one component
 
 
+@pytest.mark.parametrize("per_task", [100, 1_000])
+def test_links_are_joined_within_tasks_first(spark, monkeypatch, per_task):
+    from adtally.llm import similar_texts as module
+
+    rng, rounds = random.Random(6), []
+    links = [(rng.randrange(-300, 300), rng.randrange(-300, 300)) for _ in range(250)] + [(k, k + 1) for k in range(400, 500)]
+    components = module.components
+    monkeypatch.setattr(module, "LINKS_PER_TASK", per_task)
+    monkeypatch.setattr(module, "components", lambda joined: rounds.append(joined.count()) or components(joined))
+    got = {r.node: r.root for r in module._roots(spark.createDataFrame(links, "a bigint, b bigint").repartition(7)).collect()}
+    want = groups({x for link in links for x in link}, links)
+    assert got == {x: root for x, root in want.items() if x != root}
+    assert len(rounds) == (per_task < len(links))  # links of one task need no shuffles
+
+
 def test_exact_copies_equal_grouping(spark):
     docs = documents()
     bare = {row[0]: re.sub(r"[\x20\x09-\x0D]", "", row[1] or "") for row in docs}
