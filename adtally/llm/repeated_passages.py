@@ -67,6 +67,12 @@ def _smallest(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def _evenly(least: np.ndarray) -> np.ndarray:
+    """Another hash for each smallest one: these are mostly low, and would crowd into the first of the ranges that count them."""
+    mixed = (least ^ (least >> np.uint64(32))) * MIX[0]
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 def _string_hashes(data: bytes, length: int) -> np.ndarray:
     """For the string from each position on, the smallest hash of the shorter grams inside it."""
     gram = max(1, length // 2)
@@ -116,7 +122,7 @@ class Block:
         piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts = np.repeat(starts, pieces) + piece * MAX_STRETCH
         stops = np.minimum(np.repeat(stops, pieces), starts + MAX_STRETCH)
-        return starts + at, stops + at, least[starts]
+        return starts + at, stops + at, _evenly(least[starts])
 
     def weights(self) -> np.ndarray:
         """For each distinct hash 1, or 2 if several documents of the block have it."""
@@ -176,11 +182,20 @@ def _first_holders(stretches: dict[bytes, int], length: int) -> list[np.ndarray]
     return np.split(first[strings], np.cumsum(sizes)[:-1])
 
 
+def _first_hashes(stretches: list[bytes], length: int) -> np.ndarray:
+    """The smallest hash in the first string of each stretch, which all its strings have; some strings at a time."""
+    hashes, at_once = np.empty(len(stretches), np.uint64), max(1, STEP // length)
+    for at in range(0, len(stretches), at_once):
+        part = b"".join([stretch[:length] for stretch in stretches[at : at + at_once]])
+        hashes[at : at + at_once] = _string_hashes(part, length)[::length]
+    return hashes
+
+
 def _first_holders_where_mixed(best: dict[bytes, int], length: int) -> dict[bytes, np.ndarray]:
     """:func:`_first_holders` of the stretches that share their hash with another; all others hold no string of those."""
     stretches = list(best)
     sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
-    hashes = _string_hashes(b"".join(stretches), length)[np.cumsum(sizes) - sizes]
+    hashes = _first_hashes(stretches, length)
     _, which, sharing = np.unique(hashes, return_inverse=True, return_counts=True)
     mixed = np.argsort(which, kind="stable")
     mixed = mixed[sharing[which[mixed]] > 1]
@@ -206,16 +221,13 @@ def _compare(rows: pd.DataFrame, length: int) -> pd.DataFrame:
             if best.setdefault(stretch, doc_id) > doc_id:
                 best[stretch] = doc_id
     firsts = _first_holders_where_mixed(best, length)
-    bounds = {stretch: (doc_id, doc_id) for stretch, doc_id in best.items()}
-    bounds |= {stretch: (int(first.min()), int(first.max())) for stretch, first in firsts.items()}
     found = []
     for own, ids in held:
         ranges = []
         for number, (stretch, doc_id) in enumerate(zip(own, ids)):
-            low, high = bounds[stretch]
-            if high < doc_id:
+            if best[stretch] < doc_id:
                 ranges.append((number, 0, len(stretch) - length + 1))
-            elif low < doc_id:
+            elif stretch in firsts:
                 steps = np.flatnonzero(np.diff(firsts[stretch] < doc_id, prepend=False, append=False))
                 ranges += [(number, a, b) for a, b in steps.reshape(-1, 2).tolist()]
         found.append(np.array(ranges, FOUND).tobytes())

@@ -7,6 +7,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -94,5 +95,30 @@ def test_a_block_takes_little_memory():
     assert peak < 16 * len(block.data)
 
 
+def test_ranges_count_about_as_many_hashes():
+    rng = random.Random(9)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(3_000)).encode() for _ in range(10)]
+    block = repeated_passages.Block(pd.DataFrame({"doc_id": range(10), "text": texts}), 50)
+    sizes = tallies.sent(0, block.distinct, block.weights(), 4)["weights"].map(len)
+    assert len(sizes) == 16 and max(sizes) < 1.5 * sizes.mean()
+
+
+def test_comparing_stretches_takes_little_memory():
+    rng = random.Random(10)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(30_000)).encode()]
+    block = repeated_passages.Block(pd.DataFrame({"doc_id": [1], "text": texts}), 50)
+    repeated = block.repeated(np.full(len(block.distinct), 2, np.uint8), 255)
+    stretches = block.texts(repeated.firsts, repeated.sizes)
+    rows = pd.DataFrame({"block": [0], "grp": [0], "stretches": [pa.compress(stretches, "zstd", asbytes=True)],
+                         "counts": [repeated.sizes.astype(np.uint8).tobytes()],
+                         "ids": [np.ones(len(repeated.docs), "<i8").tobytes()]})
+    tracemalloc.start()
+    found = repeated_passages._compare(rows, 50)["found"][0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not found
+    assert peak < 15 * len(stretches)
+
+
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
