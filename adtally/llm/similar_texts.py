@@ -21,18 +21,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from adtally.llm import tallies
 from adtally.llm.frames import MAX_BROADCAST_IDS, stored
 from adtally.operators.components import components
 
 # Shingles in at least this share of all documents come last in the order.
 COMMON_SHARE = 0.001
 MAX_COMMON = 200_000
+# Shingles of the sets that one block counts, orders and cuts to their prefixes at once.
+SHINGLES_PER_BLOCK = 1_000_000
 # Sets that each set in a long list of one shingle is compared with, before components are compared. Lists
-# of no more documents than this are short: all their sets are compared at once.
+# of no more sets than this are short: all their sets are compared at once.
 LEADERS = 8
 # Times that sets of different components meet new leaders, as long as this links some.
 TURNS = 5
@@ -100,61 +104,83 @@ def _signatures(docs: DataFrame, words: int, percent: int, common: np.ndarray) -
 
     The top two bits of a shingle in ``opening`` are its class: a fixed share of all shingles comes
     first, then the others, then common ones. Most sets fill their prefix from the first class, so the
-    other classes are left out unless they are needed.
+    other classes are left out unless they are needed. It is empty where the task met an equal set before.
     """
     first = np.uint64(min(0.6, 1.5 * (1 - percent / 100)) * 2**32)
 
+    def opened(own: np.ndarray) -> np.ndarray:
+        kind = ((own & np.uint64(0xFFFFFFFF)) >= first).astype(np.uint64)
+        if len(common):
+            kind[common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own] = 2
+        held = np.bincount(kind.astype(np.int64), minlength=3)
+        keep = kind <= int(np.searchsorted(np.cumsum(held), _prefix_size(len(own), percent)))
+        return (own[keep] >> np.uint64(2)) | (kind[keep] << np.uint64(62))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = {None}
         for batch in batches:
-            nodes, sizes, sketches, opening, counts = [], [], [], [], []
+            nodes, sizes, sketches, opening = [], [], [], []
             for text in batch.column("text").to_pylist():
                 own = shingles(text, words)
-                kind = ((own & np.uint64(0xFFFFFFFF)) >= first).astype(np.uint64)
-                if len(common) and len(own):
-                    kind[common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own] = 2
-                held = np.bincount(kind.astype(np.int64), minlength=3)
-                most = int(np.searchsorted(np.cumsum(held), _prefix_size(len(own), percent))) if len(own) else 0
-                keep = kind <= most
-                nodes.append(np.int64(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64)) if len(own) else None)
+                node = int(np.uint64(xxh3_64_intdigest(own.tobytes())).astype(np.int64)) if len(own) else None
+                nodes.append(node)
                 sizes.append(len(own))
                 sketches.append(_sketch(own))
-                opening.append((own[keep] >> np.uint64(2)) | (kind[keep] << np.uint64(62)))
-                counts.append(held)
+                opening.append(np.empty(0, np.uint64) if node in met else opened(own))
+                met.add(node)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "node": pa.array(nodes, pa.int64()),
                 "n": pa.array(sizes, pa.int32()),
                 "sketch": _lists(sketches, np.int64),
                 "opening": _lists([x.astype(np.int64) for x in opening], np.int64),
-                "held": _lists(counts, np.int32),
             })
 
-    schema = "doc_id bigint, node bigint, n int, sketch array<bigint>, opening array<bigint>, held array<int>"
+    schema = "doc_id bigint, node bigint, n int, sketch array<bigint>, opening array<bigint>"
     return stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema), "signatures")
 
 
+def _different_sets(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """One row for each node, the shingles of all ``opening`` lists in a row, and which node has each."""
+    rows = rows.take(pa.array(np.unique(rows["node"].to_numpy(), return_index=True)[1]))
+    own = pc.list_flatten(rows["opening"]).to_numpy().view(np.uint64)
+    return rows, own, np.repeat(np.arange(len(rows)), pc.list_value_length(rows["opening"]).to_numpy())
+
+
 def _prefixes(signed: DataFrame, percent: int) -> DataFrame:
     """``shingle, node, n, sketch, at, df``: shingles that several sets hold and that lie in the prefix.
 
-    ``at`` is the shingle's position in the set, ``df`` the number of documents that hold it.
+    ``at`` is the shingle's position in the set, ``df`` the number of different sets that hold it, as told by
+    :mod:`~adtally.llm.tallies`. Most shingles are in one set only; these are counted by short hashes and
+    never leave their block of sets as rows.
     """
-    held = signed.where("node is not null").select(F.explode("opening").alias("shingle"), "node")
-    some = F.shiftright("node", 32).cast("int")  # enough to tell whether several sets hold a shingle
-    shared = held.groupBy("shingle").agg(F.count("*").alias("df"), F.min(some).alias("x"), F.max(some).alias("y"))
-    shared = shared.where("x != y").select("shingle", "df")
-    postings = stored(held.join(shared, "shingle").groupBy("shingle", "node").agg(F.max("df").alias("df")), "postings")
-    sets = signed.join(postings.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("held").alias("held"), F.first("sketch").alias("sketch")
-    )
-    kind = F.shiftrightunsigned("shingle", 62).cast("int")
-    rank = F.row_number().over(Window.partitionBy("node", "kind").orderBy("df", "shingle"))
-    several = F.count("*").over(Window.partitionBy("node", "kind"))
-    before = F.when(F.col("kind") == 0, 0).when(F.col("kind") == 1, F.col("held")[0]).otherwise(F.col("held")[0] + F.col("held")[1])
-    placed = postings.withColumn("kind", kind).withColumn("rank", rank).withColumn("several", several).join(sets, "node")
-    # Shingles that only one set holds come before the others of their class.
-    at = (before + F.get("held", F.col("kind")) - F.col("several") + F.col("rank")).cast("int")
-    last = F.col("n") - F.floor((F.col("n") * percent + 99) / 100) + 1
-    return placed.withColumn("at", at).where(F.col("at") <= last).select("shingle", "node", "n", "sketch", "at", "df")
+    sets = signed.where(F.size("opening") > 0)
+    total = sets.agg(F.sum(F.size("opening"))).first()[0] or 0
+    blocks, bits = max(1, total // SHINGLES_PER_BLOCK), tallies.range_bits(total)
+    block = F.pmod("node", F.lit(blocks).cast("bigint")).alias("block")
+    rows = sets.select(block, "node", "n", "sketch", "opening").repartition("block")
+
+    def send(key: tuple, rows: pa.Table) -> pa.Table:
+        # Without their class, which would crowd them into the first ranges.
+        held, sets_with = np.unique(_different_sets(rows)[1] << np.uint64(2), return_counts=True)
+        return pa.Table.from_pandas(tallies.sent(key[0].as_py(), held, sets_with, bits), preserve_index=False)
+
+    def place(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        rows, own, owner = _different_sets(rows)
+        df = tallies.joined(totals.to_pandas())[np.unique(own << np.uint64(2), return_inverse=True)[1]]
+        # The order common to all sets: by class, then rare ones first, then by hash.
+        order = np.lexsort((own, df, own >> np.uint64(62), owner))
+        at = np.arange(len(own)) - np.searchsorted(owner, owner) + 1
+        keep = (df[order] > 1) & (at <= _prefix_size(rows["n"].to_numpy().astype(np.int64), percent)[owner])
+        found = rows.select(["node", "n", "sketch"]).take(pa.array(owner[keep]))
+        for name, values in (("shingle", own[order].view(np.int64)), ("at", at.astype(np.int32)), ("df", df[order].astype(np.int32))):
+            found = found.append_column(name, pa.array(values[keep]))
+        return found
+
+    totals = tallies.totals(rows.groupBy("block").applyInArrow(send, tallies.SENT))
+    placed = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        place, "node bigint, n int, sketch array<bigint>, shingle bigint, at int, df int")
+    return placed.select("shingle", "node", "n", "sketch", "at", "df")
 
 
 def _could_link(percent: int):
@@ -184,11 +210,12 @@ def _second(postings: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that link, by their whole sets."""
-    one = sets.select(F.col("node").alias("a"), F.col("own").alias("s1"))
-    # Few pairs are broadcast here, so that only the sets they name are shuffled.
-    two = sets.select(F.col("node").alias("b"), F.col("own").alias("s2")).join(pairs.select("b"), "b", "left_semi")
+    # Pairs are broadcast up to a number, so that only the sets they name are shuffled, and those once.
+    few = F.broadcast if pairs.count() <= MAX_BROADCAST_IDS else lambda frame: frame
+    one = sets.select(F.col("node").alias("a"), F.col("own").alias("s1")).join(few(pairs), "a")
+    two = sets.select(F.col("node").alias("b"), F.col("own").alias("s2")).join(few(pairs.select("b")), "b", "left_semi")
     both, total = F.size(F.array_intersect("s1", "s2")), F.size("s1") + F.size("s2")
-    return pairs.join(one, "a").join(two, "b").where(both * 100 >= (total - both) * percent).select("a", "b")
+    return one.join(two, "b").where(both * 100 >= (total - both) * percent).select("a", "b")
 
 
 def _sets_to_verify(docs: DataFrame, signed: DataFrame, prefixes: DataFrame, words: int) -> DataFrame:
@@ -227,7 +254,7 @@ def _leader_pairs(postings: DataFrame, percent: int, turn: int) -> DataFrame:
 
 
 def _short_list_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets that share a shingle of few documents."""
+    """All pairs of sets that share a shingle of few sets."""
     short = postings.where(F.col("df") <= LEADERS)
     return _pairs(short, _second(short), F.col("node") < F.col("node2"), percent)
 

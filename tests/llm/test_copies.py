@@ -10,6 +10,7 @@ import re
 import tempfile
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,12 +159,61 @@ def test_settled_shingles_are_not_looked_at_again(spark, monkeypatch):
     found = similar_texts(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(60)}
     assert sizes["prefixes"][0] > 0
-    assert sum(sizes["postings"][1:]) == 0
+    assert sizes["postings"] and sum(sizes["postings"]) == 0
 
 
-def test_storing_a_table_leaves_no_shuffle_files(spark, tmp_path):
+def shuffle_files(spark):
     folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
-    files = lambda: set(glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+    return set(glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+
+
+def shuffled_bytes(spark, frame):
+    before = shuffle_files(spark)
+    frame.collect()
+    return sum(map(os.path.getsize, shuffle_files(spark) - before))
+
+
+def test_shingles_of_one_set_are_hardly_shuffled(spark, monkeypatch):
+    from adtally.llm import similar_texts as module
+
+    rng = random.Random(8)
+    rows = [(k, " ".join(f"w{rng.randrange(10**6)}" for _ in range(400))) for k in range(1_000)]
+    signed = module._signatures(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, 85, np.empty(0, np.uint64))
+    total = signed.agg(F.sum(F.size("opening"))).first()[0]
+    monkeypatch.setattr(module, "stored", lambda frame, name: frame)
+    assert 0 < shuffled_bytes(spark, module._prefixes(signed, 85)) < 20 * total
+
+
+def test_only_sets_named_by_pairs_are_shuffled(spark, monkeypatch):
+    from adtally.llm import similar_texts as module
+
+    monkeypatch.setattr(module, "MAX_BROADCAST_IDS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sets = stored(spark.range(500).select(F.col("id").alias("node"), F.transform(
+            F.sequence(F.lit(1), F.lit(300)), lambda k: F.xxhash64(k, F.floor(F.col("id") / 2))).alias("own")), "sets")
+        named = lambda n: stored(spark.range(n).select((F.col("id") * 2).alias("a"), (F.col("id") * 2 + F.col("id") % 2 + 1).alias("b")), "pairs")
+        few, many = (module._verified(named(n), sets, 85) for n in (5, 20))  # many are not broadcast
+        assert shuffled_bytes(spark, few) < 20 * 300 * 8
+        assert sorted(map(tuple, few.collect())) == [(0, 1), (4, 5), (8, 9)]
+        assert sorted(map(tuple, many.collect())) == [(k, k + 1) for k in range(0, 40, 4)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_prefixes_do_not_depend_on_blocks(spark, monkeypatch):
+    from adtally.llm import similar_texts as module
+
+    docs = spark.createDataFrame(documents(), SCHEMA).repartition(3)
+    signed = module._signatures(docs, 4, 85, np.empty(0, np.uint64))
+    whole = sorted(map(tuple, module._prefixes(signed, 85).collect()))
+    monkeypatch.setattr(module, "SHINGLES_PER_BLOCK", 500)
+    monkeypatch.setattr(module.tallies, "HASHES_PER_RANGE", 1_000)
+    assert whole and sorted(map(tuple, module._prefixes(signed, 85).collect())) == whole
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark, tmp_path):
+    files = lambda: shuffle_files(spark)
     counts = lambda: spark.range(1_000).groupBy((F.col("id") % 7).alias("key")).count()
     before = files()
     counts().write.parquet(f"{tmp_path}/plain")
